@@ -135,3 +135,91 @@ def converted_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_last_touch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return search_last_touch(t.order_info, t.user_event_logs)
+
+
+# Reference SQL (DuckDB) for the views and attribution.
+PRODUCT_VIEWS_SQL = """
+SELECT timestamp, user_id, event_origin, event_name, event_goods_id, event_shop_id
+FROM user_event_logs
+WHERE event_name = 'enter_browser' AND event_goods_id IS NOT NULL AND event_shop_id IS NOT NULL
+"""
+
+SEARCH_VIEWS_SQL = """
+SELECT timestamp, user_id, event_goods_id, event_shop_id, substr(event_origin, 21) AS keyword
+FROM user_event_logs
+WHERE event_name = 'enter_browser' AND event_goods_id IS NOT NULL AND event_shop_id IS NOT NULL
+  AND length(event_origin) >= 20
+  AND regexp_matches(substr(event_origin, 1, 20),
+      '(?s)^[gG][oO][oO][dD][sS].[sS][eE][aA][rR][cC][hH].[rR][eE][sS][uU][lL][tT]/$')
+"""
+
+EVENT_ENRICHED_SQL = """
+SELECT e.timestamp, e.user_id, u.os, u.age AS user_age, e.event_origin, e.event_name,
+       e.event_goods_id, g.category AS goods_category, g.price AS goods_price, e.event_shop_id,
+       s.name AS shop_name, s.style AS shop_style,
+       CASE WHEN length(e.event_origin) >= 20 AND regexp_matches(substr(e.event_origin, 1, 20),
+            '(?s)^[gG][oO][oO][dD][sS].[sS][eE][aA][rR][cC][hH].[rR][eE][sS][uU][lL][tT]/$')
+            THEN substr(e.event_origin, 21) END AS search_keyword
+FROM user_event_logs e
+LEFT JOIN user_info u ON e.user_id = u.user_id
+LEFT JOIN goods_info g ON e.event_goods_id = g.goods_id
+LEFT JOIN shop_info s ON e.event_shop_id = s.shop_id
+"""
+
+ORDER_ENRICHED_SQL = """
+SELECT o.timestamp, o.user_id, u.os, u.age AS user_age, o.goods_id, g.category AS goods_category,
+       g.image_type, g.image_width, g.image_height, o.shop_id, s.name AS shop_name,
+       s.style AS shop_style, o.price
+FROM order_info o
+LEFT JOIN user_info u ON o.user_id = u.user_id
+LEFT JOIN goods_info g ON o.goods_id = g.goods_id
+LEFT JOIN shop_info s ON o.shop_id = s.shop_id
+"""
+
+# Latest earlier view time by aggregation, then the greatest origin at that time.
+LAST_TOUCH_SQL = """
+WITH views AS (
+  SELECT user_id, event_goods_id, event_shop_id, timestamp, event_origin FROM user_event_logs
+  WHERE event_name = 'enter_browser' AND event_goods_id IS NOT NULL AND event_shop_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER () AS rid FROM order_info),
+best AS (
+  SELECT o.rid, max(v.timestamp) AS vts FROM o JOIN views v
+    ON o.user_id = v.user_id AND o.goods_id = v.event_goods_id AND o.shop_id = v.event_shop_id
+   AND v.timestamp < o.timestamp
+  GROUP BY o.rid),
+origin AS (
+  SELECT b.rid, b.vts, max(v.event_origin) AS vorigin
+  FROM best b JOIN o ON o.rid = b.rid JOIN views v
+    ON o.user_id = v.user_id AND o.goods_id = v.event_goods_id AND o.shop_id = v.event_shop_id
+   AND v.timestamp = b.vts
+  GROUP BY b.rid, b.vts)
+SELECT o.timestamp, o.user_id, o.goods_id, o.shop_id, o.price, origin.vts AS view_timestamp,
+       origin.vorigin AS view_origin
+FROM o LEFT JOIN origin ON o.rid = origin.rid
+"""
+
+CONVERTED_ORDERS_SQL = """
+SELECT o.timestamp, o.user_id, o.goods_id, o.shop_id, o.price FROM order_info o
+WHERE EXISTS (SELECT 1 FROM user_event_logs v
+              WHERE v.event_name = 'enter_browser' AND v.user_id = o.user_id
+                AND v.event_goods_id = o.goods_id AND v.event_shop_id = o.shop_id
+                AND v.timestamp < o.timestamp)
+"""
+
+SEARCH_LAST_TOUCH_SQL = """
+WITH sv AS (
+  SELECT user_id, event_goods_id, event_shop_id, timestamp, substr(event_origin, 21) AS keyword
+  FROM user_event_logs
+  WHERE event_name = 'enter_browser' AND event_goods_id IS NOT NULL AND event_shop_id IS NOT NULL
+    AND length(event_origin) >= 20
+    AND regexp_matches(substr(event_origin, 1, 20),
+        '(?s)^[gG][oO][oO][dD][sS].[sS][eE][aA][rR][cC][hH].[rR][eE][sS][uU][lL][tT]/$')),
+o AS (SELECT *, row_number() OVER () AS rid FROM order_info),
+best AS (
+  SELECT o.rid, arg_max(sv.keyword, (sv.timestamp, sv.keyword)) AS keyword
+  FROM o JOIN sv ON o.user_id = sv.user_id AND o.goods_id = sv.event_goods_id
+   AND o.shop_id = sv.event_shop_id AND sv.timestamp < o.timestamp
+  GROUP BY o.rid)
+SELECT o.timestamp, o.user_id, o.goods_id, o.shop_id, o.price, best.keyword
+FROM o JOIN best ON o.rid = best.rid
+"""
