@@ -25,3 +25,72 @@ def collapse_ws(col: Column) -> Column:
 def remove_ws(col: Column) -> Column:
     """Remove every white-space character."""
     return F.regexp_replace(col, f"{WS_CLASS}+", "")
+
+
+# A word character for word boundaries: Unicode letters, digits and '_'.
+_W = "[\\p{L}\\p{N}_]"
+# A word boundary between a word character and anything else.
+WORD_BOUNDARY = f"(?:(?<={_W})(?!{_W})|(?<!{_W})(?={_W}))"
+
+# Brackets whose text is kept only when it names a category: round first,
+# then square, each ending at the first closer.
+ROUND_BRACKET = "\\(([^)]*)\\)"
+SQUARE_BRACKET = "\\[([^\\]]*)\\]"
+# Product codes: 1-4 ASCII letters, 3 or more digits, optional letters.
+PRODUCT_CODE = f"{WORD_BOUNDARY}[a-z]{{1,4}}\\p{{Nd}}{{3,}}[a-z]*{WORD_BOUNDARY}"
+# Title separators replaced by a space.
+TITLE_SEPARATORS = "[/&\\\\\\-_+#!]"
+
+# Description cleaning patterns, applied in this order after lower-casing and
+# decoding character references. Each match becomes one space.
+ZERO_WIDTH = "[\\x{200B}\\x{200C}\\x{200D}\\x{2060}\\x{FEFF}\\x{00A0}]"
+HTML_COMMENT = "(?s)<!--.*?-->"
+IMG_SRC = f"(?iu)<?img{WS_CLASS}+src{WS_CLASS}*={WS_CLASS}*['\"][^'\"]*['\"][^>]*>?"
+SCRIPT_STYLE = "(?ius)<(script|style)[^>]*>.*?</\\1>"
+META_LINK = "(?iu)<(meta|link)[^>]*>"
+ANY_TAG = "<[^>]+>"
+DECORATIONS = "[♥♡❤🖤🤍●■◆▲▼★☆!]"
+URL_OR_DOMAIN = (f"{WORD_BOUNDARY}(?:https?://)?(?:[\\p{{L}}\\p{{N}}_-]+\\.)+[a-z]{{2,}}"
+                 f"(?:/(?:(?!{WS_CLASS}).)*)?{WORD_BOUNDARY}")
+REPEATED_CHARS = f"((?!\\p{{Nd}})(?!{WS_CLASS}).)\\1+"
+DESCRIPTION_PUNCTUATION = "[\\[\\]():#/\\-]"
+
+
+def normalize_term(col: Column) -> Column:
+    """Lower-case and remove all white space, for matching category words."""
+    return remove_ws(F.lower(strip(col)))
+
+
+def replace_brackets(col: Column, pattern: str, terms: Column) -> Column:
+    """Keep a bracket's inner text (between spaces) only if it contains a term.
+
+    ``terms`` is an array column of normalised category terms. The text is
+    split around every bracket match and rebuilt with each match replaced.
+    """
+    pieces = F.split(col, pattern, -1)
+    inners = F.regexp_extract_all(col, F.lit(pattern), 1)
+    replaced = F.transform(inners, lambda inner: F.when(
+        F.exists(terms, lambda t: F.contains(normalize_term(inner), t)),
+        F.concat(F.lit(" "), inner, F.lit(" "))).otherwise(F.lit(" ")))
+    return F.array_join(F.transform(pieces, lambda p, i: F.concat(
+        p, F.coalesce(F.get(replaced, i), F.lit("")))), "")
+
+
+def clean_title(name: Column, terms: Column) -> Column:
+    """Product name cleaned for classification (see module constants for the rules)."""
+    t = strip(name)
+    t = replace_brackets(t, ROUND_BRACKET, terms)
+    t = replace_brackets(t, SQUARE_BRACKET, terms)
+    t = F.lower(t)
+    t = F.regexp_replace(t, PRODUCT_CODE, " ")
+    t = F.regexp_replace(t, TITLE_SEPARATORS, " ")
+    return collapse_ws(t)
+
+
+def clean_description_after_decode(text: Column) -> Column:
+    """Steps after lower-casing and entity decoding: tags, decorations, URLs, repeats."""
+    t = text
+    for pattern in [ZERO_WIDTH, HTML_COMMENT, IMG_SRC, SCRIPT_STYLE, META_LINK, ANY_TAG,
+                    DECORATIONS, URL_OR_DOMAIN, REPEATED_CHARS, DESCRIPTION_PUNCTUATION]:
+        t = F.regexp_replace(t, pattern, " ")
+    return collapse_ws(t)
