@@ -17,6 +17,7 @@ from storelens.plans.catalog_prep import labelled_records, split_dataset
 from storelens.functions.udfs import reply_text
 from storelens.plans.replies import allowed_labels, resolve_label
 from storelens.sources.catalog import read_catalog_table
+from storelens.session import materialize
 from storelens.sources.tables import read_table
 
 CONFIG = ["model_name", "normalized", "e5_prefix", "max_length"]
@@ -27,8 +28,8 @@ MAX_ENCODERS = 1000
 
 def split_records(catalog: DataFrame, seed: int = 42) -> DataFrame:
     """Labelled records with their split."""
-    records = labelled_records(catalog)
-    return records.join(split_dataset(records, seed), "item_id")
+    records = materialize(labelled_records(catalog))
+    return materialize(records.join(split_dataset(records, seed), "item_id"))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def knn_join(split_recs: DataFrame, vectors: DataFrame, k: int = 10,
         sv = sv.where(F.col("model_name") == model_name)
     corpus = sv.where(F.col("split") == "train")
     queries = sv.where(F.col("split").isin("valid", "test"))
-    return exact_top_k(queries, corpus, k)
+    return materialize(exact_top_k(queries, corpus, k))
 
 
 def fallback_label(split_recs: DataFrame) -> DataFrame:

@@ -50,3 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/storelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result (cleaned records, neighbour lists)
+    feeds many later steps: it is computed once, survives executor loss, and
+    the plans that read it stay small.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/storelens/rdd")
+    return df.checkpoint(eager=True)
