@@ -27,9 +27,11 @@ def spark():
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and \
-            not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # The cluster names no shared checkpoint folder here; use a fresh local one.
+        session.stop()
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
