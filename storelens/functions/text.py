@@ -72,8 +72,8 @@ def replace_brackets(col: Column, pattern: str, terms: Column) -> Column:
     replaced = F.transform(inners, lambda inner: F.when(
         F.exists(terms, lambda t: F.contains(normalize_term(inner), t)),
         F.concat(F.lit(" "), inner, F.lit(" "))).otherwise(F.lit(" ")))
-    return F.array_join(F.transform(pieces, lambda p, i: F.concat(
-        p, F.coalesce(F.get(replaced, i), F.lit("")))), "")
+    return F.array_join(F.zip_with(pieces, replaced, lambda p, r: F.concat(
+        F.coalesce(p, F.lit("")), F.coalesce(r, F.lit("")))), "")
 
 
 def clean_title(name: Column, terms: Column) -> Column:
