@@ -144,7 +144,7 @@ def _svm(max_iter: int):
         svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="class_weight",
                         regParam=1.0 / max(n, 1), maxIter=max_iter, standardization=False)
         return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", weightCol="class_weight",
-                         parallelism=4)
+                         parallelism=8)
     return make
 
 
