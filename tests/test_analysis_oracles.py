@@ -81,3 +81,20 @@ def test_rounding_halves(spark):
                       pct_half_even(F.col("n"), F.col("d")).alias("e")).collect()
     # 0.125 -> 0.13 / 0.12, 0.375 -> 0.38 / 0.38, 0.625 -> 0.63 / 0.62
     assert [(r.u, r.e) for r in rows] == [(0.13, 0.12), (0.38, 0.38), (0.63, 0.62)]
+
+
+def test_approximate_reach_within_bounds(spark, sf_dir):
+    from storelens.plans.category import approx_category_reach_job, category_funnel_job
+    from storelens.plans.keywords import approx_keyword_reach_job
+    from storelens.plans.views import search_views_job
+    exact_kw = {r.keyword: r.n for r in search_views_job(spark, sf_dir).groupBy("keyword")
+                .agg(F.count_distinct("user_id").alias("n")).collect()}
+    for r in approx_keyword_reach_job(spark, sf_dir).collect():
+        n = exact_kw[r.keyword]
+        assert r.approx_users == n if n < 100 else abs(r.approx_users - n) <= 0.05 * n
+    funnel = {r.category: (r.active_users, r.buyers, r.orders) for r in category_funnel_job(spark, sf_dir).collect()}
+    for r in approx_category_reach_job(spark, sf_dir).collect():
+        users, buyers, orders = funnel[r.category]
+        assert r.orders == orders
+        for est, n in [(r.approx_buyers, buyers), (r.approx_active_users, users)]:
+            assert est == n if n < 100 else abs(est - n) <= 0.05 * n
