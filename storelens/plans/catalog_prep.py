@@ -73,11 +73,23 @@ def clean_descriptions(catalog: DataFrame) -> DataFrame:
     return catalog.select("item_id", clean_description(F.col("description")).alias("description"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread rows over at least as many partitions as the cluster has cores.
+
+    Text cleaning is CPU-heavy per row; a catalog stored in a few large files
+    would otherwise be cleaned by a few tasks. Inputs that already have more
+    partitions keep them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    return df if current >= cores else df.repartition(cores, "item_id")
+
+
 def labelled_records(catalog: DataFrame) -> DataFrame:
     """Records with cleaned title and description, empty rewrite text and the top category."""
     collapsed = collapse_hierarchy(catalog)
     terms = _terms_array(collapsed)
-    return (catalog.where(strip(F.col("cat_1")) != "").crossJoin(F.broadcast(terms))
+    return (spread(catalog.where(strip(F.col("cat_1")) != "")).crossJoin(F.broadcast(terms))
             .select("item_id", clean_title(F.col("name"), F.col("__terms")).alias("title"),
                     clean_description(F.col("description")).alias("description"),
                     F.lit("").alias("represent"), strip(F.col("cat_1")).alias("label")))

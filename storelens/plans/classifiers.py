@@ -121,12 +121,16 @@ def assemble(features: DataFrame, size: int, split_recs: DataFrame) -> DataFrame
 
 
 def _fit_predict(data: DataFrame, split_recs: DataFrame, estimator_for, experiment: str,
-                 with_probability: bool = False) -> DataFrame:
+                 with_probability: bool = False, rows_per_partition: int = 50_000) -> DataFrame:
     labels = encode_labels(split_recs)
     data = data.join(labels.select("label", F.col("class_index").cast("double").alias("y"), "class_weight"),
                      "label", "left")
-    train = data.where(F.col("split") == "train").cache()
-    n = train.count()
+    n = data.where(F.col("split") == "train").count()
+    # Each optimiser pass is one job over the cached training rows: keep
+    # partitions near ``rows_per_partition`` so small sets do not pay for
+    # many tiny tasks, and large sets still spread over the cluster.
+    parts = max(1, -(-n // rows_per_partition))
+    train = data.where(F.col("split") == "train").repartition(parts).cache()
     model = estimator_for(n).fit(train)
     scored = model.transform(data.where(F.col("split").isin("valid", "test")))
     names = labels.select(F.col("class_index").cast("double").alias("prediction"),
@@ -139,10 +143,10 @@ def _fit_predict(data: DataFrame, split_recs: DataFrame, estimator_for, experime
     return out.select(*cols)
 
 
-def _svm(max_iter: int):
+def _svm(max_iter: int, tol: float = 1e-4):
     def make(n):
         svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="class_weight",
-                        regParam=1.0 / max(n, 1), maxIter=max_iter, standardization=False)
+                        regParam=1.0 / max(n, 1), maxIter=max_iter, tol=tol, standardization=False)
         return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", weightCol="class_weight",
                          parallelism=8)
     return make
