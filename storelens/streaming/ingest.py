@@ -37,26 +37,41 @@ def committed_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def append_batch(batch: DataFrame, batch_id: int, table_dir: str, query_name: str) -> bool:
+def append_batch(batch: DataFrame, batch_id: int, table_dir: str, query_name: str,
+                 partition_by: list[str] | None = None) -> bool:
     """Append a micro-batch once; returns False if this batch id was already committed."""
     spark = batch.sparkSession
     log = committed_batches(spark, table_dir)
     if log is not None and log.where((F.col("query") == query_name) & (F.col("batch_id") == batch_id)).count():
         return False
     folder = f"{table_dir}/query={query_name}/batch={batch_id}"
-    batch.write.mode("overwrite").parquet(folder)
+    writer = batch.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     (spark.createDataFrame([(query_name, batch_id)], "query string, batch_id long")
      .write.mode("append").parquet(f"{table_dir}/_batches"))
     return True
 
 
-def read_appended(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """All committed batches of an appended table (empty with the table's schema if none)."""
+def read_appended(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
+    """All committed batches of an appended table.
+
+    With ``table`` the rows are returned with that table's fixed schema
+    (empty if nothing is committed yet); otherwise with the stored columns
+    plus ``query`` and ``batch``.
+    """
     log = committed_batches(spark, table_dir)
     if log is None:
+        if table is None:
+            raise ValueError(f"nothing committed in {table_dir}")
         return spark.createDataFrame([], SCHEMAS[table])
-    paths = [f"{table_dir}/query={r.query}/batch={r.batch_id}" for r in log.distinct().collect()]
-    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+    stored = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/query=*")
+    done = log.select("query", F.col("batch_id").alias("batch")).distinct()
+    rows = stored.join(F.broadcast(done), ["query", "batch"], "left_semi")
+    if table is None:
+        return rows
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
 
 
 def start_ingest(events: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str,

@@ -57,3 +57,43 @@ def test_streams_equal_batch(spark, sf_dir):
     events = spark.read.parquet(os.path.join(sf_dir, "user_event_logs.parquet"))
     valid = events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull()).count()
     assert first == again == valid
+
+
+def _write_chunks(src, dst, table, chunks, seed):
+    import pyarrow.parquet as pq
+    t = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    order = np.random.default_rng(seed).permutation(t.num_rows)
+    paths = []
+    for i, idx in enumerate(np.array_split(order, chunks)):
+        path = os.path.join(dst, f"{table}-{i:02d}.parquet")
+        paths.append((path, t.take(idx)))
+    return paths
+
+
+def test_streams_in_many_batches_with_restart(spark, sf_dir):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from storelens.plans.hourly import hourly_funnel_job
+    from storelens.plans.views import last_touch_job
+    from storelens.session import new_work_dir
+    from storelens.streaming.live import stream_hourly_funnel, stream_last_touch
+    from tests.conftest import rows_of_spark
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Rows in shuffled order, so late rows and orders ahead of their views occur across batches.
+    chunks = (_write_chunks(sf_dir, folder, "user_event_logs", 4, 1)
+              + _write_chunks(sf_dir, folder, "order_info", 3, 2))
+    first, rest = chunks[:2] + chunks[4:5], chunks[2:4] + chunks[5:]
+    hourly_dir, touch_dir = new_work_dir(spark, "t"), new_work_dir(spark, "t")
+    for path, table in first:
+        pq.write_table(table, path)
+    stream_hourly_funnel(spark, folder, folder, hourly_dir, max_files=1)
+    stream_last_touch(spark, folder, folder, touch_dir, max_files=1)
+    for path, table in rest:
+        pq.write_table(table, path)
+    funnel = stream_hourly_funnel(spark, folder, folder, hourly_dir, max_files=1)
+    touch = stream_last_touch(spark, folder, folder, touch_dir, max_files=1)
+    assert rows_of_spark(funnel) == rows_of_spark(hourly_funnel_job(spark, sf_dir))
+    assert sorted(rows_of_spark(touch), key=repr) == sorted(rows_of_spark(last_touch_job(spark, sf_dir)), key=repr)
