@@ -272,3 +272,33 @@ g AS (SELECT b.pos, b.age_band, h.hour, coalesce(e.n, 0) AS ne, coalesce(o.n, 0)
 SELECT age_band, arg_min(hour, (-ne, hour)) AS peak_activity_hour, arg_min(hour, (-no, hour)) AS peak_order_hour
 FROM g GROUP BY pos, age_band ORDER BY pos
 """
+
+AGE_TOP_PRICE_BAND_SQL = f"""
+WITH {_BANDS_CTE},
+k AS (SELECT user_id, {_BAND_SQL} AS age_band FROM user_info WHERE age IS NOT NULL AND age >= 0),
+c AS (SELECT k.age_band,
+             CASE WHEN o.price < 10000 THEN 1 WHEN o.price < 20000 THEN 2 WHEN o.price < 30000 THEN 3
+                  WHEN o.price < 50000 THEN 4 ELSE 5 END AS pb, count(*) AS n, min(o.timestamp) AS first_ts
+      FROM order_info o JOIN k ON o.user_id = k.user_id GROUP BY 1, 2),
+best AS (SELECT age_band, arg_min(pb, (-n, first_ts, pb)) AS pb FROM c GROUP BY age_band)
+SELECT b.age_band, coalesce(['1만원 미만', '1만원대', '2만원대', '3~4만원대', '5만원 이상'][best.pb], '-')
+         AS top_price_band
+FROM bands b LEFT JOIN best ON best.age_band = b.age_band ORDER BY b.pos
+"""
+
+AGE_TOP_CATEGORIES_SQL = f"""
+WITH {_BANDS_CTE},
+k AS (SELECT user_id, {_BAND_SQL} AS age_band FROM user_info WHERE age IS NOT NULL AND age >= 0),
+s AS (SELECT k.age_band, coalesce(g.category, '미분류') AS category,
+             sum(CASE e.event_name WHEN 'enter_browser' THEN 1 WHEN 'add_my_goods' THEN 10 ELSE -10 END) AS tenths
+      FROM user_event_logs e JOIN k ON e.user_id = k.user_id LEFT JOIN goods_info g ON e.event_goods_id = g.goods_id
+      WHERE e.event_goods_id IS NOT NULL AND e.event_name IN ('enter_browser', 'add_my_goods', 'remove_my_goods')
+      GROUP BY 1, 2),
+r AS (SELECT age_band, category || ' (' || format('{{:,.1f}}', tenths / 10.0) || ')' AS txt,
+             row_number() OVER (PARTITION BY age_band ORDER BY tenths DESC, category) AS rn FROM s)
+SELECT b.age_band,
+       coalesce(max(txt) FILTER (WHERE rn = 1), '-') AS top_category_1,
+       coalesce(max(txt) FILTER (WHERE rn = 2), '-') AS top_category_2,
+       coalesce(max(txt) FILTER (WHERE rn = 3), '-') AS top_category_3
+FROM bands b LEFT JOIN r ON r.age_band = b.age_band GROUP BY b.pos, b.age_band ORDER BY b.pos
+"""

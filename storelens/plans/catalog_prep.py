@@ -196,3 +196,34 @@ def prepare_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from storelens.sources.tables import read_table
     return prepare_catalog(spark, read_table(spark, tables_dir, "goods_catalog"),
                            new_work_dir(spark, "prepare_catalog"))
+
+
+# Reference SQL (DuckDB) for the simple catalog steps. Stripping uses
+# DuckDB's trim of the common white-space characters.
+_STRIP = "trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160) || chr(12288))"
+_CATALOG_CTE = ("cat AS (SELECT " + _STRIP.format("item_id") + " AS item_id, name, description, "
+                "cat_1, cat_2, cat_3 FROM goods_catalog WHERE " + _STRIP.format("item_id") + " <> '')")
+_COLLAPSED_CTE = ("collapsed AS (SELECT item_id, c1 AS cat_1, CASE WHEN c1 <> '' AND c1 = c2 THEN '' ELSE c2 END AS cat_2, "
+                  "CASE WHEN c2 <> '' AND c2 = c3 THEN '' ELSE c3 END AS cat_3 FROM (SELECT item_id, "
+                  + _STRIP.format("cat_1") + " AS c1, " + _STRIP.format("cat_2") + " AS c2, "
+                  + _STRIP.format("cat_3") + " AS c3 FROM cat))")
+
+READ_CATALOG_SQL = f"WITH {_CATALOG_CTE} SELECT * FROM cat"
+COLLAPSE_HIERARCHY_SQL = f"WITH {_CATALOG_CTE}, {_COLLAPSED_CTE} SELECT * FROM collapsed"
+TAXONOMY_SQL = f"""
+WITH {_CATALOG_CTE}, {_COLLAPSED_CTE},
+l AS (SELECT DISTINCT 'cat_1' AS level, cat_1 AS category FROM collapsed WHERE cat_1 <> ''
+      UNION SELECT DISTINCT 'cat_2', cat_2 FROM collapsed WHERE cat_2 <> ''
+      UNION SELECT DISTINCT 'cat_3', cat_3 FROM collapsed WHERE cat_3 <> '')
+SELECT level, category, CAST(row_number() OVER (PARTITION BY level ORDER BY category) AS INTEGER) AS rank FROM l
+"""
+CATEGORY_TERMS_SQL = f"""
+WITH {_CATALOG_CTE}, {_COLLAPSED_CTE},
+l AS (SELECT cat_1 AS c FROM collapsed UNION ALL SELECT cat_2 FROM collapsed UNION ALL SELECT cat_3 FROM collapsed)
+SELECT DISTINCT regexp_replace(lower(c), '\\s+', '', 'g') AS term FROM l
+WHERE regexp_replace(lower(c), '\\s+', '', 'g') <> ''
+"""
+REWRITE_CANDIDATES_SQL = f"""
+WITH {_CATALOG_CTE}
+SELECT item_id, name, description FROM cat WHERE length({_STRIP.format('description')}) > 10
+"""

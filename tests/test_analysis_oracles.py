@@ -18,6 +18,12 @@ PAIRS = {
     "age_band_summary": (age.age_band_summary_job, age.AGE_BAND_SUMMARY_SQL, True),
     "age_hour_heatmap": (age.age_hour_heatmap_job, age.AGE_HOUR_HEATMAP_SQL, True),
     "age_peak_hours": (age.age_peak_hours_job, age.AGE_PEAK_HOURS_SQL, True),
+    "age_top_price_band": (age.age_top_price_band_job, age.AGE_TOP_PRICE_BAND_SQL, True),
+    "age_top_categories": (age.age_top_categories_job, age.AGE_TOP_CATEGORIES_SQL, True),
+    "category_price_matrix": (category.category_price_matrix_job, category.CATEGORY_PRICE_MATRIX_SQL, True),
+    "active_categories": (category.active_categories_job, category.ACTIVE_CATEGORIES_SQL, False),
+    "interest_revenue_overlap": (category.interest_revenue_overlap_job, category.INTEREST_REVENUE_OVERLAP_SQL, False),
+    "category_leaders": (category.category_leaders_job, category.CATEGORY_LEADERS_SQL, False),
 }
 
 

@@ -105,3 +105,11 @@ def test_label_resolution_rules(spark):
     got = {r.t: r.label for r in df.select("t", resolve_label(
         F.col("t"), F.array(*[F.lit(x) for x in labels])).alias("label")).collect()}
     assert got == cases
+
+
+@pytest.mark.parametrize("name", ["read_catalog", "collapse_hierarchy", "taxonomy", "category_terms",
+                                  "rewrite_candidates"])
+def test_catalog_steps_match_reference_sql(spark, sf_dir, name):
+    from tests.conftest import assert_same_rows, duck_for
+    job = getattr(cp, f"{name}_job")
+    assert_same_rows(job(spark, sf_dir), duck_for(sf_dir), getattr(cp, f"{name.upper()}_SQL"))
