@@ -143,6 +143,72 @@ def _fit_predict(data: DataFrame, split_recs: DataFrame, estimator_for, experime
     return out.select(*cols)
 
 
+@F.udf(returnType=VectorUDT())
+def _to_class_block(vec, k, n_classes):
+    """Place a feature vector in class block ``k`` and set that class's bias feature."""
+    size = vec.size
+    if isinstance(vec, SparseVector):
+        idx, vals = list(vec.indices), list(vec.values)
+    else:
+        arr = vec.toArray()
+        idx = [i for i, v in enumerate(arr) if v != 0.0]
+        vals = [float(arr[i]) for i in idx]
+    offset = k * size
+    return SparseVector(size * n_classes + n_classes, [i + offset for i in idx] + [size * n_classes + k],
+                        [float(v) for v in vals] + [1.0])
+
+
+def fit_predict_one_vs_rest(data: DataFrame, split_recs: DataFrame, experiment: str,
+                            max_iter: int = 50, tol: float = 1e-4,
+                            rows_per_partition: int = 50_000) -> DataFrame:
+    """Balanced one-vs-rest linear SVM fitted as one MLlib problem.
+
+    The K binary problems share no parameters, so they are stacked: class k
+    sees the features in its own block plus its own bias feature, and its
+    label is "is class k". One LinearSVC over the stacked rows minimises the
+    sum of the K objectives (regParam divided by K keeps each class's
+    weighting), so each optimiser pass covers every class at once instead of
+    one fit per class. Prediction takes the class with the highest margin,
+    ties to the lower class index.
+    """
+    labels = encode_labels(split_recs)
+    n_classes = labels.count()
+    classes = labels.select(F.col("class_index").alias("k"), F.col("label").alias("class_label"))
+    data = data.join(labels.select("label", F.col("class_index").alias("y"), "class_weight"), "label", "left")
+    n = data.where(F.col("split") == "train").count()
+
+    def stack(df):
+        return (df.crossJoin(F.broadcast(classes))
+                .withColumn("features", _to_class_block(F.col("features"), F.col("k"), F.lit(n_classes)))
+                .withColumn("target", (F.col("y") == F.col("k")).cast("double")))
+
+    parts = max(1, -(-n * n_classes // rows_per_partition))
+    train = stack(data.where(F.col("split") == "train")).repartition(parts).cache()
+    svc = LinearSVC(featuresCol="features", labelCol="target", weightCol="class_weight",
+                    regParam=1.0 / max(n, 1) / n_classes, maxIter=max_iter, tol=tol,
+                    fitIntercept=False, standardization=False)
+    model = svc.fit(train)
+    scored = model.transform(stack(data.where(F.col("split").isin("valid", "test"))))
+    margin = F.get(vector_to_array("rawPrediction"), 1)
+    best = scored.groupBy("item_id", "split", "label").agg(
+        F.max_by("class_label", F.struct(margin, -F.col("k"))).alias("prediction"))
+    train.unpersist()
+    return best.select(F.lit(experiment).alias("experiment"), "item_id", "split", "label", "prediction")
+
+
+def train_linear_svm(data: DataFrame, split_recs: DataFrame, experiment: str, max_iter: int = 50,
+                     stacked: bool = False) -> DataFrame:
+    """Balanced one-vs-rest linear SVM predictions for valid and test rows.
+
+    ``stacked`` fits all classes as one problem (fewer, larger jobs, suited
+    to small dense features); otherwise MLlib's one-vs-rest fits each class
+    in parallel.
+    """
+    if stacked:
+        return fit_predict_one_vs_rest(data, split_recs, experiment, max_iter)
+    return _fit_predict(data, split_recs, _svm(max_iter), experiment)
+
+
 def _svm(max_iter: int, tol: float = 1e-4):
     def make(n):
         svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="class_weight",
@@ -165,12 +231,13 @@ def svm_tfidf(split_recs: DataFrame, max_iter: int = 50) -> DataFrame:
     out = None
     for experiment, use_char in [(WORD_EXPERIMENT, False), (WORD_CHAR_EXPERIMENT, True)]:
         feats, size = combine_features(split_recs, use_char=use_char)
-        preds = _fit_predict(assemble(feats, size, split_recs), split_recs, _svm(max_iter), experiment)
+        preds = train_linear_svm(assemble(feats, size, split_recs), split_recs, experiment, max_iter)
         out = preds if out is None else out.unionByName(preds)
     return out
 
 
-def svm_embeddings(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50) -> DataFrame:
+def svm_embeddings(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50,
+                   stacked: bool = True) -> DataFrame:
     """The same SVM on each encoder's cached dense vectors."""
     models = [r.model_name for r in vectors.select("model_name").distinct().orderBy("model_name").collect()]
     out = None
@@ -179,7 +246,7 @@ def svm_embeddings(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50
         data = (split_recs.select("item_id", "split", "label").join(vec, "item_id")
                 .select("item_id", "split", "label",
                         array_to_vector(F.col("embedding").cast("array<double>")).alias("features")))
-        preds = _fit_predict(data, split_recs, _svm(max_iter), f"{m}_description_dense__linear_svm")
+        preds = train_linear_svm(data, split_recs, f"{m}_description_dense__linear_svm", max_iter, stacked)
         out = preds if out is None else out.unionByName(preds)
     return out
 
@@ -192,7 +259,7 @@ def svm_hybrid(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50) ->
         feats, size = combine_features(split_recs, vectors, m)
         with_vec = usable_vectors(vectors).where(F.col("model_name") == m).select("item_id")
         data = assemble(feats, size, split_recs.join(with_vec, "item_id"))
-        preds = _fit_predict(data, split_recs, _svm(max_iter), f"tfidf_plus_{m}_description_dense__linear_svm")
+        preds = train_linear_svm(data, split_recs, f"tfidf_plus_{m}_description_dense__linear_svm", max_iter)
         out = preds if out is None else out.unionByName(preds)
     return out
 

@@ -58,3 +58,12 @@ def test_word_tfidf_rows_are_unit_length(spark, inputs):
     norms = (classifiers.word_tfidf(recs).groupBy("item_id")
              .agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("n")).collect())
     assert norms and np.allclose([r.n for r in norms], 1.0)
+
+
+def test_embedding_svm_both_fits_beat_majority(spark, inputs):
+    recs, vectors = inputs
+    majority = _majority(recs)
+    one_vector = vectors.where(F.col("model_name") == "mini-sent-ko-256")
+    for stacked in (True, False):
+        accs = _test_accuracy(classifiers.svm_embeddings(recs, one_vector, stacked=stacked))
+        assert accs and all(a >= majority + 0.25 for a in accs.values())
