@@ -227,13 +227,26 @@ def _logreg(max_iter: int):
 
 
 def svm_tfidf(split_recs: DataFrame, max_iter: int = 50) -> DataFrame:
-    """Balanced one-vs-rest linear SVM on word TF-IDF, and on word plus char TF-IDF."""
-    out = None
-    for experiment, use_char in [(WORD_EXPERIMENT, False), (WORD_CHAR_EXPERIMENT, True)]:
-        feats, size = combine_features(split_recs, use_char=use_char)
-        preds = train_linear_svm(assemble(feats, size, split_recs), split_recs, experiment, max_iter)
-        out = preds if out is None else out.unionByName(preds)
-    return out
+    """Balanced one-vs-rest linear SVM on word TF-IDF, and on word plus char TF-IDF.
+
+    The word block is built once and shared by both experiments; the char
+    block follows it at offset W.
+    """
+    texts, train = _texts(split_recs), _train_ids(split_recs)
+    wc = tfidf.word_counts(texts)
+    wv = tfidf.fit_vocabulary(wc, train, WORD_CAP).cache()
+    w_size = wv.count()
+    word = tfidf.transform(wc, wv).select("item_id", F.col("index").alias("feature_index"),
+                                         F.col("weight").alias("value")).cache()
+    cc = tfidf.char_counts(texts)
+    cv = tfidf.fit_vocabulary(cc, train, CHAR_CAP).cache()
+    c_size = cv.count()
+    char = tfidf.transform(cc, cv).select("item_id", (F.col("index") + w_size).alias("feature_index"),
+                                         F.col("weight").alias("value"))
+    word_only = train_linear_svm(assemble(word, w_size, split_recs), split_recs, WORD_EXPERIMENT, max_iter)
+    both = train_linear_svm(assemble(word.unionByName(char), w_size + c_size, split_recs), split_recs,
+                            WORD_CHAR_EXPERIMENT, max_iter)
+    return word_only.unionByName(both)
 
 
 def svm_embeddings(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50,
