@@ -67,8 +67,8 @@ def _name_band_facts(orders: DataFrame, shops: DataFrame, users: DataFrame) -> D
 def _name_band_summary(orders: DataFrame, shops: DataFrame, users: DataFrame) -> DataFrame:
     """One row per (shop name, buyer band): orders, revenue, distinct buyers, first shop.
 
-    ``first_shop`` carries the target text of the lowest shop id; should a
-    shop id repeat, its greatest non-NULL text is taken.
+    ``first_shop`` carries the target text of the lowest shop id (should an
+    id ever repeat, its greatest non-NULL text, so the choice is stable).
 
     The band is NULL for buyers of unknown age; such rows keep the name
     present without adding to any measure.
