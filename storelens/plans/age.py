@@ -302,3 +302,25 @@ SELECT b.age_band,
        coalesce(max(txt) FILTER (WHERE rn = 3), '-') AS top_category_3
 FROM bands b LEFT JOIN r ON r.age_band = b.age_band GROUP BY b.pos, b.age_band ORDER BY b.pos
 """
+
+USER_AGE_BANDS_SQL = """
+SELECT user_id, age,
+  CASE WHEN age IS NULL OR age < 0 THEN '미상' WHEN age < 20 THEN '10대'
+       WHEN age < 24 THEN '20대 초반' WHEN age < 27 THEN '20대 중반' WHEN age < 30 THEN '20대 후반'
+       WHEN age < 34 THEN '30대 초반' WHEN age < 37 THEN '30대 중반' WHEN age < 40 THEN '30대 후반'
+       ELSE '40대 이상' END AS target_band,
+  CASE WHEN age IS NULL OR age < 0 THEN '미상' WHEN age < 20 THEN '10대'
+       WHEN age < 25 THEN '20대 초반' WHEN age < 30 THEN '20대 후반'
+       WHEN age < 35 THEN '30대 초반' WHEN age < 40 THEN '30대 후반' ELSE '40대 이상' END AS half_decade_band,
+  CASE WHEN age IS NULL OR age < 0 THEN '미상' WHEN age < 20 THEN '10대' WHEN age < 30 THEN '20대'
+       WHEN age < 40 THEN '30대' ELSE '40대 이상' END AS decade
+FROM user_info
+"""
+
+AGE_LEADERS_SQL = f"""
+WITH {_BANDS_CTE}, s AS ({AGE_BAND_SUMMARY_SQL.strip().replace("FROM m ORDER BY pos", "FROM m")}),
+r AS (SELECT s.*, b.pos FROM s JOIN bands b USING (age_band))
+SELECT 'buyer_rate_pct' AS metric, arg_min(age_band, (-buyer_rate_pct, pos)) AS age_band, max(buyer_rate_pct) AS value FROM r
+UNION ALL SELECT 'avg_order_value', arg_min(age_band, (-avg_order_value, pos)), max(avg_order_value) FROM r
+UNION ALL SELECT 'orders', arg_min(age_band, (-orders, pos)), CAST(max(orders) AS DOUBLE) FROM r
+"""

@@ -121,3 +121,12 @@ SELECT h.hour,
 FROM hours h LEFT JOIN ev USING (hour) LEFT JOIN od USING (hour) LEFT JOIN cv USING (hour)
 ORDER BY h.hour
 """
+
+HOURLY_LEADERS_SQL = f"""
+WITH f AS ({HOURLY_FUNNEL_SQL.strip().replace("ORDER BY h.hour", "")})
+SELECT 'revenue' AS metric, arg_min(hour, (-revenue, hour)) AS hour, CAST(max(revenue) AS DOUBLE) AS value FROM f
+UNION ALL SELECT 'purchase_conversions', arg_min(hour, (-purchase_conversions, hour)),
+                 CAST(max(purchase_conversions) AS DOUBLE) FROM f
+UNION ALL SELECT 'purchase_conversion_rate_pct', arg_min(hour, (-purchase_conversion_rate_pct, hour)),
+                 max(purchase_conversion_rate_pct) FROM f
+"""

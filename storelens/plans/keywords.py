@@ -182,3 +182,22 @@ FROM s LEFT JOIN rep ON s.keyword = rep.keyword LEFT JOIN price ON rep.category
 LEFT JOIN conv ON s.keyword = conv.keyword
 ORDER BY search_events DESC, s.keyword
 """
+
+KEYWORD_LEADERS_SQL = f"""
+WITH k AS ({KEYWORD_CONVERSION_SQL.strip().replace("ORDER BY search_events DESC, s.keyword", "")}),
+a AS (SELECT *, row_number() OVER (ORDER BY search_events DESC, keyword) AS r1 FROM k),
+b AS (SELECT *, row_number() OVER (ORDER BY conversion_rate_pct DESC, search_events DESC, keyword) AS r2
+      FROM k WHERE search_events >= 20)
+SELECT 'search_events' AS metric, CAST(r1 AS INTEGER) AS rank, keyword, CAST(search_events AS DOUBLE) AS value
+FROM a WHERE r1 <= 12
+UNION ALL SELECT 'conversion_rate_pct', CAST(r2 AS INTEGER), keyword, conversion_rate_pct FROM b WHERE r2 <= 12
+"""
+
+UNDERPERFORMING_KEYWORDS_SQL = f"""
+WITH k AS ({KEYWORD_CONVERSION_SQL.strip().replace("ORDER BY search_events DESC, s.keyword", "")}),
+st AS (SELECT coalesce(avg(conversion_rate_pct) FILTER (WHERE search_events >= 20), 0.0) AS avg_conversion,
+              max(search_events) AS top FROM k)
+SELECT k.*, st.avg_conversion FROM k, st
+WHERE k.search_events >= 20 AND k.search_events >= 0.25 * st.top AND k.conversion_rate_pct < st.avg_conversion
+ORDER BY k.search_events DESC, k.conversion_rate_pct, k.keyword LIMIT 12
+"""

@@ -252,3 +252,99 @@ SELECT p.name AS shop_name, CASE WHEN p.raw IS NULL OR p.raw = '' THEN '-' ELSE
        CAST(coalesce(m.revenue, 0) AS BIGINT) AS revenue
 FROM parsed p LEFT JOIN m ON p.name IS NOT DISTINCT FROM m.name
 """
+
+SHOP_BUYER_TIERS_SQL = """
+WITH bands(pos, band) AS (VALUES (1, '10대'), (2, '20대 초반'), (3, '20대 중반'), (4, '20대 후반'),
+  (5, '30대 초반'), (6, '30대 중반'), (7, '30대 후반'), (8, '40대 이상')),
+k AS (
+  SELECT user_id, CASE WHEN age < 20 THEN '10대'
+    WHEN age < 24 THEN '20대 초반' WHEN age < 27 THEN '20대 중반' WHEN age < 30 THEN '20대 후반'
+    WHEN age < 34 THEN '30대 초반' WHEN age < 37 THEN '30대 중반' WHEN age < 40 THEN '30대 후반'
+    ELSE '40대 이상' END AS band
+  FROM user_info WHERE age IS NOT NULL AND age >= 0),
+os AS (SELECT o.user_id, s.name FROM order_info o JOIN shop_info s ON o.shop_id = s.shop_id),
+names AS (SELECT DISTINCT name FROM os),
+nb AS (SELECT os.name, k.band, count(DISTINCT os.user_id) AS buyers FROM os JOIN k ON os.user_id = k.user_id
+       GROUP BY os.name, k.band),
+ranked AS (SELECT nb.*, b.pos, sum(buyers) OVER (PARTITION BY name) AS total,
+                  dense_rank() OVER (PARTITION BY name ORDER BY buyers DESC) AS tier
+           FROM nb JOIN bands b ON b.band = nb.band),
+tiers AS (SELECT name, tier, string_agg(band, '/' ORDER BY pos) AS bands, sum(buyers) AS cnt, any_value(total) AS total
+          FROM ranked WHERE tier <= 3 GROUP BY name, tier),
+txt AS (SELECT name, tier, bands || ' (' || CAST(
+          CASE WHEN 2 * (cnt * 100 - (cnt * 100 // total) * total) > total
+                 OR (2 * (cnt * 100 - (cnt * 100 // total) * total) = total AND (cnt * 100 // total) % 2 = 1)
+               THEN cnt * 100 // total + 1 ELSE cnt * 100 // total END AS VARCHAR) || '%)' AS t FROM tiers)
+SELECT n.name AS shop_name,
+       coalesce(max(t) FILTER (WHERE tier = 1), '-') AS actual_top_1_summary,
+       coalesce(max(t) FILTER (WHERE tier = 2), '-') AS actual_top_2_summary,
+       coalesce(max(t) FILTER (WHERE tier = 3), '-') AS actual_top_3_summary
+FROM names n LEFT JOIN txt ON txt.name IS NOT DISTINCT FROM n.name GROUP BY n.name
+"""
+
+# Half-even percentage of integer columns a/b to 2 places, for the SQL below.
+_HALF_EVEN_PCT = """CASE WHEN {b} = 0 THEN 0.0 ELSE CAST(
+  CASE WHEN 2 * ({a} * {s} - ({a} * {s} // {b}) * {b}) > {b}
+         OR (2 * ({a} * {s} - ({a} * {s} // {b}) * {b}) = {b} AND ({a} * {s} // {b}) % 2 = 1)
+       THEN {a} * {s} // {b} + 1 ELSE {a} * {s} // {b} END AS DOUBLE) / 100 END"""
+
+SHOP_TARGET_MATCH_SQL = f"""
+WITH k AS (
+  SELECT user_id, CASE WHEN age < 20 THEN '10대'
+    WHEN age < 24 THEN '20대 초반' WHEN age < 27 THEN '20대 중반' WHEN age < 30 THEN '20대 후반'
+    WHEN age < 34 THEN '30대 초반' WHEN age < 37 THEN '30대 중반' WHEN age < 40 THEN '30대 후반'
+    ELSE '40대 이상' END AS band
+  FROM user_info WHERE age IS NOT NULL AND age >= 0),
+os AS (SELECT o.*, s.name FROM order_info o JOIN shop_info s ON o.shop_id = s.shop_id),
+first AS (SELECT name, min(shop_id) AS sid FROM os GROUP BY name),
+tgt AS (SELECT f.name, max(s.age) AS raw FROM first f JOIN shop_info s ON s.shop_id = f.sid GROUP BY f.name),
+tokens AS (SELECT name, raw, list_filter(
+             [trim(x, ' ' || chr(9) || chr(10) || chr(13)) FOR x IN string_split(coalesce(raw, ''), '/')],
+             lambda x: x IN ('10대', '20대 초반', '20대 중반', '20대 후반', '30대 초반', '30대 중반',
+                             '30대 후반', '40대 이상')) AS l FROM tgt),
+parsed AS (SELECT name, raw, list_filter(l, lambda x, i: list_position(l, x) = i) AS bands FROM tokens),
+m AS (SELECT os.name, count(*) AS orders, sum(os.price) AS revenue, count(DISTINCT os.user_id) AS buyers,
+             count(*) FILTER (WHERE list_contains(p.bands, k.band)) AS matched
+      FROM os JOIN k ON os.user_id = k.user_id JOIN parsed p ON p.name IS NOT DISTINCT FROM os.name
+      GROUP BY os.name),
+j AS (SELECT p.name, p.raw, p.bands, coalesce(m.buyers, 0) AS buyers, coalesce(m.orders, 0) AS orders,
+             CAST(coalesce(m.revenue, 0) AS BIGINT) AS revenue, coalesce(m.matched, 0) AS matched
+      FROM parsed p LEFT JOIN m ON p.name IS NOT DISTINCT FROM m.name)
+SELECT name AS shop_name, CASE WHEN raw IS NULL OR raw = '' THEN '-' ELSE raw END AS target_age_raw,
+       CASE WHEN len(bands) = 0 THEN ['미상'] ELSE bands END AS target_bands,
+       buyers, orders, revenue,
+       {_HALF_EVEN_PCT.format(a="revenue", b="orders", s=100)} AS avg_order_value,
+       {_HALF_EVEN_PCT.format(a="matched", b="orders", s=10000)} AS match_rate_pct
+FROM j ORDER BY match_rate_pct, orders DESC, shop_name NULLS FIRST
+"""
+
+MISTARGETED_SHOPS_SQL = f"""
+WITH m AS ({SHOP_TARGET_MATCH_SQL.strip()}), t AS ({SHOP_BUYER_TIERS_SQL.strip()})
+SELECT m.*, t.actual_top_1_summary FROM m JOIN t ON m.shop_name IS NOT DISTINCT FROM t.shop_name
+WHERE NOT list_contains(m.target_bands, '미상') AND t.actual_top_1_summary <> '-' AND m.orders >= 10
+ORDER BY m.match_rate_pct, m.orders DESC, m.shop_name NULLS FIRST
+"""
+
+UNTARGETED_SHOPS_SQL = f"""
+WITH m AS ({SHOP_TARGET_MATCH_SQL.strip()}), t AS ({SHOP_BUYER_TIERS_SQL.strip()})
+SELECT m.*, t.actual_top_1_summary FROM m JOIN t ON m.shop_name IS NOT DISTINCT FROM t.shop_name
+WHERE list_contains(m.target_bands, '미상') AND t.actual_top_1_summary <> '-' AND m.orders >= 10
+ORDER BY m.orders DESC, m.shop_name NULLS FIRST
+"""
+
+SHOP_LEADERS_SQL = f"""
+WITH m AS ({SHOP_TARGET_MATCH_SQL.strip()}), t AS ({SHOP_BUYER_TIERS_SQL.strip()}),
+j AS (SELECT m.*, t.actual_top_1_summary AS top FROM m JOIN t ON m.shop_name IS NOT DISTINCT FROM t.shop_name
+      WHERE t.actual_top_1_summary <> '-'),
+r AS (SELECT *, row_number() OVER (ORDER BY orders DESC, match_rate_pct, shop_name NULLS FIRST) AS r1,
+             row_number() OVER (ORDER BY CASE WHEN NOT list_contains(target_bands, '미상') AND orders >= 10
+                                              THEN 0 ELSE 1 END, match_rate_pct, orders DESC,
+                                         shop_name NULLS FIRST) AS r2,
+             row_number() OVER (ORDER BY CASE WHEN orders >= 10 THEN 0 ELSE 1 END, avg_order_value DESC,
+                                         match_rate_pct, orders DESC, shop_name NULLS FIRST) AS r3
+      FROM j)
+SELECT 'most_orders' AS metric, shop_name, CAST(orders AS DOUBLE) AS value, top AS top_tier FROM r WHERE r1 = 1
+UNION ALL SELECT 'lowest_match', shop_name, match_rate_pct, top FROM r
+  WHERE r2 = 1 AND NOT list_contains(target_bands, '미상') AND orders >= 10
+UNION ALL SELECT 'highest_avg_order_value', shop_name, avg_order_value, top FROM r WHERE r3 = 1 AND orders >= 10
+"""

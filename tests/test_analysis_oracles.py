@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.plans import age, category, keywords, shops
+from storelens.plans import age, category, hourly, keywords, shops
 from tests.conftest import assert_same_rows, duck_for
 
 PAIRS = {
@@ -24,6 +24,18 @@ PAIRS = {
     "active_categories": (category.active_categories_job, category.ACTIVE_CATEGORIES_SQL, False),
     "interest_revenue_overlap": (category.interest_revenue_overlap_job, category.INTEREST_REVENUE_OVERLAP_SQL, False),
     "category_leaders": (category.category_leaders_job, category.CATEGORY_LEADERS_SQL, False),
+    "hourly_leaders": (hourly.hourly_leaders_job, hourly.HOURLY_LEADERS_SQL, False),
+    "user_age_bands": (age.user_age_bands_job, age.USER_AGE_BANDS_SQL, False),
+    "age_leaders": (age.age_leaders_job, age.AGE_LEADERS_SQL, False),
+    "keyword_leaders": (keywords.keyword_leaders_job, keywords.KEYWORD_LEADERS_SQL, False),
+    "underperforming_keywords": (keywords.underperforming_keywords_job, keywords.UNDERPERFORMING_KEYWORDS_SQL, True),
+    "interest_revenue_correlation": (category.interest_revenue_correlation_job,
+                                     category.INTEREST_REVENUE_CORRELATION_SQL, False),
+    "shop_buyer_tiers": (shops.shop_buyer_tiers_job, shops.SHOP_BUYER_TIERS_SQL, False),
+    "shop_target_match": (shops.shop_target_match_job, shops.SHOP_TARGET_MATCH_SQL, True),
+    "mistargeted_shops": (shops.mistargeted_shops_job, shops.MISTARGETED_SHOPS_SQL, True),
+    "untargeted_shops": (shops.untargeted_shops_job, shops.UNTARGETED_SHOPS_SQL, True),
+    "shop_leaders": (shops.shop_leaders_job, shops.SHOP_LEADERS_SQL, False),
 }
 
 
