@@ -218,10 +218,19 @@ def model_input_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_input_text(recs, read_table(spark, tables_dir, "item_vectors"))
 
 
+def labelled_ids(raw_catalog: DataFrame) -> DataFrame:
+    """Distinct ids of records that carry a label, without failing on repeated ids.
+
+    A data-quality report must count repeated ids rather than stop at them.
+    """
+    return (raw_catalog.select(strip(F.coalesce(F.col("item_id"), F.lit(""))).alias("item_id"),
+                               strip(F.coalesce(F.col("cat_1"), F.lit(""))).alias("label"))
+            .where((F.col("item_id") != "") & (F.col("label") != "")).select("item_id").distinct())
+
+
 def record_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "goods_catalog")
-    recs = labelled_records(read_catalog_table(spark, tables_dir))
-    return record_violations(raw, recs, read_table(spark, tables_dir, "item_vectors"))
+    return record_violations(raw, labelled_ids(raw), read_table(spark, tables_dir, "item_vectors"))
 
 
 def complete_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +262,30 @@ def retrieve_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rag_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs, vectors = _inputs(spark, tables_dir)
     return rag_classify(recs, vectors, read_table(spark, tables_dir, "model_replies"))
+
+
+# Reference SQL (DuckDB). Stripping uses DuckDB's trim of common white space.
+RECORD_VIOLATIONS_SQL = """
+WITH c AS (SELECT trim(coalesce(item_id, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS id,
+                  trim(coalesce(cat_1, ''), ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS cat
+           FROM goods_catalog),
+rec AS (SELECT DISTINCT id FROM c WHERE id <> '' AND cat <> ''),
+models AS (SELECT DISTINCT model_name FROM item_vectors),
+lens AS (SELECT model_name, len(embedding) AS dim, count(*) AS n FROM item_vectors
+         WHERE embedding IS NOT NULL GROUP BY 1, 2),
+mode AS (SELECT model_name, arg_max(dim, (n, dim)) AS dim FROM lens GROUP BY 1),
+missing AS (SELECT m.model_name, count(*) AS n FROM rec CROSS JOIN models m
+            WHERE NOT EXISTS (SELECT 1 FROM item_vectors v WHERE v.item_id = rec.id AND v.model_name = m.model_name)
+            GROUP BY 1),
+bad AS (SELECT v.model_name, count(*) FILTER (WHERE v.embedding IS NULL OR len(v.embedding) <> mode.dim) AS n
+        FROM item_vectors v LEFT JOIN mode USING (model_name) GROUP BY 1),
+dup AS (SELECT model_name, sum(k - 1) AS n FROM (SELECT item_id, model_name, count(*) AS k FROM item_vectors
+        GROUP BY 1, 2) GROUP BY 1)
+SELECT 'blank_id' AS rule, CAST(NULL AS VARCHAR) AS model_name, count(*) FILTER (WHERE id = '') AS violations FROM c
+UNION ALL SELECT 'duplicate_id', NULL, count(*) FILTER (WHERE id <> '') - count(DISTINCT id) FILTER (WHERE id <> '') FROM c
+UNION ALL SELECT 'blank_label', NULL, count(*) FILTER (WHERE id <> '' AND cat = '') FROM c
+UNION ALL SELECT 'missing_vector', m.model_name, coalesce(x.n, 0) FROM models m LEFT JOIN missing x USING (model_name)
+UNION ALL SELECT 'bad_vector', m.model_name, coalesce(x.n, 0) FROM models m LEFT JOIN bad x USING (model_name)
+UNION ALL SELECT 'duplicate_vector', m.model_name, CAST(coalesce(x.n, 0) AS BIGINT) FROM models m
+  LEFT JOIN dup x USING (model_name)
+"""

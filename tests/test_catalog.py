@@ -113,3 +113,11 @@ def test_catalog_steps_match_reference_sql(spark, sf_dir, name):
     from tests.conftest import assert_same_rows, duck_for
     job = getattr(cp, f"{name}_job")
     assert_same_rows(job(spark, sf_dir), duck_for(sf_dir), getattr(cp, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_record_violations_match_reference_sql(spark, folder):
+    from storelens.plans.retrieval import RECORD_VIOLATIONS_SQL, record_violations_job
+    from tests.conftest import assert_same_rows, duck_for
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(record_violations_job(spark, path), duck_for(path), RECORD_VIOLATIONS_SQL)
