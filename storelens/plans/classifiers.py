@@ -131,7 +131,8 @@ def _fit_predict(data: DataFrame, split_recs: DataFrame, estimator_for, experime
     # many tiny tasks, and large sets still spread over the cluster.
     parts = max(1, -(-n // rows_per_partition))
     train = data.where(F.col("split") == "train").repartition(parts).cache()
-    model = estimator_for(n).fit(train)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    model = estimator_for(n, min(labels.count(), cores)).fit(train)
     scored = model.transform(data.where(F.col("split").isin("valid", "test")))
     names = labels.select(F.col("class_index").cast("double").alias("prediction"),
                           F.col("label").alias("predicted_label"))
@@ -210,16 +211,17 @@ def train_linear_svm(data: DataFrame, split_recs: DataFrame, experiment: str, ma
 
 
 def _svm(max_iter: int, tol: float = 1e-4):
-    def make(n):
+    def make(n, concurrent_fits):
         svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="class_weight",
                         regParam=1.0 / max(n, 1), maxIter=max_iter, tol=tol, standardization=False)
+        # Per-class fits run concurrently, as many as the classes or the cores allow.
         return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", weightCol="class_weight",
-                         parallelism=8)
+                         parallelism=max(1, concurrent_fits))
     return make
 
 
 def _logreg(max_iter: int):
-    def make(n):
+    def make(n, concurrent_fits):
         return LogisticRegression(featuresCol="features", labelCol="y", weightCol="class_weight",
                                   family="multinomial", regParam=1.0 / max(n, 1), maxIter=max_iter,
                                   standardization=False)
