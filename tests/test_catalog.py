@@ -121,3 +121,20 @@ def test_record_violations_match_reference_sql(spark, folder):
     from tests.conftest import assert_same_rows, duck_for
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(record_violations_job(spark, path), duck_for(path), RECORD_VIOLATIONS_SQL)
+
+
+def test_reply_text_rules(spark):
+    from storelens.plans.replies import response_text
+    # Made-up model replies for the test.
+    rows = [
+        ("1", "m", "rewrite", 1, '["first part", {"text": "second"}, {"type": "text", "value": "third"}]'),
+        ("2", "m", "rewrite", 1, "  New_Description :   편안한   니트\n입니다 "),
+        ("3", "m", "classify", 1, '[{"text": "아우"}, {"type": "x"}, "터"]'),
+        ("4", "m", "classify", 1, "[not json"),
+        ("5", "m", "classify", 1, None),
+        ("6", "m", "classify", 1, '[1, true, null]'),
+    ]
+    df = spark.createDataFrame(rows, "item_id string, model_name string, task string, attempt int, reply string")
+    got = {r.item_id: r.text for r in response_text(df.unionByName(df)).collect()}
+    assert got == {"1": "first part second third", "2": "편안한 니트 입니다", "3": "아우터",
+                   "4": "[not json", "6": "1TrueNone"}
