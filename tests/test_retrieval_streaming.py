@@ -97,3 +97,26 @@ def test_streams_in_many_batches_with_restart(spark, sf_dir):
     touch = stream_last_touch(spark, folder, folder, touch_dir, max_files=1)
     assert rows_of_spark(funnel) == rows_of_spark(hourly_funnel_job(spark, sf_dir))
     assert sorted(rows_of_spark(touch), key=repr) == sorted(rows_of_spark(last_touch_job(spark, sf_dir)), key=repr)
+
+
+def test_retrieve_examples_slots(spark, sf_dir):
+    from storelens.plans.retrieval import knn_join, retrieve_examples, split_records
+    from storelens.sources.catalog import read_catalog_table
+    from storelens.sources.tables import read_table
+    recs = split_records(read_catalog_table(spark, sf_dir))
+    vectors = read_table(spark, sf_dir, "item_vectors")
+    rows = retrieve_examples(recs, vectors).collect()
+    neighbors = {}
+    for r in knn_join(recs, vectors, 3).collect():
+        neighbors.setdefault((r.model_name, r.query_id), []).append((r["rank"], r.neighbor_id))
+    train = {r.item_id: r.label for r in recs.where(F.col("split") == "train").collect()}
+    by_query = {}
+    for r in rows:
+        by_query.setdefault((r.model_name, r.query_id), []).append(r)
+    for key, slots in by_query.items():
+        assert sorted(s.slot for s in slots) == [1, 2, 3]
+        expected = [n for _, n in sorted(neighbors.get(key, [])) if n in train][:3]
+        got = [s.example_id for s in sorted(slots, key=lambda s: s.slot)]
+        assert got == expected + [None] * (3 - len(expected))
+        for s in slots:
+            assert (s.label == train[s.example_id]) if s.example_id else (s.label == s.title == "")
