@@ -120,3 +120,26 @@ def test_retrieve_examples_slots(spark, sf_dir):
         assert got == expected + [None] * (3 - len(expected))
         for s in slots:
             assert (s.label == train[s.example_id]) if s.example_id else (s.label == s.title == "")
+
+
+def test_embedding_refresh_empties_after_merge(spark, sf_dir):
+    from storelens.plans.catalog_prep import labelled_records
+    from storelens.plans.retrieval import embedding_refresh, usable_vectors
+    from storelens.sources.catalog import read_catalog_table
+    from storelens.sources.tables import read_table
+    recs = labelled_records(read_catalog_table(spark, sf_dir))
+    vectors = read_table(spark, sf_dir, "item_vectors")
+    todo = embedding_refresh(recs, vectors).cache()
+    assert todo.count() > 0
+    assert todo.join(usable_vectors(vectors), ["item_id", "model_name", "normalized", "e5_prefix",
+                                               "max_length"], "left_semi").count() == 0
+    dims = {r.model_name: r.d for r in usable_vectors(vectors).groupBy("model_name")
+            .agg(F.max(F.size("embedding")).alias("d")).collect()}
+    # Made-up vectors standing in for an encoder's output.
+    fresh = todo.select("item_id", "model_name", "normalized", "e5_prefix", "max_length",
+                        F.array_repeat(F.lit(0.5).cast("float"), F.element_at(
+                            F.create_map(*[x for m, d in dims.items() for x in (F.lit(m), F.lit(d))]),
+                            F.col("model_name"))).alias("embedding"),
+                        F.current_timestamp().cast("timestamp_ntz").alias("encoded_at"))
+    merged = vectors.unionByName(fresh)
+    assert embedding_refresh(recs, merged).count() == 0
