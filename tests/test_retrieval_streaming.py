@@ -143,3 +143,17 @@ def test_embedding_refresh_empties_after_merge(spark, sf_dir):
                         F.current_timestamp().cast("timestamp_ntz").alias("encoded_at"))
     merged = vectors.unionByName(fresh)
     assert embedding_refresh(recs, merged).count() == 0
+
+
+def test_complete_models_reports_missing_split(spark, sf_dir):
+    from storelens.plans.retrieval import complete_models, split_records
+    from storelens.sources.catalog import read_catalog_table
+    from storelens.sources.tables import read_table
+    recs = split_records(read_catalog_table(spark, sf_dir))
+    vectors = read_table(spark, sf_dir, "item_vectors")
+    valid_ids = recs.where(F.col("split") == "valid").select("item_id")
+    without_valid = (vectors.join(valid_ids.withColumn("__v", F.lit(1)), "item_id", "left")
+                     .where(~((F.col("model_name") == "e5-style-base") & F.col("__v").isNotNull())).drop("__v"))
+    got = {r.model_name: (r.complete, r.missing_splits) for r in complete_models(recs, without_valid).collect()}
+    assert got["e5-style-base"] == (False, ["valid"])
+    assert got["mini-sent-ko-256"] == (True, [])
