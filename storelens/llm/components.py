@@ -1,13 +1,30 @@
-"""Connected components of a graph given as pairs."""
+"""Bring rows of a cell together in tasks of bounded size, and connect what is linked."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.common import stored
 from storelens.session import materialize
 
 
+def meetings(rows: DataFrame, key: str, block: int) -> DataFrame:
+    """``rows`` with a new ``cell`` such that all pairs of an old one still meet, in groups of a bounded size.
+
+    A cell with more than ``block`` rows is cut into blocks by the hash of
+    ``key``, and every two of its blocks get a cell of their own.
+    """
+    large = stored(rows.groupBy("cell").count().where(F.col("count") > block)
+                   .select("cell", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64(key), F.col("blocks")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1),
+                         lambda j: F.least(own, j) * F.col("blocks") + F.greatest(own, j))
+    return (rows.join(large, "cell", "left")
+            .withColumn("meeting", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(others)))
+            .withColumn("cell", F.xxhash64("cell", "meeting")).drop("blocks", "meeting"))
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every node of ``pairs`` (``a``, ``b``).
 

@@ -1 +1,126 @@
-def vector_duplicate_job(spark, tables_dir): raise NotImplementedError
+"""Find near duplicates among vectors with a forest of random-projection trees.
+
+Each node of a tree projects vectors on a random direction and splits at the
+median of a sample. Vectors close to the split go to both sides, so that
+neighbours seldom part. Only vectors of the same label in the same leaf of some
+tree are compared, exactly, and links of all trees are joined.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storelens.llm.common import read_table, stored
+from storelens.llm.components import components, meetings
+
+#: A split: direction, median, and the trees for what lies below and above; a leaf is None.
+Tree = tuple[np.ndarray, float, "Tree", "Tree"] | None
+
+
+def unit(vectors: pa.Array) -> np.ndarray:
+    """The vectors of equal length as rows of length 1, in double precision."""
+    rows = np.array(vectors.to_pylist(), np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
+    if not depth or len(sample) < 8:
+        return None
+    direction = random.standard_normal(sample.shape[1])
+    direction /= np.linalg.norm(direction)
+    at = sample @ direction
+    middle = float(np.median(at))
+    return (direction, middle, grow(sample[at <= middle], depth - 1, random), grow(sample[at > middle], depth - 1, random))
+
+
+def leaves(tree: Tree, vectors: np.ndarray, rows: np.ndarray, spill: float, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each leaf, with the rows in it."""
+    if tree is None or not len(rows):
+        yield name, rows
+        return
+    direction, middle, below, above = tree
+    at = vectors[rows] @ direction
+    yield from leaves(below, vectors, rows[at <= middle + spill], spill, 2 * name)
+    yield from leaves(above, vectors, rows[at >= middle - spill], spill, 2 * name + 1)
+
+
+def near_pairs(vectors: DataFrame, least: float, trees: int, leaf: int, sample: int, seed: int, block: int = 1000) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``id`` whose ``vector`` has a cosine of at least ``least``, labels being equal.
+
+    The trees are fitted on up to ``sample`` vectors, which the driver gets;
+    every vector then goes through all of them.
+    """
+    sizes = vectors.groupBy("label", "size").count().agg(F.max("count"), F.max("size")).first()
+    random = np.random.default_rng(seed)
+    found = vectors.where(F.col("size") == F.lit(sizes[1])).orderBy(F.xxhash64("id")).limit(sample).select("vector").toArrow()
+    forest = []
+    if sizes[0]:
+        fit = unit(found.column("vector"))
+        depth = max(0, math.ceil(math.log2(sizes[0] / leaf)))
+        forest = [grow(fit, depth, random) for _ in range(trees)]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                rows = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                points = unit(rows.column("vector"))
+                # Shorter vectors than those of the sample all meet in one leaf.
+                own = forest if len(fit) and size == fit.shape[1] else [None]
+                # A random direction sees this much of the distance of two vectors that are just linked.
+                spill = math.sqrt((2 - 2 * least) / size)
+                for i, tree in enumerate(own):
+                    for name, at in leaves(tree, points, np.arange(len(points)), spill):
+                        if len(at):
+                            yield rows.take(pa.array(at)).append_column("tree", pa.array(np.full(len(at), i))).append_column(
+                                "leaf", pa.array(np.full(len(at), name)))
+    placed = vectors.mapInArrow(place, "id long, label string, size int, vector array<float>, tree long, leaf long")
+    cells = placed.select("id", "vector", F.xxhash64("label", "size", "tree", "leaf").alias("cell"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, points = group.column("id").to_numpy(), unit(group.column("vector"))
+        a, b = np.nonzero(np.triu(points @ points.T >= least, 1))
+        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+    return meetings(cells, "id", block).groupBy("cell").applyInArrow(compare, "a long, b long").distinct()
+
+
+def vector_duplicates(vectors: DataFrame, least: float = 0.98, trees: int = 4, leaf: int = 400,
+                      sample: int = 20_000, seed: int = 11) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
+
+    ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Only vectors with
+    equal labels are compared, equal ones as one. Null or zero vectors, those
+    with null or non-finite components and those without a label have no links.
+    A row without an id is linked with nothing either. ``kept`` is true for the
+    smallest id of a component.
+    """
+    values = F.col("embedding").cast("array<double>")
+    usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(F.exists(values, lambda x: x != 0), F.lit(False))
+              & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    rows = vectors.select("vec_id", "embedding", F.col("label").cast("string").alias("label"), F.coalesce(usable, F.lit(False)).alias("usable"))
+    classes = stored(rows.where("usable").groupBy("label", F.col("embedding").alias("vector"))
+                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+                     .select("id", "label", F.size("vector").alias("size"), "vector", "copies"))
+    pairs = stored(near_pairs(classes.drop("copies"), least, trees, leaf, sample, seed))
+    both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
+    copies = classes.select(F.col("id").alias("other"), F.col("copies").alias("others"))
+    links = both.join(copies, "other").groupBy("id").agg(F.sum("others").alias("others"))
+    named = stored(classes.join(links, "id", "left").join(components(pairs).withColumnRenamed("node", "id"), "id", "left")
+                   .select("label", F.col("vector").alias("embedding"), F.lit(True).alias("usable"),
+                           (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+                           F.coalesce("root", "id").alias("component_id")))
+    return (rows.join(named, ["label", "embedding", "usable"], "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def vector_duplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all vectors: equal labels and a cosine of 0.98 or more."""
+    return vector_duplicates(read_table(spark, tables_dir, "embeddings"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from storelens.llm.common import read_table, stored
-from storelens.llm.components import components
+from storelens.llm.components import components, meetings
 
 SEED = 42
 LOW_BITS = 0x5555555555555555
@@ -87,15 +87,7 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFrame
     cells = (prints.withColumn("counts", counts)
              .select("fingerprint", F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("counts").bitwiseAND(F.lit(m)))
                                                         for i, m in enumerate(grids)])).alias("cell")))
-    large = stored(cells.groupBy("cell").count().where(F.col("count") > block)
-                   .select("cell", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    meet = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.transform(
-        F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1),
-        lambda j: F.least(own, j) * F.col("blocks") + F.greatest(own, j)))
-    rows = (cells.join(large, "cell", "left").select("fingerprint", "cell", F.explode(meet).alias("meet"))
-            .select("fingerprint", F.xxhash64("cell", "meet").alias("cell"))
-            .repartition("cell").sortWithinPartitions("cell"))
+    rows = meetings(cells, "fingerprint", block).repartition("cell").sortWithinPartitions("cell")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, prints = np.array([], np.int64), np.array([], np.int64)
