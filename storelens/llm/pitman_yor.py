@@ -1 +1,243 @@
-def language_score_job(spark, tables_dir): raise NotImplementedError
+"""Score texts with a hierarchical Pitman-Yor model of word pairs.
+
+Each word is a restaurant that seats the words seen behind it, and all of them
+share one parent, the restaurant of single words, above a uniform base. How many
+tables a word has in a restaurant is sampled by Gibbs: in each sweep the customers
+of a word are seated anew, given everyone else's tables. Predictive probabilities
+are averaged over the sweeps after the first ones.
+
+Texts are cut into chunks of bounded size. What chunks and restaurants tell each
+other travels in compressed arrays, one per chunk and part of the words; no part
+holds more than its share of the corpus, and the driver only sees totals. A word
+with very many customers has its restaurant spread over all parts, each of which
+is a random sample of it.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storelens.llm.common import read_table, stored
+
+DISCOUNT, STRENGTH = 0.8, 1.0
+SWEEPS, SETTLING = 6, 2
+#: A context with this many customers or more is spread over all parts.
+HOT = 2_000_000
+PART = "part long, chunk long, data binary"
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    return zstandard.compress(pickle.dumps(arrays, protocol=5), 1)
+
+
+def unpack(data: bytes) -> tuple[np.ndarray, ...]:
+    return pickle.loads(zstandard.decompress(data))
+
+
+def is_held_out(doc_id: int | None) -> bool:
+    return crc32(b"" if doc_id is None else str(doc_id).encode()) % 5 == 1
+
+
+def encode(docs: DataFrame, chunk_tokens: int) -> DataFrame:
+    """Chunks of documents: ids, lengths, hashes of the chunk's words, and the tokens as places among those.
+
+    The end of a text is a token too, with the hash of the empty word.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+        chunk = TaskContext.get().partitionId() << 32
+
+        def close() -> pa.RecordBatch:
+            hashes = np.fromiter(map(xxh64_intdigest, places), np.uint64, len(places))
+            return pa.RecordBatch.from_pydict({
+                "chunk": pa.array([chunk], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "data": pa.array([pack(np.array(list(map(len, texts))), hashes, np.concatenate(texts))], pa.binary())})
+        ids, texts, places, total = [], [], defaultdict(), 0
+        places.default_factory = places.__len__
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
+                words = (text.as_py() or b"").lower().split() + [b""]
+                ids.append(doc_id)
+                texts.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
+                total += len(words)
+                if total >= chunk_tokens:
+                    yield close()
+                    chunk += 1
+                    ids, texts, total = [], [], 0
+                    places.clear()
+        if ids:
+            yield close()
+    return docs.select("doc_id", "text").mapInArrow(run, "chunk long, doc_ids array<long>, data binary")
+
+
+def seat(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, shown: np.ndarray,
+         random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Mean number of tables of each word in its restaurant, and of all words in each restaurant.
+
+    ``shown`` says how many parts a restaurant is spread over. Late customers of
+    a word are seated a few at a time, at most a sixteenth of those before them.
+    """
+    tables = np.minimum(customers, 1)
+    many = np.flatnonzero(customers > 1)
+    total = np.bincount(restaurant, tables, len(shown)) * shown
+    tables_sum, total_sum = np.zeros(len(tables)), np.zeros(len(total))
+    for sweep in range(SWEEPS):
+        others, own = total[restaurant[many]] - tables[many], np.ones(len(many))
+        seated, left = 1, np.flatnonzero(customers[many] > 1)
+        while len(left):
+            group = max(1, seated // 16)
+            new = (STRENGTH + DISCOUNT * (others[left] + own[left])) * prior[many[left]]
+            chance = new / (new + seated - DISCOUNT * own[left])
+            own[left] += random.binomial(np.minimum(group, customers[many[left]] - seated), chance)
+            seated += group
+            left = left[customers[many[left]] > seated]
+        tables[many] = own
+        total = np.bincount(restaurant, tables, len(shown)) * shown
+        if sweep >= SETTLING:
+            tables_sum += tables
+            total_sum += total
+    return tables_sum / (SWEEPS - SETTLING), total_sum / (SWEEPS - SETTLING)
+
+
+def split(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with the places of its rows."""
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    return ((p, order[ends[p]:ends[p + 1]]) for p in range(parts) if ends[p] < ends[p + 1])
+
+
+def rows_of(batches: Iterator[pa.RecordBatch], run: Callable[[dict], Iterator[tuple]]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``PART`` that ``run`` makes of each row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            out = list(run(batch.slice(i, 1).to_pylist()[0]))
+            yield pa.RecordBatch.from_pydict({"part": pa.array([x[0] for x in out], pa.int64()),
+                                              "chunk": pa.array([x[1] for x in out], pa.int64()),
+                                              "data": pa.array([x[2] for x in out], pa.binary())})
+
+
+def count_words(chunks: DataFrame, parts: int, seed: int) -> DataFrame:
+    """For each chunk and part, how often training texts have the chunk's words, and the words' mean tables.
+
+    The columns ``tokens``, ``types`` and ``tables`` sum up to those of the whole corpus.
+    """
+    def send(row: dict) -> Iterator[tuple]:
+        lengths, hashes, tokens = unpack(row["data"])
+        train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], lengths)
+        counts = np.bincount(tokens[train], minlength=len(hashes))
+        for p, at in split((hashes % np.uint64(parts)).astype(np.int64), parts):
+            yield p, row["chunk"], pack(hashes[at], counts[at])
+
+    def answer(group: pa.Table) -> pa.Table:
+        part, sent = group.column("part")[0].as_py(), [unpack(x.as_py()) for x in group.column("data")]
+        words, place = np.unique(np.concatenate([x[0] for x in sent]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([x[1] for x in sent])).astype(np.int64)
+        types = int((counts > 0).sum())
+        tables, total = seat(counts, np.full(len(words), 1 / (types * parts + 1)), np.zeros(len(words), np.int64),
+                             np.array([parts]), np.random.default_rng([seed, part]))
+        ends = np.cumsum([len(x[0]) for x in sent])[:-1]
+        first = np.arange(len(sent)) == 0
+        return pa.table({"part": group.column("part"), "chunk": group.column("chunk"),
+                         "data": pa.array([pack(counts[x], tables[x].astype(np.float32)) for x in np.split(place, ends)], pa.binary()),
+                         "tokens": first * int(counts.sum()), "types": first * types, "tables": first * (total[0] / parts)})
+    return (chunks.mapInArrow(lambda batches: rows_of(batches, send), PART).groupBy("part")
+            .applyInArrow(answer, f"{PART}, tokens long, types long, tables double"))
+
+
+def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -> DataFrame:
+    """Scores of every whole text, from a model of those whose id isn't held out.
+
+    A-Z count as a-z, and each text ends with a token of its own, which is all
+    that null and empty texts have. ``base_score`` is that of single words with
+    half a count added; ``score`` is the logarithm to base 10 of the model's
+    probability, in which all unknown words are one. Repeated rows are scored
+    each; with no training text, every token is unknown.
+    """
+    chunks = stored(encode(docs, chunk_tokens))
+    parts = max(1, chunks.count() // 4)
+    words = stored(count_words(chunks, parts, seed))
+    n, types, tables = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("types"), F.sum("tables")).first())
+
+    def send(row: dict) -> Iterator[tuple]:
+        """Pairs of words to the parts of their contexts, and to a part of its own what single words tell of each text."""
+        lengths, hashes, tokens = unpack(row["data"])
+        counts, seats = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
+        known = {x["part"]: x["data"] for x in row["known"]}
+        for p, at in split((hashes % np.uint64(parts)).astype(np.int64), parts):
+            counts[at], seats[at] = unpack(known[p])
+        prior = (counts - DISCOUNT * seats + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + n)
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        base = np.log10((counts + 0.5) / (n + 0.5 * (types + 1)))[tokens]
+        yield -1 - row["chunk"], row["chunk"], pack(np.bincount(text, base), np.bincount(text, counts[tokens] > 0))
+        ends = np.cumsum(lengths)
+        context = np.concatenate([[0], tokens[:-1]])
+        context[np.concatenate([[0], ends[:-1]])] = tokens[-1]
+        train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], lengths)
+        spread = counts[context] >= HOT
+        part = ((hashes[context] ^ np.where(spread, hashes[tokens], np.uint64(0))) % np.uint64(parts)).astype(np.int64)
+        for p, at in split(part, parts):
+            at = at[np.lexsort((tokens[at], context[at]))]
+            a, b = context[at], tokens[at]
+            new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
+            pair = np.flatnonzero(new)
+            begins = np.flatnonzero(np.concatenate([[True], a[pair][1:] != a[pair][:-1]]))
+            yield p, row["chunk"], pack(
+                hashes[a[pair][begins]], counts[a[pair][begins]], np.diff(np.append(begins, len(pair))).astype(np.int32),
+                (hashes[b[pair]] >> np.uint64(32)).astype(np.uint32), prior[b[pair]].astype(np.float32),
+                np.add.reduceat(train[at].astype(np.int32), pair), np.diff(np.append(pair, len(at))).astype(np.int32),
+                text[at].astype(np.int32), np.array([len(lengths)]))
+
+    def answer(group: pa.Table) -> pa.Table:
+        part, sent = group.column("part")[0].as_py(), [unpack(x.as_py()) for x in group.column("data")]
+        if part < 0:
+            return group.select(["chunk", "data"]).append_column("is_base", pa.array([True] * len(sent)))
+        contexts, first, place = np.unique(np.concatenate([x[0] for x in sent]), return_index=True, return_inverse=True)
+        customers = np.concatenate([x[1] for x in sent])[first]
+        restaurant = np.repeat(place, np.concatenate([x[2] for x in sent]))
+        # Within a restaurant, half of a word's hash tells it from the others.
+        pairs, first, place = np.unique((restaurant.astype(np.uint64) << np.uint64(32)) | np.concatenate([x[3] for x in sent]),
+                                        return_index=True, return_inverse=True)
+        prior, restaurant = np.concatenate([x[4] for x in sent])[first].astype(float), restaurant[first]
+        counts = np.bincount(place, np.concatenate([x[5] for x in sent])).astype(np.int64)
+        own, total = seat(counts, prior, restaurant, np.where(customers >= HOT, parts, 1), np.random.default_rng([seed, part]))
+        score = np.log10((counts - DISCOUNT * own + (STRENGTH + DISCOUNT * total[restaurant]) * prior)
+                         / (STRENGTH + customers[restaurant]))
+        sums, at = [], 0
+        for x in sent:
+            mine = score[place[at:at + len(x[3])]]
+            at += len(x[3])
+            sums.append(pack(np.bincount(x[7], np.repeat(mine, x[6]), x[8][0]).astype(np.float64)))
+        return pa.table({"chunk": group.column("chunk"), "data": pa.array(sums, pa.binary()), "is_base": [False] * len(sums)})
+
+    def total(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        ids, lengths = left.column("doc_ids")[0].as_py(), unpack(left.column("data")[0].as_py())[0]
+        score = np.zeros(len(ids))
+        for is_base, data in zip(right.column("is_base").to_pylist(), right.column("data"), strict=True):
+            if is_base:
+                base, known = unpack(data.as_py())
+            else:
+                score += unpack(data.as_py())[0]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "held_out": [is_held_out(x) for x in ids],
+                         "n_tokens": lengths.astype(np.int64), "n_known": known.astype(np.int64),
+                         "train_tokens": np.full(len(ids), n, np.int64), "base_score": base, "score": score})
+    known = words.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias("known"))
+    sums = (chunks.join(known, "chunk").mapInArrow(lambda batches: rows_of(batches, send), PART)
+            .groupBy("part").applyInArrow(answer, "chunk long, data binary, is_base boolean"))
+    return (chunks.groupBy("chunk").cogroup(sums.groupBy("chunk"))
+            .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                 "train_tokens long, base_score double, score double"))
+
+
+def language_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base and model scores of all documents, a fifth of them held out."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
