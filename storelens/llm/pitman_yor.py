@@ -37,11 +37,13 @@ PART = "part long, chunk long, data binary"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 1)
+    """The arrays, compressed with the first bytes of all numbers before the second ones."""
+    return zstandard.compress(pickle.dumps([(x.dtype.str, np.ascontiguousarray(
+        np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T)) for x in arrays], protocol=5), 3)
 
 
-def unpack(data: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(zstandard.decompress(data))
+def unpack(data: bytes) -> list[np.ndarray]:
+    return [np.ascontiguousarray(x.T).reshape(-1).view(kind) for kind, x in pickle.loads(zstandard.decompress(data))]
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -49,7 +51,9 @@ def is_held_out(doc_id: int | None) -> bool:
 
 
 def encode(docs: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Chunks of documents: ids, lengths, hashes of the chunk's words, and the tokens as places among those.
+    """Chunks of documents: ids, lengths, the sorted hashes of the chunk's words, and its tokens.
+
+    ``tokens`` holds the words' places among the hashes, and for each token the number of its word.
 
     The end of a text is a token too, with the hash of the empty word.
     """
@@ -59,9 +63,14 @@ def encode(docs: DataFrame, chunk_tokens: int) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxh64_intdigest, places), np.uint64, len(places))
+            order = np.argsort(hashes)
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
             return pa.RecordBatch.from_pydict({
                 "chunk": pa.array([chunk], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                "data": pa.array([pack(np.array(list(map(len, texts))), hashes, np.concatenate(texts))], pa.binary())})
+                "lengths": pa.array([list(map(len, texts))], pa.list_(pa.int64())),
+                "hashes": pa.array([pack(np.diff(hashes[order], prepend=np.uint64(0)))], pa.binary()),
+                "tokens": pa.array([pack(place, np.concatenate(texts))], pa.binary())})
         ids, texts, places, total = [], [], defaultdict(), 0
         places.default_factory = places.__len__
         for batch in batches:
@@ -77,7 +86,7 @@ def encode(docs: DataFrame, chunk_tokens: int) -> DataFrame:
                     places.clear()
         if ids:
             yield close()
-    return docs.select("doc_id", "text").mapInArrow(run, "chunk long, doc_ids array<long>, data binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "chunk long, doc_ids array<long>, lengths array<long>, hashes binary, tokens binary")
 
 
 def seat(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, shown: np.ndarray,
@@ -127,15 +136,18 @@ def rows_of(batches: Iterator[pa.RecordBatch], run: Callable[[dict], Iterator[tu
 
 
 def count_words(chunks: DataFrame, parts: int, seed: int) -> DataFrame:
-    """For each chunk and part, how often training texts have the chunk's words, and the words' mean tables.
+    """For each chunk and part, the chunk's words: how often training texts have them, their mean tables and a number.
+
+    Frequent words get small numbers, which take less room from then on.
 
     The columns ``tokens``, ``types`` and ``tables`` sum up to those of the whole corpus.
     """
     def send(row: dict) -> Iterator[tuple]:
-        lengths, hashes, tokens = unpack(row["data"])
-        train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], lengths)
-        counts = np.bincount(tokens[train], minlength=len(hashes))
-        for p, at in split((hashes % np.uint64(parts)).astype(np.int64), parts):
+        hashes, (place, tokens) = np.cumsum(unpack(row["hashes"])[0], dtype=np.uint64), unpack(row["tokens"])
+        train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], row["lengths"])
+        counts = np.bincount(place[tokens[train]], minlength=len(hashes))
+        # Parts are ranges of hashes, so what they answer is in the order of the chunk's words.
+        for p, at in split(((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), parts):
             yield p, row["chunk"], pack(hashes[at], counts[at])
 
     def answer(group: pa.Table) -> pa.Table:
@@ -145,10 +157,12 @@ def count_words(chunks: DataFrame, parts: int, seed: int) -> DataFrame:
         types = int((counts > 0).sum())
         tables, total = seat(counts, np.full(len(words), 1 / (types * parts + 1)), np.zeros(len(words), np.int64),
                              np.array([parts]), np.random.default_rng([seed, part]))
+        numbers = np.empty(len(words), np.int64)
+        numbers[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * parts + part
         ends = np.cumsum([len(x[0]) for x in sent])[:-1]
         first = np.arange(len(sent)) == 0
         return pa.table({"part": group.column("part"), "chunk": group.column("chunk"),
-                         "data": pa.array([pack(counts[x], tables[x].astype(np.float32)) for x in np.split(place, ends)], pa.binary()),
+                         "data": pa.array([pack(counts[x], tables[x].astype(np.float32), numbers[x]) for x in np.split(place, ends)], pa.binary()),
                          "tokens": first * int(counts.sum()), "types": first * types, "tables": first * (total[0] / parts)})
     return (chunks.mapInArrow(lambda batches: rows_of(batches, send), PART).groupBy("part")
             .applyInArrow(answer, f"{PART}, tokens long, types long, tables double"))
@@ -170,11 +184,9 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -
 
     def send(row: dict) -> Iterator[tuple]:
         """Pairs of words to the parts of their contexts, and to a part of its own what single words tell of each text."""
-        lengths, hashes, tokens = unpack(row["data"])
-        counts, seats = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
-        known = {x["part"]: x["data"] for x in row["known"]}
-        for p, at in split((hashes % np.uint64(parts)).astype(np.int64), parts):
-            counts[at], seats[at] = unpack(known[p])
+        lengths, (place, tokens) = np.array(row["lengths"]), unpack(row["tokens"])
+        known = [unpack(x["data"]) for x in sorted(row["known"], key=lambda x: x["part"])]
+        counts, seats, numbers = (np.concatenate(x)[place] for x in zip(*known, strict=True))
         prior = (counts - DISCOUNT * seats + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + n)
         text = np.repeat(np.arange(len(lengths)), lengths)
         base = np.log10((counts + 0.5) / (n + 0.5 * (types + 1)))[tokens]
@@ -184,31 +196,31 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -
         context[np.concatenate([[0], ends[:-1]])] = tokens[-1]
         train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], lengths)
         spread = counts[context] >= HOT
-        part = ((hashes[context] ^ np.where(spread, hashes[tokens], np.uint64(0))) % np.uint64(parts)).astype(np.int64)
+        part = (numbers[context] + spread * (numbers[tokens] // parts)) % parts
         for p, at in split(part, parts):
             at = at[np.lexsort((tokens[at], context[at]))]
             a, b = context[at], tokens[at]
             new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
             pair = np.flatnonzero(new)
             begins = np.flatnonzero(np.concatenate([[True], a[pair][1:] != a[pair][:-1]]))
+            priors, prior_of = np.unique(prior[b[pair]].astype(np.float32), return_inverse=True)
             yield p, row["chunk"], pack(
-                hashes[a[pair][begins]], counts[a[pair][begins]], np.diff(np.append(begins, len(pair))).astype(np.int32),
-                (hashes[b[pair]] >> np.uint64(32)).astype(np.uint32), prior[b[pair]].astype(np.float32),
-                np.add.reduceat(train[at].astype(np.int32), pair), np.diff(np.append(pair, len(at))).astype(np.int32),
-                text[at].astype(np.int32), np.array([len(lengths)]))
+                numbers[a[pair][begins]], counts[a[pair][begins]], np.diff(np.append(begins, len(pair))),
+                numbers[b[pair]], priors, prior_of, np.add.reduceat(train[at].astype(np.int64), pair),
+                np.diff(np.append(pair, len(at))), text[at], np.array([len(lengths)]))
 
     def answer(group: pa.Table) -> pa.Table:
-        part, sent = group.column("part")[0].as_py(), [unpack(x.as_py()) for x in group.column("data")]
+        part = group.column("part")[0].as_py()
         if part < 0:
-            return group.select(["chunk", "data"]).append_column("is_base", pa.array([True] * len(sent)))
+            return group.select(["chunk", "data"]).append_column("is_base", pa.array([True] * len(group)))
+        sent = [unpack(x.as_py()) for x in group.column("data")]
         contexts, first, place = np.unique(np.concatenate([x[0] for x in sent]), return_index=True, return_inverse=True)
         customers = np.concatenate([x[1] for x in sent])[first]
         restaurant = np.repeat(place, np.concatenate([x[2] for x in sent]))
-        # Within a restaurant, half of a word's hash tells it from the others.
-        pairs, first, place = np.unique((restaurant.astype(np.uint64) << np.uint64(32)) | np.concatenate([x[3] for x in sent]),
-                                        return_index=True, return_inverse=True)
-        prior, restaurant = np.concatenate([x[4] for x in sent])[first].astype(float), restaurant[first]
-        counts = np.bincount(place, np.concatenate([x[5] for x in sent])).astype(np.int64)
+        behind = np.concatenate([x[3] for x in sent])
+        _, first, place = np.unique(restaurant * (behind.max() + 1) + behind, return_index=True, return_inverse=True)
+        prior, restaurant = np.concatenate([x[4][x[5]] for x in sent])[first].astype(float), restaurant[first]
+        counts = np.bincount(place, np.concatenate([x[6] for x in sent])).astype(np.int64)
         own, total = seat(counts, prior, restaurant, np.where(customers >= HOT, parts, 1), np.random.default_rng([seed, part]))
         score = np.log10((counts - DISCOUNT * own + (STRENGTH + DISCOUNT * total[restaurant]) * prior)
                          / (STRENGTH + customers[restaurant]))
@@ -216,11 +228,11 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -
         for x in sent:
             mine = score[place[at:at + len(x[3])]]
             at += len(x[3])
-            sums.append(pack(np.bincount(x[7], np.repeat(mine, x[6]), x[8][0]).astype(np.float64)))
+            sums.append(pack(np.bincount(x[8], np.repeat(mine, x[7]), x[9][0]).astype(np.float32)))
         return pa.table({"chunk": group.column("chunk"), "data": pa.array(sums, pa.binary()), "is_base": [False] * len(sums)})
 
     def total(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, lengths = left.column("doc_ids")[0].as_py(), unpack(left.column("data")[0].as_py())[0]
+        ids, lengths = left.column("doc_ids")[0].as_py(), np.array(left.column("lengths")[0].as_py())
         score = np.zeros(len(ids))
         for is_base, data in zip(right.column("is_base").to_pylist(), right.column("data"), strict=True):
             if is_base:
@@ -231,9 +243,9 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -
                          "n_tokens": lengths.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(ids), n, np.int64), "base_score": base, "score": score})
     known = words.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias("known"))
-    sums = (chunks.join(known, "chunk").mapInArrow(lambda batches: rows_of(batches, send), PART)
+    sums = (chunks.drop("hashes").join(known, "chunk").mapInArrow(lambda batches: rows_of(batches, send), PART)
             .groupBy("part").applyInArrow(answer, "chunk long, data binary, is_base boolean"))
-    return (chunks.groupBy("chunk").cogroup(sums.groupBy("chunk"))
+    return (chunks.select("chunk", "doc_ids", "lengths").groupBy("chunk").cogroup(sums.groupBy("chunk"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                  "train_tokens long, base_score double, score double"))
 
