@@ -72,7 +72,9 @@ def measure(docs: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
                 share(F.col("n_dup_lines"), F.size("lines")).alias("same_lines"),
                 share(n_of(F.col("text"), "[!?]"), F.col("word_chars")).alias("shouts")).alias("shares"))
             .withColumn("base_failed", (F.col("n_words") < 50)
-                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
+                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+            # Spark moves no later filter below this one, where it would measure each text again and again.
+            .withColumn("task", F.spark_partition_id()).where("task >= 0").drop("task"))
 
 
 def at_most(k: Column, n: Column, p: float) -> Column:
