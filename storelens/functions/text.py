@@ -68,10 +68,12 @@ def replace_brackets(col: Column, pattern: str, terms: Column) -> Column:
     split around every bracket match and rebuilt with each match replaced.
     """
     pieces = F.split(col, pattern, -1)
-    inners = F.regexp_extract_all(col, F.lit(pattern), 1)
+    # Each inner text is normalised once, not once for every term.
+    inners = F.transform(F.regexp_extract_all(col, F.lit(pattern), 1),
+                         lambda inner: F.struct(inner.alias("text"), normalize_term(inner).alias("term")))
     replaced = F.transform(inners, lambda inner: F.when(
-        F.exists(terms, lambda t: F.contains(normalize_term(inner), t)),
-        F.concat(F.lit(" "), inner, F.lit(" "))).otherwise(F.lit(" ")))
+        F.exists(terms, lambda t: F.contains(inner["term"], t)),
+        F.concat(F.lit(" "), inner["text"], F.lit(" "))).otherwise(F.lit(" ")))
     return F.array_join(F.zip_with(pieces, replaced, lambda p, r: F.concat(
         F.coalesce(p, F.lit("")), F.coalesce(r, F.lit("")))), "")
 

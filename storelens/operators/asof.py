@@ -53,7 +53,9 @@ def latest_earlier_match(left: DataFrame, right: DataFrame, keys: Sequence[str],
               .where(F.lit(True) if not right_keys else
                      _all_not_null([F.col(rk) for rk in right_keys] + [F.col(right_ts)]))
               .select(*rkey_cols, F.col(right_ts).alias("__ts"), match_type.alias("__v"))
-              .withColumn(bucket, time_bucket(F.col("__ts"), bucket_hours)))
+              .withColumn(bucket, time_bucket(F.col("__ts"), bucket_hours))
+              # Right rows whose keys no left row has can't match and need no sorting.
+              .join(left.select(*keys).distinct(), keys, "left_semi"))
     lefts = (left
              .select(*[F.col(k) for k in keys], F.col(left_ts).alias("__ts"),
                      F.struct(*[F.col(c) for c in left_cols]).alias("__row"))

@@ -29,12 +29,12 @@ def _category_price_parts(goods: DataFrame) -> DataFrame:
 def keyword_top_category(views: DataFrame, goods: DataFrame) -> DataFrame:
     """Most viewed goods category per keyword from search views of known goods.
 
-    Counts are aggregated per (keyword, category) first, so the ranking
-    window runs over at most one row per category for each keyword.
+    Views are counted per keyword and goods before they meet the goods, so
+    much-viewed goods are one row per keyword in the join.
     """
-    counts = (views.join(goods.select(F.col("goods_id").alias("event_goods_id"), "category"),
-                         "event_goods_id")
-              .groupBy("keyword", "category").agg(F.count(F.lit(1)).alias("n")))
+    counts = (views.groupBy("keyword", "event_goods_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(goods.select(F.col("goods_id").alias("event_goods_id"), "category"), "event_goods_id")
+              .groupBy("keyword", "category").agg(F.sum("n").alias("n")))
     w = Window.partitionBy("keyword").orderBy(F.desc("n"), F.asc_nulls_first("category"))
     return (counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
             .select("keyword", F.col("category").alias("representative_category")))
@@ -93,7 +93,7 @@ def underperforming_keywords(conversion: DataFrame, top: int = 12, min_searches:
             .limit(top))
 
 
-def approx_keyword_reach(events: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_keyword_reach(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact search counts and a mergeable-sketch estimate of distinct users per keyword.
 
     The HyperLogLog sketch keeps exact coupons while a group is small and

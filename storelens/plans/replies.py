@@ -79,12 +79,14 @@ def rewrite_descriptions(catalog: DataFrame, replies: DataFrame) -> DataFrame:
     """Rewritten descriptions: model text if the latest attempt succeeded, else the cleaned text.
 
     Items that are not rewrite candidates get ``''`` and source ``none``.
-    When several models rewrote an item, the greatest model name's reply is used.
+    The highest attempt of an item counts, whichever model made it; of several
+    models in that attempt, the greatest name among those that succeeded.
     """
-    latest = latest_reply(replies, "rewrite")
-    ok = (latest.where(F.col("reply").isNotNull() & F.col("error").isNull())
-          .select("item_id", "model_name", reply_text(F.col("reply"), F.lit("rewrite")).alias("text"))
-          .groupBy("item_id").agg(F.max_by("text", "model_name").alias("model_text")))
+    fine = F.col("reply").isNotNull() & F.col("error").isNull()
+    latest = (replies.where(F.col("task") == "rewrite").groupBy("item_id")
+              .agg(F.max_by(F.when(fine, F.col("reply")), F.struct("attempt", fine, "model_name", "reply")).alias("reply")))
+    ok = (latest.where(F.col("reply").isNotNull())
+          .select("item_id", reply_text(F.col("reply"), F.lit("rewrite")).alias("model_text")))
     cands = rewrite_candidates(catalog).select("item_id", F.lit(True).alias("__cand"))
     joined = catalog.join(cands, "item_id", "left").join(ok, "item_id", "left")
     is_cand = F.col("__cand").isNotNull()

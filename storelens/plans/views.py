@@ -83,10 +83,14 @@ def last_touch(orders: DataFrame, events: DataFrame, bucket_hours: int = 24) ->
                           F.col("match.origin").alias("view_origin"))
 
 
-def converted_orders(orders: DataFrame, events: DataFrame, bucket_hours: int = 24) -> DataFrame:
-    """Orders with at least one strictly earlier product view of the same user, goods and shop."""
-    return (last_touch(orders, events, bucket_hours)
-            .where(F.col("view_timestamp").isNotNull())
+def converted_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders with at least one strictly earlier product view of the same user, goods and shop.
+
+    The earliest view of each key decides, so views are reduced to one row per key before the join.
+    """
+    first = (product_views(events).groupBy(*[F.col(v).alias(k) for v, k in zip(VIEW_KEYS, ORDER_KEYS)])
+             .agg(F.min("timestamp").alias("__first_view")))
+    return (orders.join(first, list(ORDER_KEYS)).where(F.col("__first_view") < F.col("timestamp"))
             .select("timestamp", *ORDER_KEYS, "price"))
 
 

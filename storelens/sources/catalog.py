@@ -23,9 +23,10 @@ def read_catalog(raw: DataFrame) -> DataFrame:
             .withColumn("item_id", strip(F.col("item_id")))
             .where(F.col("item_id") != ""))
     counted = rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
-    checked = F.when(F.col("__n") > 1, F.raise_error(F.concat(
-        F.lit("duplicate item_id in catalog: "), F.col("item_id")))).otherwise(F.col("item_id"))
-    return counted.select(checked.cast("string").alias("item_id"), *CATALOG_COLUMNS[1:])
+    # As a filter, the check also runs when no column of the result is used.
+    once = F.when(F.col("__n") == 1, F.lit(True)).otherwise(F.raise_error(F.concat(
+        F.lit("duplicate item_id in catalog: "), F.col("item_id"))).cast("boolean"))
+    return counted.where(once).select(*CATALOG_COLUMNS)
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

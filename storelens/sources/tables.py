@@ -19,16 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     path = f"{folder.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{folder.rstrip('/')}/{name}"
     raw = spark.read.format(fmt).load(path)
     present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            col = F.col(field.name)
-            if raw.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
-            cols.append(col.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(f.name) if raw.schema[f.name].dataType == f.dataType
+                        else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Tables:

@@ -20,14 +20,14 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
                 file_glob: str | None = None) -> DataFrame:
     """A file stream of ``table`` rows with its fixed schema (no inference).
 
-    New Parquet files appearing in ``folder`` whose names match ``file_glob``
-    (default ``<table>*.parquet``) are picked up in arrival order.
+    What appears in ``folder`` under a name that matches ``file_glob`` (default
+    ``<table>*.parquet``) is picked up in arrival order: files, and the files in
+    folders, as Spark writes tables. The stream fails if nothing matches yet.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", file_glob or f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob or f'{table}*.parquet'}")
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -23,7 +23,8 @@ def test_exact_top_k_equals_brute_force(spark):
     for r in exact_top_k(q, c, 5, block_rows=64).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.neighbor_id))
     for qid, qv in queries:
-        scored = sorted(((-float(np.dot(qv, cv)), cid) for cid, cv in corpus))[:5]
+        # Many sums here are equal but for rounding, so both sides must add up alike.
+        scored = sorted(((-float(np.einsum("d,d->", qv, cv)), cid) for cid, cv in corpus))[:5]
         assert [n for _, n in sorted(got[qid])] == [cid for _, cid in scored]
 
 
