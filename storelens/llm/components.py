@@ -13,7 +13,9 @@ def meetings(rows: DataFrame, key: str, block: int) -> DataFrame:
     """``rows`` with a new ``cell`` such that all pairs of an old one still meet, in groups of a bounded size.
 
     A cell with more than ``block`` rows is cut into blocks by the hash of
-    ``key``, and every two of its blocks get a cell of their own.
+    ``key``, and every two of its blocks get a cell of their own. ``side`` is
+    the row's block there, and -1 where a block meets itself alone: so each
+    pair has one cell in which its sides differ or are -1.
     """
     large = stored(rows.groupBy("cell").count().where(F.col("count") > block)
                    .select("cell", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
@@ -22,6 +24,7 @@ def meetings(rows: DataFrame, key: str, block: int) -> DataFrame:
                          lambda j: F.least(own, j) * F.col("blocks") + F.greatest(own, j))
     return (rows.join(large, "cell", "left")
             .withColumn("meeting", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(others)))
+            .withColumn("side", F.when(F.coalesce(own * (F.col("blocks") + 1) == F.col("meeting"), F.lit(True)), F.lit(-1)).otherwise(own))
             .withColumn("cell", F.xxhash64("cell", "meeting")).drop("blocks", "meeting"))
 
 

@@ -50,11 +50,14 @@ def leaves(tree: Tree, vectors: np.ndarray, rows: np.ndarray, spill: float, name
     yield from leaves(above, vectors, rows[at >= middle - spill], spill, 2 * name + 1)
 
 
-def near_pairs(vectors: DataFrame, least: float, trees: int, leaf: int, sample: int, seed: int, block: int = 1000) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``id`` whose ``vector`` has a cosine of at least ``least``, labels being equal.
-
-    The trees are fitted on up to ``sample`` vectors, which the driver gets;
-    every vector then goes through all of them.
+def near_links(vectors: DataFrame, least: float, trees: int, leaf: int, sample: int, seed: int, block: int = 1000) -> DataFrame:
+    """Links between vectors of equal labels with a cosine of at least ``least``, summed up per cell of the forest.
+
+    ``others`` adds up the ``copies`` of what ``id`` is linked with in a cell,
+    and ``root`` is the smallest id that it reaches there. Each pair counts in
+    the first leaf that both share, so cells can be added up, and a cell
+    returns no more rows than it has. The trees are fitted on up to ``sample``
+    vectors, which the driver gets; every vector then goes through all of them.
     """
     sizes = vectors.groupBy("label", "size").count().agg(F.max("count"), F.max("size")).first()
     random = np.random.default_rng(seed)
@@ -75,19 +78,40 @@ def near_pairs(vectors: DataFrame, least: float, trees: int, leaf: int, sample:
                 own = forest if len(fit) and size == fit.shape[1] else [None]
                 # A random direction sees this much of the distance of two vectors that are just linked.
                 spill = math.sqrt((2 - 2 * least) / size)
-                for i, tree in enumerate(own):
-                    for name, at in leaves(tree, points, np.arange(len(points)), spill):
-                        if len(at):
-                            yield rows.take(pa.array(at)).append_column("tree", pa.array(np.full(len(at), i))).append_column(
-                                "leaf", pa.array(np.full(len(at), name)))
-    placed = vectors.mapInArrow(place, "id long, label string, size int, vector array<float>, tree long, leaf long")
-    cells = placed.select("id", "vector", F.xxhash64("label", "size", "tree", "leaf").alias("cell"))
+                found = [(i << 40 | name, at) for i, tree in enumerate(own)
+                         for name, at in leaves(tree, points, np.arange(len(points)), spill)]
+                row = np.concatenate([at for _, at in found])
+                names = np.repeat([name for name, _ in found], [len(at) for _, at in found])
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(points)))])
+                yield rows.append_column("leaves", pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(names[np.argsort(row, kind="stable")], pa.int64())))
+    placed = vectors.mapInArrow(place, "id long, label string, size int, vector array<float>, copies long, leaves array<long>")
+    cells = (placed.select("id", "label", "size", "vector", "copies", "leaves", F.explode("leaves").alias("leaf"))
+             .withColumn("cell", F.xxhash64("label", "size", "leaf")).drop("label", "size"))
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, points = group.column("id").to_numpy(), unit(group.column("vector"))
-        a, b = np.nonzero(np.triu(points @ points.T >= least, 1))
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-    return meetings(cells, "id", block).groupBy("cell").applyInArrow(compare, "a long, b long").distinct()
+        group = group.sort_by("id")
+        points, side = unit(group.column("vector")), group.column("side").to_numpy()
+        near = np.triu(points @ points.T >= least, 1) & ((side[:, None] != side) | (side < 0))
+        near |= near.T
+        at = np.flatnonzero(near.any(axis=1))
+        near, group = near[np.ix_(at, at)], group.take(pa.array(at))
+        # Pairs that share an earlier leaf are left to that one.
+        lists = group.column("leaves").combine_chunks()
+        owner, names = np.repeat(np.arange(len(at)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        earlier = names < np.repeat(group.column("leaf").to_numpy(), lists.value_lengths().to_numpy())
+        known, column = np.unique(names[earlier], return_inverse=True)
+        member = np.zeros((len(at), len(known)), np.float32)
+        member[owner[earlier], column] = 1
+        near &= member @ member.T == 0
+        root, before = np.arange(len(at)), None
+        while not np.array_equal(root, before):
+            before = root
+            root = np.minimum(root, np.where(near, root, len(at)).min(axis=1, initial=len(at)))
+            root = root[root]
+        ids, linked = group.column("id").to_numpy(), near.any(axis=1)
+        return pa.table({"id": ids[linked], "others": (near @ group.column("copies").to_numpy())[linked], "root": ids[root][linked]})
+    return meetings(cells, "id", block).groupBy("cell").applyInArrow(compare, "id long, others long, root long")
 
 
 def vector_duplicates(vectors: DataFrame, least: float = 0.98, trees: int = 4, leaf: int = 400,
@@ -107,11 +131,10 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, trees: int = 4, l
     classes = stored(rows.where("usable").groupBy("label", F.col("embedding").alias("vector"))
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                      .select("id", "label", F.size("vector").alias("size"), "vector", "copies"))
-    pairs = stored(near_pairs(classes.drop("copies"), least, trees, leaf, sample, seed))
-    both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
-    copies = classes.select(F.col("id").alias("other"), F.col("copies").alias("others"))
-    links = both.join(copies, "other").groupBy("id").agg(F.sum("others").alias("others"))
-    named = stored(classes.join(links, "id", "left").join(components(pairs).withColumnRenamed("node", "id"), "id", "left")
+    found = stored(near_links(classes, least, trees, leaf, sample, seed))
+    links = found.groupBy("id").agg(F.sum("others").alias("others"))
+    roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
+    named = stored(classes.join(links, "id", "left").join(roots, "id", "left")
                    .select("label", F.col("vector").alias("embedding"), F.lit(True).alias("usable"),
                            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                            F.coalesce("root", "id").alias("component_id")))

@@ -87,7 +87,7 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFrame
     cells = (prints.withColumn("counts", counts)
              .select("fingerprint", F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("counts").bitwiseAND(F.lit(m)))
                                                         for i, m in enumerate(grids)])).alias("cell")))
-    rows = meetings(cells, "fingerprint", block).repartition("cell").sortWithinPartitions("cell")
+    rows = meetings(cells, "fingerprint", block).drop("side").repartition("cell").sortWithinPartitions("cell")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, prints = np.array([], np.int64), np.array([], np.int64)
