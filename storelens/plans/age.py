@@ -16,6 +16,7 @@ from storelens.functions.bands import (TARGET_BANDS, UNCATEGORISED, UNDETERMINED
                                        price_band_order, target_band)
 from storelens.functions.rounding import mean_half_even, pct_half_even
 from storelens.plans.summaries import zero_long
+from storelens.sources.store import save_report
 from storelens.sources.tables import Tables
 
 
@@ -169,11 +170,25 @@ def age_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return age_distribution(spark, Tables(spark, tables_dir).user_info)
 
 
-def age_band_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return age_band_summary(spark, t.user_info, t.user_event_logs, t.order_info)
 
 
+def _band_place() -> F.Column:
+    return F.array_position(F.array(*[F.lit(b) for b in TARGET_BANDS]), F.col("age_band"))
+
+
+def age_band_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summary = _summary(spark, tables_dir)
+    wide = summary
+    for details in (age_peak_hours_job, age_top_categories_job, age_top_price_band_job):
+        wide = wide.join(details(spark, tables_dir), "age_band", "left")
+    save_report(age_hour_heatmap_job(spark, tables_dir), "age_hour_heatmap")
+    save_report(age_distribution_job(spark, tables_dir), "age_distribution")
+    return save_report(wide, "age_band_summary").select(*summary.columns).orderBy(_band_place())
+
+
 def age_hour_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return age_hour_heatmap(spark, t.user_info, t.order_info)
@@ -195,7 +210,7 @@ def age_top_price_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return age_leaders(age_band_summary_job(spark, tables_dir))
+    return age_leaders(_summary(spark, tables_dir))
 
 
 

@@ -192,10 +192,10 @@ def rewrite_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from storelens.session import new_work_dir
+    from storelens.sources.store import kept_folder
     from storelens.sources.tables import read_table
-    return prepare_catalog(spark, read_table(spark, tables_dir, "goods_catalog"),
-                           new_work_dir(spark, "prepare_catalog"))
+    raw = read_table(spark, tables_dir, "goods_catalog")
+    return prepare_catalog(spark, raw, kept_folder("prepare_catalog", raw))
 
 
 # Reference SQL (DuckDB) for the simple catalog steps. Stripping uses

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storelens.operators import tfidf
 from storelens.plans.retrieval import input_text, split_records, usable_vectors
 from storelens.sources.catalog import read_catalog_table
+from storelens.sources.store import save_report
 from storelens.sources.tables import read_table
 
 WORD_CAP = 200_000
@@ -313,7 +314,7 @@ def encode_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def svm_tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return svm_tfidf(_recs(spark, tables_dir))
+    return save_report(svm_tfidf(_recs(spark, tables_dir)), "predictions/tfidf", partition_by=["experiment", "split"])
 
 
 def svm_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

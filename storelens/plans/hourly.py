@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.functions.bands import PRODUCT_VIEW, all_hours, hour_of_day
 from storelens.functions.rounding import pct_half_up
 from storelens.plans.views import last_touch
+from storelens.sources.store import save_report
 from storelens.sources.tables import Tables
 
 HOURLY_COLUMNS = ["hour", "total_events", "purchase_orders", "revenue", "enter_browser_events",
@@ -83,11 +84,12 @@ def hourly_leaders(funnel: DataFrame) -> DataFrame:
 
 def hourly_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return hourly_funnel(spark, t.user_event_logs, t.order_info)
+    return save_report(hourly_funnel(spark, t.user_event_logs, t.order_info), "hourly_funnel", [F.col("hour")])
 
 
 def hourly_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_leaders(hourly_funnel_job(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return hourly_leaders(hourly_funnel(spark, t.user_event_logs, t.order_info))
 
 
 # Reference SQL (DuckDB) for the hourly funnel over the raw tables; the

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.rounding import mean_half_up, pct_half_up
 from storelens.plans.summaries import zero_long
-from storelens.plans.views import search_last_touch, search_views
+from storelens.plans.views import SEARCH_VIEWS_SQL, search_credits, search_last_touch, search_views
+from storelens.sources.store import save_report
 from storelens.sources.tables import Tables
 
 def keyword_order():
@@ -63,6 +64,17 @@ def keyword_conversion(events: DataFrame, orders: DataFrame, goods: DataFrame,
         .orderBy(*keyword_order()))
 
 
+def keyword_daily_trend(events: DataFrame, orders: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Search views and attributed orders per keyword and day; an order counts on the day of its credited view."""
+    searches = (search_views(events).groupBy("keyword", F.to_date("timestamp").alias("day"))
+                .agg(F.count(F.lit(1)).alias("search_events")))
+    conv = (search_credits(orders, events, bucket_hours).groupBy("keyword", F.to_date("view_timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("converted_orders")))
+    return (searches.join(conv, ["keyword", "day"], "left")
+            .select("keyword", "day", "search_events", zero_long("converted_orders"))
+            .withColumn("conversion_rate_pct", pct_half_up(F.col("converted_orders"), F.col("search_events"), zero=0.0)))
+
+
 def keyword_leaders(conversion: DataFrame, top: int = 12, min_searches: int = 20) -> DataFrame:
     """Top keywords by search views, and by conversion rate among busy keywords."""
     by_search = Window.orderBy(*keyword_order())
@@ -117,7 +129,12 @@ def keyword_top_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return keyword_conversion(t.user_event_logs, t.order_info, t.goods_info)
+    return save_report(keyword_conversion(t.user_event_logs, t.order_info, t.goods_info), "keyword_conversion", keyword_order())
+
+
+def keyword_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return keyword_daily_trend(t.user_event_logs, t.order_info)
 
 
 def keyword_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,3 +218,16 @@ SELECT k.*, st.avg_conversion FROM k, st
 WHERE k.search_events >= 20 AND k.search_events >= 0.25 * st.top AND k.conversion_rate_pct < st.avg_conversion
 ORDER BY k.search_events DESC, k.conversion_rate_pct, k.keyword LIMIT 12
 """
+
+KEYWORD_DAILY_TREND_SQL = f"""
+WITH v AS ({SEARCH_VIEWS_SQL.strip()}),
+s AS (SELECT keyword, CAST(timestamp AS DATE) AS day, count(*) AS n FROM v GROUP BY 1, 2),
+best AS (SELECT o.rowid AS id, arg_max(v.keyword, (v.timestamp, v.keyword)) AS keyword, max(v.timestamp) AS t
+         FROM (SELECT *, row_number() OVER () AS rowid FROM order_info) o
+         JOIN v ON v.user_id = o.user_id AND v.event_goods_id = o.goods_id AND v.event_shop_id = o.shop_id AND v.timestamp < o.timestamp
+         GROUP BY 1),
+c AS (SELECT keyword, CAST(t AS DATE) AS day, count(*) AS n FROM best GROUP BY 1, 2)
+SELECT keyword, day, s.n AS search_events, coalesce(c.n, 0) AS converted_orders,
+       CAST(round(CAST(coalesce(c.n, 0) AS DECIMAL(38, 10)) * 100 / s.n, 2) AS DOUBLE) AS conversion_rate_pct
+FROM s LEFT JOIN c USING (keyword, day)
+"""

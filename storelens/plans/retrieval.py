@@ -7,6 +7,8 @@ splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from storelens.functions.udfs import reply_text
 from storelens.plans.replies import allowed_labels, resolve_label
 from storelens.sources.catalog import read_catalog_table
 from storelens.session import materialize
+from storelens.sources.store import save_report
 from storelens.sources.tables import read_table
 
 CONFIG = ["model_name", "normalized", "e5_prefix", "max_length"]
@@ -32,19 +35,23 @@ def split_records(catalog: DataFrame, seed: int = 42) -> DataFrame:
     return materialize(records.join(split_dataset(records, seed), "item_id"))
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One row per (item, model): non-NULL vectors of the model's most frequent length.
+def vector_lengths(vectors: DataFrame) -> DataFrame:
+    """The most frequent embedding length ``dim`` of each model, ties going to the longer."""
+    return (vectors.where(F.col("embedding").isNotNull())
+            .groupBy("model_name", F.size("embedding").alias("dim")).count()
+            .groupBy("model_name").agg(F.max(F.struct("count", "dim"))["dim"].alias("dim")))
+
 
-    Repeated cache rows are copies and collapse. The expected length is the
-    most frequent embedding length of the model, ties going to the longer.
+def usable_vectors(vectors: DataFrame, per: Sequence[str] = ("model_name",)) -> DataFrame:
+    """One row per item and ``per``: non-NULL vectors of the model's most frequent length.
+
+    Repeated cache rows are copies and collapse.
     """
-    lengths = (vectors.where(F.col("embedding").isNotNull())
-               .groupBy("model_name", F.size("embedding").alias("dim")).count()
-               .groupBy("model_name").agg(F.max(F.struct("count", "dim"))["dim"].alias("dim")))
+    lengths = vector_lengths(vectors)
     return (vectors.where(F.col("embedding").isNotNull())
             .join(lengths, "model_name")
             .where(F.size("embedding") == F.col("dim"))
-            .dropDuplicates(["item_id", "model_name"])
+            .dropDuplicates(["item_id", *per])
             .select("item_id", *CONFIG, "embedding"))
 
 
@@ -125,12 +132,29 @@ def embedding_refresh(records: DataFrame, vectors: DataFrame) -> DataFrame:
     """Records lacking a usable cached vector, per encoder configuration, with the text to encode."""
     configs = vectors.select(*CONFIG).distinct()
     texts = model_input_text(records, vectors)
-    usable = usable_vectors(vectors).select("item_id", *CONFIG)
+    usable = usable_vectors(vectors, CONFIG).select("item_id", *CONFIG)
     return (texts.join(configs, "model_name")
             .join(usable, ["item_id", *CONFIG], "left_anti")
             .select(*CONFIG, "item_id", "encoder_text"))
 
 
+def merge_new_vectors(vectors: DataFrame, new: DataFrame) -> DataFrame:
+    """The vector store with ``new`` vectors merged in: the latest usable one per item and encoder configuration.
+
+    Usable are vectors as long as most of the model's stored ones, or of its
+    new ones where it has none. At equal times a new vector replaces a stored
+    one, and the highest ``vector_id`` counts. Merging again changes nothing.
+    """
+    rows = vectors.withColumn("vector_id", F.lit(None).cast("long")).unionByName(new)
+    lengths = (vector_lengths(vectors).withColumnRenamed("dim", "stored")
+               .join(vector_lengths(new).withColumnRenamed("dim", "added"), "model_name", "full")
+               .select("model_name", F.coalesce("stored", "added").alias("dim")))
+    return (rows.join(lengths, "model_name").where(F.size("embedding") == F.col("dim"))
+            .groupBy(*CONFIG, "item_id")
+            .agg(F.max_by(F.struct("embedding", "encoded_at"), F.struct("encoded_at", "vector_id", "embedding")).alias("v"))
+            .select(*CONFIG, "item_id", "v.embedding", "v.encoded_at"))
+
+
 def _split_vectors(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
     return (usable_vectors(vectors).select("item_id", "model_name", "embedding")
             .join(split_recs.select("item_id", "split", "label"), "item_id"))
@@ -186,6 +210,23 @@ def retrieve_examples(split_recs: DataFrame, vectors: DataFrame, k: int = 3) ->
                     *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("title", "description", "label")]))
 
 
+def classification_prompts(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A ready prompt per encoder and query: allowed categories, three similar examples and the item's own text."""
+    def lines(**values):
+        return F.concat_ws("\n", *[F.concat(F.lit(f"- {k}: "), F.coalesce(v, F.lit(""))) for k, v in values.items()])
+    example = lines(title=F.col("title"), description=F.col("description"), category=F.col("label"))
+    examples = (retrieve_examples(split_recs, vectors).groupBy("model_name", "query_id")
+                .agg(F.sort_array(F.collect_list(F.struct("slot", example.alias("text")))).alias("examples")))
+    labels = (allowed_labels(split_recs.where(F.col("split") == "train"))
+              .select(F.array_join(F.transform("__labels", lambda x: F.concat(F.lit("- "), x)), "\n").alias("candidate_categories")))
+    own = split_recs.select(F.col("item_id").alias("query_id"), lines(title=F.col("title"), description=F.col("description")).alias("own"))
+    prompt = F.concat_ws("\n", F.lit("Choose the category of the last product. Answer with exactly one of these categories:"),
+                         "candidate_categories", F.lit("Similar products:"), F.array_join("examples.text", "\n"),
+                         F.lit("Product to classify:"), "own")
+    return (examples.join(own, "query_id").crossJoin(F.broadcast(labels))
+            .select("model_name", "query_id", "candidate_categories", prompt.alias("prompt")))
+
+
 def rag_classify(split_recs: DataFrame, vectors: DataFrame, replies: DataFrame, k: int = 3) -> DataFrame:
     """Recorded model label when usable, else the top-3 neighbour vote, per retrieval encoder."""
     votes = neighbor_vote(split_recs, vectors, knn_join(split_recs, vectors, k))
@@ -242,6 +283,15 @@ def embedding_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_refresh(recs, read_table(spark, tables_dir, "item_vectors"))
 
 
+def merge_new_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = merge_new_vectors(read_table(spark, tables_dir, "item_vectors"), read_table(spark, tables_dir, "new_vectors"))
+    return save_report(merged, "item_vectors")
+
+
+def classification_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classification_prompts(*_inputs(spark, tables_dir))
+
+
 def knn_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn_join(*_inputs(spark, tables_dir))
 
@@ -252,7 +302,7 @@ def neighbor_vote_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def knn_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return knn_classify(*_inputs(spark, tables_dir))
+    return save_report(knn_classify(*_inputs(spark, tables_dir)), "predictions/knn", partition_by=["experiment", "split"])
 
 
 def retrieve_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +311,8 @@ def retrieve_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rag_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs, vectors = _inputs(spark, tables_dir)
-    return rag_classify(recs, vectors, read_table(spark, tables_dir, "model_replies"))
+    found = rag_classify(recs, vectors, read_table(spark, tables_dir, "model_replies"))
+    return save_report(found, "predictions/rag", partition_by=["experiment", "split"])
 
 
 # Reference SQL (DuckDB). Stripping uses DuckDB's trim of common white space.
@@ -289,3 +340,14 @@ UNION ALL SELECT 'bad_vector', m.model_name, coalesce(x.n, 0) FROM models m LEFT
 UNION ALL SELECT 'duplicate_vector', m.model_name, CAST(coalesce(x.n, 0) AS BIGINT) FROM models m
   LEFT JOIN dup x USING (model_name)
 """
+
+MERGE_NEW_VECTORS_SQL = """
+WITH a AS (SELECT *, CAST(NULL AS BIGINT) AS vector_id FROM item_vectors UNION ALL BY NAME SELECT * FROM new_vectors),
+l AS (SELECT model_name, vector_id IS NOT NULL AS fresh, len(embedding) AS dim, count(*) AS n FROM a
+      WHERE embedding IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT model_name, arg_max(dim, (NOT fresh, n, dim)) AS dim FROM l GROUP BY 1),
+r AS (SELECT a.*, row_number() OVER (PARTITION BY model_name, normalized, e5_prefix, max_length, item_id
+        ORDER BY encoded_at DESC NULLS LAST, vector_id DESC NULLS LAST) AS place
+      FROM a JOIN m USING (model_name) WHERE len(embedding) = dim)
+SELECT model_name, normalized, e5_prefix, max_length, item_id, embedding, encoded_at FROM r WHERE place = 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.bands import TARGET_BANDS, UNKNOWN, band_order, target_band
 from storelens.functions.rounding import mean_half_even, pct_half_even
 from storelens.functions.text import strip
+from storelens.sources.store import save_report
 from storelens.sources.tables import Tables
 
 # Prefixes of target tokens and the decade each maps to.
@@ -51,12 +52,12 @@ def shop_target_bands(shops: DataFrame) -> DataFrame:
                         target_decades(F.col("age")).alias("target_decades"))
 
 
-def _name_band_facts(orders: DataFrame, shops: DataFrame, users: DataFrame) -> DataFrame:
-    """(shop_name, shop_id, user_id, age_band, n, rev) for orders of known shops.
+def _name_band_facts(orders: DataFrame, shops: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+    """(shop_name, shop_id, user_id, age_band, n, rev) for orders of known shops, kept apart by the columns ``by``.
 
     ``age_band`` is NULL for buyers of unknown age.
     """
-    per_pair = orders.groupBy("shop_id", "user_id").agg(F.count(F.lit(1)).alias("n"),
+    per_pair = orders.groupBy("shop_id", "user_id", *by).agg(F.count(F.lit(1)).alias("n"),
                                                         F.sum("price").alias("rev"))
     known = (users.where(F.col("age").isNotNull() & (F.col("age") >= 0))
              .select("user_id", target_band(F.col("age")).alias("age_band")))
@@ -110,6 +111,25 @@ def shop_target_match(orders: DataFrame, shops: DataFrame, users: DataFrame) ->
             .orderBy(F.asc("match_rate_pct"), F.desc("orders"), F.asc_nulls_first("shop_name")))
 
 
+def shop_weekly_trend(orders: DataFrame, shops: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders, buyers and target match rate per shop name and week (from Monday), for buyers of known age.
+
+    A name has the same target in all weeks: that of its lowest shop id with an order.
+    """
+    day = F.to_date("timestamp")
+    weekly = (_name_band_facts(orders.withColumn("week_start", F.date_sub(day, F.weekday(day))), shops, users, "week_start")
+              .groupBy("shop_name", "week_start", "age_band")
+              .agg(F.sum("n").alias("n"), F.count_distinct("user_id").alias("buyers"),
+                   F.max(F.struct((-F.col("shop_id")).alias("k"), "age")).alias("first_shop")))
+    target = target_bands(F.max("first_shop").over(Window.partitionBy("shop_name"))["age"])
+    return (weekly.withColumn("target", target).where(F.col("age_band").isNotNull())
+            .groupBy("shop_name", "week_start")
+            .agg(F.sum("n").alias("orders"), F.sum("buyers").alias("buyers"),
+                 F.sum(F.when(F.array_contains("target", F.col("age_band")), F.col("n")).otherwise(0)).alias("matched"))
+            .select("shop_name", "week_start", "orders", "buyers",
+                    pct_half_even(F.col("matched"), F.col("orders"), zero=0.0).alias("match_rate_pct")))
+
+
 def shop_buyer_tiers(orders: DataFrame, shops: DataFrame, users: DataFrame, tiers: int = 3) -> DataFrame:
     """Top three tiers of buyer age bands by distinct buyers, with their combined share.
 
@@ -195,7 +215,16 @@ def shop_target_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shop_target_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return shop_target_match(t.order_info, t.shop_info, t.user_info)
+    match, tiers = (f(t.order_info, t.shop_info, t.user_info) for f in (shop_target_match, shop_buyer_tiers))
+    tiers = tiers.withColumnRenamed("shop_name", "__n")
+    table = match.join(tiers, match["shop_name"].eqNullSafe(tiers["__n"]), "left").drop("__n")
+    order = [F.asc("match_rate_pct"), F.desc("orders"), F.asc_nulls_first("shop_name")]
+    return save_report(table, "shop_target_match").select(*MATCH_COLUMNS).orderBy(*order)
+
+
+def shop_weekly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return shop_weekly_trend(t.order_info, t.shop_info, t.user_info)
 
 
 def shop_buyer_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,18 +94,24 @@ def converted_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
             .select("timestamp", *ORDER_KEYS, "price"))
 
 
+def search_credits(orders: DataFrame, events: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """``search_last_touch`` with the time of the credited view."""
+    matched = latest_earlier_match(
+        orders.select("timestamp", *ORDER_KEYS, "price"), search_views(events),
+        keys=ORDER_KEYS, right_keys=VIEW_KEYS, left_ts="timestamp", right_ts="timestamp",
+        payload={"keyword": F.col("keyword")}, bucket_hours=bucket_hours)
+    return (matched.where(F.col("match").isNotNull())
+            .select("timestamp", *ORDER_KEYS, "price", F.col("match.keyword").alias("keyword"),
+                    F.col("match.ts").alias("view_timestamp")))
+
+
 def search_last_touch(orders: DataFrame, events: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Orders credited to their latest strictly earlier search-result view, with its keyword.
 
     Only search views compete, so a later non-search view does not take the
     credit. Orders without such a view are absent.
     """
-    matched = latest_earlier_match(
-        orders.select("timestamp", *ORDER_KEYS, "price"), search_views(events),
-        keys=ORDER_KEYS, right_keys=VIEW_KEYS, left_ts="timestamp", right_ts="timestamp",
-        payload={"keyword": F.col("keyword")}, bucket_hours=bucket_hours)
-    return (matched.where(F.col("match").isNotNull())
-            .select("timestamp", *ORDER_KEYS, "price", F.col("match.keyword").alias("keyword")))
+    return search_credits(orders, events, bucket_hours).drop("view_timestamp")
 
 
 def product_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.text import strip
 from storelens.plans.summaries import constraint_violations
 from storelens.plans.views import event_enriched, order_enriched
 from storelens.sources.schemas import BEHAVIOUR_TABLES, SCHEMAS
@@ -19,14 +22,16 @@ class ConstraintViolation(ValueError):
 def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV export (header, optional BOM) by column name into the fixed schema.
 
-    Values are stripped, blanks become NULL and integer or timestamp columns
-    are cast strictly, so a bad value fails the read.
+    Values are stripped of any white space, blanks become NULL and integer or
+    timestamp columns are cast strictly, so a bad value fails the read, as a
+    missing column does. Quoted values may hold line breaks.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    raw = (spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+           .option("multiLine", True).csv(path))
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     cols = []
     for field in SCHEMAS[table].fields:
-        v = F.nullif(F.trim(F.col(field.name)), F.lit(""))
+        v = F.nullif(strip(F.col(field.name)), F.lit(""))
         cols.append(v.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
@@ -58,6 +63,29 @@ def load_action_tables(spark: SparkSession, tables: dict[str, DataFrame], output
     return out
 
 
+def column_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column.
+
+    Equal values are counted together first, so a common value is a few rows in the shuffle.
+    """
+    parts = []
+    for name, table in tables.items():
+        values = table.select([F.col(c).cast("string").alias(c) for c in table.columns]).unpivot([], table.columns, "column_name", "value")
+        parts.append(values.groupBy("column_name", "value").agg(F.count("*").alias("n")).groupBy("column_name")
+                     .agg(F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                          F.count("value").alias("distinct_count")).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_csv_exports(spark: SparkSession, exports_dir: str, output_dir: str) -> DataFrame:
+    """Load the five behaviour tables from CSV files below ``exports_dir`` and report how full each column is.
+
+    The tables are checked and written as :func:`load_action_tables` does.
+    """
+    load_action_tables(spark, {n: read_typed_csv(spark, f"{exports_dir}/{n}.csv", n) for n in BEHAVIOUR_TABLES}, output_dir)
+    return column_counts({n: read_current(spark, f"{output_dir}/{n}") for n in BEHAVIOUR_TABLES})
+
+
 def load_action_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from storelens.session import new_work_dir
     tables = {n: read_table(spark, tables_dir, n) for n in BEHAVIOUR_TABLES}

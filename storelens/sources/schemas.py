@@ -24,6 +24,7 @@ GOODS_CATALOG = _schema(("item_id", _S), ("name", _S), ("description", _S), ("ca
 ITEM_VECTORS = _schema(("item_id", _S), ("model_name", _S), ("normalized", T.BooleanType()),
                        ("e5_prefix", T.BooleanType()), ("max_length", T.IntegerType()),
                        ("embedding", T.ArrayType(T.FloatType())), ("encoded_at", _TS))
+NEW_VECTORS = _schema(("vector_id", _L), *[(f.name, f.dataType) for f in ITEM_VECTORS])
 MODEL_REPLIES = _schema(("item_id", _S), ("model_name", _S), ("task", _S),
                         ("attempt", T.IntegerType()), ("reply", _S), ("error", _S),
                         ("replied_at", _TS))
@@ -36,6 +37,7 @@ SCHEMAS = {
     "order_info": ORDER_INFO,
     "goods_catalog": GOODS_CATALOG,
     "item_vectors": ITEM_VECTORS,
+    "new_vectors": NEW_VECTORS,
     "model_replies": MODEL_REPLIES,
 }
 

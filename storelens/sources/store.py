@@ -8,13 +8,18 @@ commits a newer version. Nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+import storelens
+from storelens.session import checkpoint_root
+
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
@@ -30,6 +35,25 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return version
 
 
+def save_report(report: DataFrame, name: str, order: Sequence[Column] = (), partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``report`` as a new version of the shared report table ``name`` and return it as written, in ``order``."""
+    folder = f"{checkpoint_root(report.sparkSession)}/storelens/reports/{name}"
+    version = write_version(report, folder, partition_by)
+    saved = report.sparkSession.read.schema(report.schema).parquet(f"{folder}/v={version}").select(*report.columns)
+    return saved.orderBy(*order) if order else saved
+
+
+def kept_folder(purpose: str, *inputs: DataFrame) -> str:
+    """The shared folder for what ``purpose`` makes of ``inputs``: the same for the same rows, in any order.
+
+    A job that is started again finds there what it had finished; changed
+    rows, or another version of this package, get another folder.
+    """
+    marks = [str(t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()) for t in inputs]
+    name = hashlib.sha256("|".join([storelens.__version__, *marks]).encode()).hexdigest()[:32]
+    return f"{checkpoint_root(inputs[0].sparkSession)}/storelens/{purpose}/{name}"
+
+
 def current_version(spark: SparkSession, table_dir: str) -> tuple[str, str] | None:
     """The newest committed (version, format) of ``table_dir``, or None."""
     try:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from storelens.session import RECOMMENDED_CONF
 
 TABLES = ["shop_info", "user_info", "goods_info", "user_event_logs", "order_info",
-          "goods_catalog", "item_vectors", "model_replies"]
+          "goods_catalog", "item_vectors", "new_vectors", "model_replies"]
 
 
 def data_root() -> str:
