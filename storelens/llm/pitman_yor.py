@@ -9,8 +9,8 @@ are averaged over the sweeps after the first ones.
 Texts are cut into chunks of bounded size. What chunks and restaurants tell each
 other travels in compressed arrays, one per chunk and part of the words; no part
 holds more than its share of the corpus, and the driver only sees totals. A word
-with very many customers has its restaurant spread over all parts, each of which
-is a random sample of it.
+with very many customers has its restaurant spread over all parts. Before each
+sweep, the tables in such a restaurant are added up over the parts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -89,17 +90,18 @@ def encode(docs: DataFrame, chunk_tokens: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "chunk long, doc_ids array<long>, lengths array<long>, hashes binary, tokens binary")
 
 
-def seat(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, shown: np.ndarray,
-         random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Mean number of tables of each word in its restaurant, and of all words in each restaurant.
+def sweeps(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, random: np.random.Generator,
+           total_of: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tables of each word in its restaurant, and of all words in each restaurant, at first and after each sweep.
 
-    ``shown`` says how many parts a restaurant is spread over. Late customers of
-    a word are seated a few at a time, at most a sixteenth of those before them.
+    ``total_of`` gives the latter from the number of sweeps made and the former.
+    Late customers of a word are seated a few at a time, at most a sixteenth of
+    those before them.
     """
     tables = np.minimum(customers, 1)
     many = np.flatnonzero(customers > 1)
-    total = np.bincount(restaurant, tables, len(shown)) * shown
-    tables_sum, total_sum = np.zeros(len(tables)), np.zeros(len(total))
+    total = total_of(0, tables)
+    yield tables, total
     for sweep in range(SWEEPS):
         others, own = total[restaurant[many]] - tables[many], np.ones(len(many))
         seated, left = 1, np.flatnonzero(customers[many] > 1)
@@ -111,13 +113,59 @@ def seat(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, shown
             seated += group
             left = left[customers[many[left]] > seated]
         tables[many] = own
-        total = np.bincount(restaurant, tables, len(shown)) * shown
-        if sweep >= SETTLING:
-            tables_sum += tables
-            total_sum += total
+        total = total_of(sweep + 1, tables)
+        yield tables, total
+
+
+def seat(customers: np.ndarray, prior: np.ndarray, restaurant: np.ndarray, random: np.random.Generator,
+         total_of: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The means of what ``sweeps`` gives after the first ones."""
+    tables_sum, total_sum = np.zeros(len(customers)), 0.0
+    for tables, total in islice(sweeps(customers, prior, restaurant, random, total_of), SETTLING + 1, None):
+        tables_sum += tables
+        total_sum = total_sum + total
     return tables_sum / (SWEEPS - SETTLING), total_sum / (SWEEPS - SETTLING)
 
 
+def merged(sent: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Contexts and their customers; for each pair its context's place, prior and count; and the place of each pair sent."""
+    contexts, first, place = np.unique(np.concatenate([x[0] for x in sent]), return_index=True, return_inverse=True)
+    customers = np.concatenate([x[1] for x in sent])[first]
+    restaurant = np.repeat(place, np.concatenate([x[2] for x in sent]))
+    behind = np.concatenate([x[3] for x in sent])
+    _, first, place = np.unique(restaurant * (behind.max() + 1) + behind, return_index=True, return_inverse=True)
+    prior = np.concatenate([x[4][x[5]] for x in sent])[first].astype(float)
+    return contexts, customers, restaurant[first], prior, np.bincount(place, np.concatenate([x[6] for x in sent])).astype(np.int64), place
+
+
+def spread_totals(pairs: DataFrame, seed: int) -> dict[int, list[float]]:
+    """The tables in each restaurant that is spread over parts, at first and after each sweep.
+
+    ``pairs`` has what the chunks tell each part of those restaurants. Each sweep
+    needs the totals of the one before it; earlier ones are repeated with the
+    same random numbers.
+    """
+    def merge(group: pa.Table) -> pa.Table:
+        return pa.table({"part": group.column("part")[:1],
+                         "data": pa.array([pack(*merged([unpack(x.as_py()) for x in group.column("data")])[:5])], pa.binary())})
+    parts = stored(pairs.groupBy("part").applyInArrow(merge, "part long, data binary"))
+    totals: dict[int, list[float]] = defaultdict(list)
+    for done in range(SWEEPS + 1):
+        def count(batches: Iterator[pa.RecordBatch], done: int = done, known: dict = dict(totals)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, data in zip(batch.column("part").to_pylist(), batch.column("data"), strict=True):
+                    contexts, _, restaurant, prior, counts = unpack(data.as_py())
+
+                    def total_of(sweep: int, tables: np.ndarray) -> np.ndarray:
+                        return (np.array([known[c][sweep] for c in contexts.tolist()]) if sweep < done
+                                else np.bincount(restaurant, tables, len(contexts)))
+                    *_, (_, total) = islice(sweeps(counts, prior, restaurant, np.random.default_rng([seed, part, 1]), total_of), done + 1)
+                    yield pa.RecordBatch.from_pydict({"context": pa.array(contexts, pa.int64()), "tables": pa.array(total, pa.float64())})
+        for context, tables in parts.mapInArrow(count, "context long, tables double").groupBy("context").sum("tables").collect():
+            totals[context].append(tables)
+    return dict(totals)
+
+
 def split(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each part with the places of its rows."""
     order = np.argsort(part, kind="stable")
@@ -140,7 +188,8 @@ def count_words(chunks: DataFrame, parts: int, seed: int) -> DataFrame:
 
     Frequent words get small numbers, which take less room from then on.
 
-    The columns ``tokens``, ``types`` and ``tables`` sum up to those of the whole corpus.
+    The columns ``tokens``, ``types`` and ``tables`` sum up to those of the whole corpus;
+    the largest ``most`` is the count of its most frequent word.
     """
     def send(row: dict) -> Iterator[tuple]:
         hashes, (place, tokens) = np.cumsum(unpack(row["hashes"])[0], dtype=np.uint64), unpack(row["tokens"])
@@ -155,73 +204,87 @@ def count_words(chunks: DataFrame, parts: int, seed: int) -> DataFrame:
         words, place = np.unique(np.concatenate([x[0] for x in sent]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([x[1] for x in sent])).astype(np.int64)
         types = int((counts > 0).sum())
+        # Parts are random samples of the single words, none of which has more than a small share of the tables.
         tables, total = seat(counts, np.full(len(words), 1 / (types * parts + 1)), np.zeros(len(words), np.int64),
-                             np.array([parts]), np.random.default_rng([seed, part]))
+                             np.random.default_rng([seed, part]), lambda _, tables: np.array([tables.sum() * parts]))
         numbers = np.empty(len(words), np.int64)
         numbers[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * parts + part
         ends = np.cumsum([len(x[0]) for x in sent])[:-1]
         first = np.arange(len(sent)) == 0
         return pa.table({"part": group.column("part"), "chunk": group.column("chunk"),
                          "data": pa.array([pack(counts[x], tables[x].astype(np.float32), numbers[x]) for x in np.split(place, ends)], pa.binary()),
-                         "tokens": first * int(counts.sum()), "types": first * types, "tables": first * (total[0] / parts)})
+                         "tokens": first * int(counts.sum()), "types": first * types, "tables": first * (total[0] / parts),
+                         "most": first * int(counts.max())})
     return (chunks.mapInArrow(lambda batches: rows_of(batches, send), PART).groupBy("part")
-            .applyInArrow(answer, f"{PART}, tokens long, types long, tables double"))
+            .applyInArrow(answer, f"{PART}, tokens long, types long, tables double, most long"))
 
 
-def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -> DataFrame:
+def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5, hot: int = HOT) -> DataFrame:
     """Scores of every whole text, from a model of those whose id isn't held out.
 
     A-Z count as a-z, and each text ends with a token of its own, which is all
     that null and empty texts have. ``base_score`` is that of single words with
     half a count added; ``score`` is the logarithm to base 10 of the model's
     probability, in which all unknown words are one. Repeated rows are scored
-    each; with no training text, every token is unknown.
+    each; with no training text, every token is unknown. Contexts with ``hot``
+    customers or more are spread over all parts.
     """
     chunks = stored(encode(docs, chunk_tokens))
     parts = max(1, chunks.count() // 4)
     words = stored(count_words(chunks, parts, seed))
-    n, types, tables = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("types"), F.sum("tables")).first())
+    n, types, tables, most = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("types"), F.sum("tables"), F.max("most")).first())
 
-    def send(row: dict) -> Iterator[tuple]:
-        """Pairs of words to the parts of their contexts, and to a part of its own what single words tell of each text."""
+    def send(row: dict, only_spread: bool = False) -> Iterator[tuple]:
+        """Pairs of words to the parts of their contexts, and to a part of its own what single words tell of each text.
+
+        With ``only_spread``, just the counts of pairs whose contexts are spread.
+        """
         lengths, (place, tokens) = np.array(row["lengths"]), unpack(row["tokens"])
         known = [unpack(x["data"]) for x in sorted(row["known"], key=lambda x: x["part"])]
         counts, seats, numbers = (np.concatenate(x)[place] for x in zip(*known, strict=True))
         prior = (counts - DISCOUNT * seats + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + n)
         text = np.repeat(np.arange(len(lengths)), lengths)
         base = np.log10((counts + 0.5) / (n + 0.5 * (types + 1)))[tokens]
-        yield -1 - row["chunk"], row["chunk"], pack(np.bincount(text, base), np.bincount(text, counts[tokens] > 0))
+        if not only_spread:
+            yield -1 - row["chunk"], row["chunk"], pack(np.bincount(text, base), np.bincount(text, counts[tokens] > 0))
         ends = np.cumsum(lengths)
         context = np.concatenate([[0], tokens[:-1]])
         context[np.concatenate([[0], ends[:-1]])] = tokens[-1]
         train = np.repeat([not is_held_out(x) for x in row["doc_ids"]], lengths)
-        spread = counts[context] >= HOT
-        part = (numbers[context] + spread * (numbers[tokens] // parts)) % parts
-        for p, at in split(part, parts):
+        spread = counts[context] >= hot
+        mixed = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        part = (numbers[context] + spread * mixed[tokens]) % parts
+        for p, at in split(np.where(spread, part, parts) if only_spread else part, parts):
             at = at[np.lexsort((tokens[at], context[at]))]
             a, b = context[at], tokens[at]
             new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
             pair = np.flatnonzero(new)
             begins = np.flatnonzero(np.concatenate([[True], a[pair][1:] != a[pair][:-1]]))
             priors, prior_of = np.unique(prior[b[pair]].astype(np.float32), return_inverse=True)
-            yield p, row["chunk"], pack(
+            pairs = [
                 numbers[a[pair][begins]], counts[a[pair][begins]], np.diff(np.append(begins, len(pair))),
-                numbers[b[pair]], priors, prior_of, np.add.reduceat(train[at].astype(np.int64), pair),
-                np.diff(np.append(pair, len(at))), text[at], np.array([len(lengths)]))
+                numbers[b[pair]], priors, prior_of, np.add.reduceat(train[at].astype(np.int64), pair)]
+            if not only_spread:
+                pairs += [np.diff(np.append(pair, len(at))), text[at], np.array([len(lengths)])]
+            yield p, row["chunk"], pack(*pairs)
 
     def answer(group: pa.Table) -> pa.Table:
         part = group.column("part")[0].as_py()
         if part < 0:
             return group.select(["chunk", "data"]).append_column("is_base", pa.array([True] * len(group)))
         sent = [unpack(x.as_py()) for x in group.column("data")]
-        contexts, first, place = np.unique(np.concatenate([x[0] for x in sent]), return_index=True, return_inverse=True)
-        customers = np.concatenate([x[1] for x in sent])[first]
-        restaurant = np.repeat(place, np.concatenate([x[2] for x in sent]))
-        behind = np.concatenate([x[3] for x in sent])
-        _, first, place = np.unique(restaurant * (behind.max() + 1) + behind, return_index=True, return_inverse=True)
-        prior, restaurant = np.concatenate([x[4][x[5]] for x in sent])[first].astype(float), restaurant[first]
-        counts = np.bincount(place, np.concatenate([x[6] for x in sent])).astype(np.int64)
-        own, total = seat(counts, prior, restaurant, np.where(customers >= HOT, parts, 1), np.random.default_rng([seed, part]))
+        contexts, customers, restaurant, prior, counts, place = merged(sent)
+        own, total = np.zeros(len(counts)), np.zeros(len(contexts))
+        for spread in (False, True):
+            here = np.flatnonzero((customers >= hot) == spread)
+            pairs = np.flatnonzero((customers[restaurant] >= hot) == spread)
+            if len(here):
+                inside = np.searchsorted(here, restaurant[pairs])
+                known = np.array([totals[c] for c in contexts[here].tolist()]).T if spread else None
+                own[pairs], total[here] = seat(
+                    counts[pairs], prior[pairs], inside, np.random.default_rng([seed, part, 1] if spread else [seed, part]),
+                    lambda sweep, tables, known=known, inside=inside, n=len(here):
+                        np.bincount(inside, tables, n) if known is None else known[sweep])
         score = np.log10((counts - DISCOUNT * own + (STRENGTH + DISCOUNT * total[restaurant]) * prior)
                          / (STRENGTH + customers[restaurant]))
         sums, at = [], 0
@@ -243,7 +306,10 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5) -
                          "n_tokens": lengths.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(ids), n, np.int64), "base_score": base, "score": score})
     known = words.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias("known"))
-    sums = (chunks.drop("hashes").join(known, "chunk").mapInArrow(lambda batches: rows_of(batches, send), PART)
+    told = chunks.drop("hashes").join(known, "chunk")
+    totals = {} if most < hot else spread_totals(
+        told.mapInArrow(lambda batches: rows_of(batches, lambda row: send(row, only_spread=True)), PART), seed)
+    sums = (told.mapInArrow(lambda batches: rows_of(batches, send), PART)
             .groupBy("part").applyInArrow(answer, "chunk long, data binary, is_base boolean"))
     return (chunks.select("chunk", "doc_ids", "lengths").groupBy("chunk").cogroup(sums.groupBy("chunk"))
             .applyInArrow(total, "doc_id long, held_out boolean, n_tokens long, n_known long, "
