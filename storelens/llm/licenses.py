@@ -59,6 +59,15 @@ RULES = [
     ("CC-BY-NC-4.0", ["by-nc-short"]), ("CC-BY-4.0", ["by-short"]), ("CC-BY-SA-4.0", ["by-sa-short"]),
     ("proprietary", ["rights"]),
 ]
+#: What turns a text into lines that start and end where sentences may: patterns and what replaces them, in turn.
+CUTS = [
+    (r"\r\n?", "\n"),
+    # Comment marks and indentation.
+    (r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|;+|--+|%+|>+|<!--+|dnl\b)[ \t]*)?|[ \t]*\*+/[ \t]*$|[ \t]+$", ""),
+    # Lines are joined where a sentence runs on.
+    (r"""(?<=[a-zA-Z,)"])\n(?=[a-z("])(?!https?:)""", " "),
+    (r"(?<=[.:;])\s+|\s+(?=https?://)", "\n"),
+]
 
 
 def plain(sentence: str) -> str:
@@ -70,19 +79,23 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     """``doc_id`` with ``sentences``, the identifiers found in order, and ``licences``, sorted, for every document.
 
     A rule whose identifiers all lie in a longer one that is found doesn't
-    count. Line breaks within a licence sentence don't matter. Null and empty
-    texts have none; repeated rows are scanned each.
+    count. Line breaks, indentation and comment marks within a licence sentence
+    don't matter. Null and empty texts have none; repeated rows are scanned each.
     """
     # Most texts have none of the sentences' longest words, and aren't cut at all.
     marks = sorted({max(plain(s).split(), key=len) for s in sentences.values()})
     lower = F.lower(F.col("text"))
     known_text = F.when(reduce(Column.__or__, [F.contains(lower, F.lit(m)) for m in marks]), F.col("text"))
-    # Lines are joined first where a sentence runs on, then cut behind stops, colons and semicolons.
-    text = F.regexp_replace(F.coalesce(known_text, F.lit("")), r"(?<=[a-zA-Z,)])\n(?=[a-z(])", " ")
-    longest = 2 * max(map(len, sentences.values()))
-    parts = F.filter(F.split(text, r"(?<=[.:;])\s+|\n"), lambda x: F.length(x).between(5, longest))
+    text = F.coalesce(known_text, F.lit(""))
+    for pattern, by in CUTS:
+        text = F.regexp_replace(text, pattern, by)
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    # A sentence starts and ends at a cut, perhaps behind its number in a list; cuts within it don't matter.
+    by_length = sorted(map(plain, sentences.values()), key=len, reverse=True)
+    pattern = r"(?<![^\n])(?:[0-9] )?(" + "|".join(s.replace(" ", r"[ \n]") for s in by_length) + r")(?= ?(?:\n|\z))"
     known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (plain(s), name)])
-    names = F.transform(parts, lambda x: F.try_element_at(known, F.trim(F.regexp_replace(F.lower(x), "[^a-z0-9]+", " "))))
+    names = F.transform(F.regexp_extract_all(F.ltrim(text), F.lit(pattern), F.lit(1)),
+                        lambda x: F.try_element_at(known, F.translate(x, "\n", " ")))
     line = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
 
     def found(rule: Sequence[str]) -> Column:
