@@ -92,7 +92,7 @@ def log_ratios(samples: DataFrame, pseudo: float = 0.5) -> list[float]:
     return [x - y for x, y in zip(logs[True], logs[False], strict=True)]
 
 
-def find_secrets(docs: DataFrame, ratios: Sequence[float], prior: float = 1e-5, least: int = 20,
+def find_secrets(docs: DataFrame, ratios: Sequence[float], prior: float = 1e-5, least: int = 12,
                  columns: Sequence[str] = ("*",)) -> DataFrame:
     """Each row, or its named ``columns``, as struct ``doc`` with its secrets: ``base`` and ``spans``.
 
