@@ -118,9 +118,15 @@ def find_secrets(docs: DataFrame, ratios: Sequence[float], prior: float = 1e-5,
 
 
 def redact(found: DataFrame, by: str = "[secret]") -> DataFrame:
-    """The documents in their own columns, each secret replaced by ``by``; null texts stay null."""
-    longest = F.sort_array(F.transform("spans", lambda x: F.struct((-F.length(x["value"])).alias("n"), x["value"].alias("value"))))
-    text = F.aggregate(longest, F.col("text"), lambda t, x: F.replace(t, x["value"], F.lit(by)))
+    """The documents in their own columns, each secret replaced by ``by``; null texts stay null.
+
+    Secrets are cut out by their places. Where some overlap, one ``by`` stands for all of them.
+    """
+    def step(a: Column, x: Column) -> Column:
+        before = F.concat(a["out"], F.substring("text", a["at"] + 1, x["start"] - a["at"]), F.lit(by))
+        return F.struct(F.greatest(a["at"], x["end"]).alias("at"), F.when(x["start"] >= a["at"], before).otherwise(a["out"]).alias("out"))
+    text = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
     return found.select(F.col("doc").withField("text", F.when(F.size("spans") > 0, text).otherwise(F.col("doc.text")))
                         .alias("doc")).select("doc.*")
 
