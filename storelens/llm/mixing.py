@@ -1,10 +1,10 @@
 """Mix sources to target weights by giving them blocks of equal size.
 
 Sizes are word counts. Each source gets a target, and each shard of a source
-its part of it. Shards are paid in whole blocks by the highest quotients
-(Sainte-Lague): the k-th block of a shard with the target v has the quotient
-v / (2k - 1), and all blocks whose quotient is at least half a block's size are
-granted. That grants round(v / block) blocks, so no list of quotients is sorted.
+its part of it. A fixed number of blocks is dealt to the shards of all sources by
+the highest quotients (Sainte-Lague): the k-th block of a shard with the target v
+has the quotient v / (2k - 1). A few aggregations find the least quotient that
+still gets a block, so no list of quotients is made.
 The blocks are laid along the shard's documents in a seeded order, and taken
 from the start, around once more where the quota exceeds the shard.
 """
@@ -39,12 +39,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             .withColumn("limit", most * F.col("source_size"))
             .withColumn("full_at", F.col("limit") / F.col("weight"))
             .withColumn("level", level)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level")))
+            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct(
+                "full_at", F.col("source").isNull().alias("last"), "source", "level")))
                         .over(Window.partitionBy())["level"])
             .select("source", "source_size",
                     F.coalesce(F.least("limit", F.col("level") * F.col("weight")), F.col("limit")).alias("target")))
 
 
+def deal_blocks(shards: DataFrame, blocks: int) -> DataFrame:
+    """``shards`` with ``granted``, the blocks each gets of ``blocks`` by the highest quotients of its ``share``.
+
+    Of equal quotients, the one whose source and shard come first wins.
+    """
+    def seats(quotient: float | Column) -> Column:
+        return F.floor((F.col("share") / quotient + 1) / 2).cast("long")
+    # ``low`` grants at least all blocks and ``high`` too few; each pass narrows the span to a 32nd.
+    low, high = 0.0, 2 * (shards.agg(F.max("share")).first()[0] or 0) + 1.0
+    while True:
+        tried = [x for x in (low + (high - low) * i / 32 for i in range(1, 32)) if low < x < high]
+        if not tried:
+            break
+        sums = shards.agg(*[F.sum(seats(x)) for x in tried]).first()
+        low = max([low, *[x for x, n in zip(tried, sums, strict=True) if n >= blocks]])
+        high = min([high, *[x for x, n in zip(tried, sums, strict=True) if n < blocks]])
+        if blocks in sums:
+            return shards.withColumn("granted", seats(low))
+    if low == 0:
+        return shards.withColumn("granted", F.lit(0).cast("long"))
+    left = blocks - shards.agg(F.sum(seats(high))).first()[0]
+    tied = (shards.where(seats(low) > seats(high)).select("source", "shard")
+            .orderBy(F.col("source").isNull(), "source", "shard").limit(left).withColumn("extra", F.lit(1)))
+    return (shards.join(tied.toDF("of", "part", "extra"), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
+            .withColumn("granted", seats(high) + F.coalesce("extra", F.lit(0))).drop("of", "part", "extra"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
         block: int = 32, shard_words: int = 2_000_000, seed: int = 7,
         columns: Sequence[str] = ("*",)) -> DataFrame:
@@ -54,26 +82,33 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     the named ``columns`` of it, as the struct ``doc`` with ``size``, ``source_size``, ``target`` and ``taken``, the
     words the mix takes: up to ``most`` times the size. Null text has size 0; a
     null source is a source of its own; repeated rows count as documents. An
-    empty table gives no rows. Equal seeds give equal mixes.
+    empty table gives no rows. Equal seeds give equal mixes. Blocks have
+    ``block`` words, or fewer if a source's target is under eight times that.
     """
     rows = docs.select(
         F.struct(*columns).alias("doc"), F.col("source"),
         n_words("text").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text").alias("place"))
     targets = stored(source_targets(rows.select("source", "size"), weights, share, most))
-    shards = F.ceil(F.col("source_size") / shard_words)
+    least = targets.where("target > 0").agg(F.min("target")).first()[0] or 1
+    block = max(1, min(block, int(least / 8)))
     # A large source is cut into shards, so that no task has to order all of it.
-    placed = (rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("shard", F.pmod(F.xxhash64("place"), F.greatest(shards, F.lit(1)))))
-    shard = Window.partitionBy("source", "shard")
-    before = F.sum("size").over(shard.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    words = F.sum("size").over(shard)
-    quota = F.round(F.col("target") * F.col("words") / F.col("source_size") / block) * block
+    n_shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
+    placed = (rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+              .withColumn("shard", F.pmod(F.xxhash64("place"), n_shards)))
+    shards = stored(placed.groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("words")).where("words > 0")
+                    .withColumn("share", F.col("target") * F.col("words") / F.col("source_size")))
+    total = shards.agg(F.sum("share")).first()[0] or 0
+    quotas = stored(deal_blocks(shards, round(total / block)).select(
+        F.col("source").alias("of"), F.col("shard").alias("part"), "words",
+        F.least(F.col("granted") * block, most * F.col("words")).cast("long").alias("quota")))
+    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
+    shard = Window.partitionBy("source", "shard").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("size").over(shard) - F.col("size")
     rounds = F.floor(F.col("quota") / F.col("words"))
     rest = F.col("quota") - rounds * F.col("words") - F.col("before")
     taken = rounds * F.col("size") + F.greatest(F.least(rest, F.col("size")), F.lit(0))
-    return (placed.withColumn("before", before).withColumn("words", words)
-            .withColumn("quota", F.least(quota, most * F.col("words")).cast("long"))
+    return (placed.withColumn("before", before)
             .select("doc", "size", "source_size", "target",
                     F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken")))
 
