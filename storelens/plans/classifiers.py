@@ -1,21 +1,23 @@
 """Text features and linear classifiers for the top-level category.
 
 Features are long tables (item, index, value) built with DataFrame
-operations; they are packed into MLlib sparse vectors once per record and
-fed to MLlib's one-vs-rest linear SVM or multinomial logistic regression,
-with balanced class weights as sample weights.
+operations and packed into two arrays per record. One fit covers all classes,
+with balanced class weights, and runs until it converges. The text features of
+a set of records are built once and shared by every classifier that uses them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from collections.abc import Sequence
+from functools import cached_property, partial, reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.operators import tfidf
+from storelens.operators import linear, tfidf
 from storelens.plans.retrieval import input_text, split_records, usable_vectors
+from storelens.session import materialize
 from storelens.sources.catalog import read_catalog_table
 from storelens.sources.store import save_report
 from storelens.sources.tables import read_table
@@ -108,183 +110,124 @@ def encode_labels(split_recs: DataFrame) -> DataFrame:
                     (F.col("__n") / (F.col("__k") * F.col("train_count"))).alias("class_weight")))
 
 
-@F.udf(returnType=VectorUDT())
-def _to_sparse(size, entries):
-    entries = sorted((e["feature_index"], e["value"]) for e in entries or [])
-    return SparseVector(size, [i for i, _ in entries], [v for _, v in entries])
-
-
-def assemble(features: DataFrame, size: int, split_recs: DataFrame) -> DataFrame:
-    """One sparse feature vector per record; records without features get a zero vector."""
-    packed = features.groupBy("item_id").agg(F.collect_list(F.struct("feature_index", "value")).alias("e"))
-    return (split_recs.select("item_id", "split", "label").join(packed, "item_id", "left")
-            .select("item_id", "split", "label", _to_sparse(F.lit(size), F.col("e")).alias("features")))
-
-
-def _fit_predict(data: DataFrame, split_recs: DataFrame, estimator_for, experiment: str,
-                 with_probability: bool = False, rows_per_partition: int = 50_000) -> DataFrame:
-    labels = encode_labels(split_recs)
-    data = data.join(labels.select("label", F.col("class_index").cast("double").alias("y"), "class_weight"),
-                     "label", "left")
-    n = data.where(F.col("split") == "train").count()
-    # Each optimiser pass is one job over the cached training rows: keep
-    # partitions near ``rows_per_partition`` so small sets do not pay for
-    # many tiny tasks, and large sets still spread over the cluster.
-    parts = max(1, -(-n // rows_per_partition))
-    train = data.where(F.col("split") == "train").repartition(parts).cache()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    model = estimator_for(n, min(labels.count(), cores)).fit(train)
-    scored = model.transform(data.where(F.col("split").isin("valid", "test")))
-    names = labels.select(F.col("class_index").cast("double").alias("prediction"),
-                          F.col("label").alias("predicted_label"))
-    out = scored.join(F.broadcast(names), "prediction")
-    cols = [F.lit(experiment).alias("experiment"), "item_id", "split", "label",
-            F.col("predicted_label").alias("prediction")]
-    if with_probability:
-        cols.append(F.get(vector_to_array("probability"), F.col("prediction").cast("int")).alias("probability"))
-    return out.select(*cols)
-
-
-@F.udf(returnType=VectorUDT())
-def _to_class_block(vec, k, n_classes):
-    """Place a feature vector in class block ``k`` and set that class's bias feature."""
-    size = vec.size
-    if isinstance(vec, SparseVector):
-        idx, vals = list(vec.indices), list(vec.values)
-    else:
-        arr = vec.toArray()
-        idx = [i for i, v in enumerate(arr) if v != 0.0]
-        vals = [float(arr[i]) for i in idx]
-    offset = k * size
-    return SparseVector(size * n_classes + n_classes, [i + offset for i in idx] + [size * n_classes + k],
-                        [float(v) for v in vals] + [1.0])
-
-
-def fit_predict_one_vs_rest(data: DataFrame, split_recs: DataFrame, experiment: str,
-                            max_iter: int = 50, tol: float = 1e-4,
-                            rows_per_partition: int = 50_000) -> DataFrame:
-    """Balanced one-vs-rest linear SVM fitted as one MLlib problem.
-
-    The K binary problems share no parameters, so they are stacked: class k
-    sees the features in its own block plus its own bias feature, and its
-    label is "is class k". One LinearSVC over the stacked rows minimises the
-    sum of the K objectives (regParam divided by K keeps each class's
-    weighting), so each optimiser pass covers every class at once instead of
-    one fit per class. Prediction takes the class with the highest margin,
-    ties to the lower class index.
-    """
-    labels = encode_labels(split_recs)
-    n_classes = labels.count()
-    classes = labels.select(F.col("class_index").alias("k"), F.col("label").alias("class_label"))
-    data = data.join(labels.select("label", F.col("class_index").alias("y"), "class_weight"), "label", "left")
-    n = data.where(F.col("split") == "train").count()
-
-    def stack(df):
-        return (df.crossJoin(F.broadcast(classes))
-                .withColumn("features", _to_class_block(F.col("features"), F.col("k"), F.lit(n_classes)))
-                .withColumn("target", (F.col("y") == F.col("k")).cast("double")))
-
-    parts = max(1, -(-n * n_classes // rows_per_partition))
-    train = stack(data.where(F.col("split") == "train")).repartition(parts).cache()
-    svc = LinearSVC(featuresCol="features", labelCol="target", weightCol="class_weight",
-                    regParam=1.0 / max(n, 1) / n_classes, maxIter=max_iter, tol=tol,
-                    fitIntercept=False, standardization=False)
-    model = svc.fit(train)
-    scored = model.transform(stack(data.where(F.col("split").isin("valid", "test"))))
-    margin = F.get(vector_to_array("rawPrediction"), 1)
-    best = scored.groupBy("item_id", "split", "label").agg(
-        F.max_by("class_label", F.struct(margin, -F.col("k"))).alias("prediction"))
-    train.unpersist()
-    return best.select(F.lit(experiment).alias("experiment"), "item_id", "split", "label", "prediction")
-
-
-def train_linear_svm(data: DataFrame, split_recs: DataFrame, experiment: str, max_iter: int = 50,
-                     stacked: bool = False) -> DataFrame:
-    """Balanced one-vs-rest linear SVM predictions for valid and test rows.
-
-    ``stacked`` fits all classes as one problem (fewer, larger jobs, suited
-    to small dense features); otherwise MLlib's one-vs-rest fits each class
-    in parallel.
-    """
-    if stacked:
-        return fit_predict_one_vs_rest(data, split_recs, experiment, max_iter)
-    return _fit_predict(data, split_recs, _svm(max_iter), experiment)
+class TextFeatures:
+    """TF-IDF features of labelled records, each block built when first asked for and then kept."""
 
+    def __init__(self, split_recs: DataFrame):
+        self.records = split_recs
+        self.texts, self.train = _texts(split_recs), _train_ids(split_recs)
 
-def _svm(max_iter: int, tol: float = 1e-4):
-    def make(n, concurrent_fits):
-        svc = LinearSVC(featuresCol="features", labelCol="y", weightCol="class_weight",
-                        regParam=1.0 / max(n, 1), maxIter=max_iter, tol=tol, standardization=False)
-        # Per-class fits run concurrently, as many as the classes or the cores allow.
-        return OneVsRest(classifier=svc, featuresCol="features", labelCol="y", weightCol="class_weight",
-                         parallelism=max(1, concurrent_fits))
-    return make
+    def _block(self, counts: DataFrame, cap: int) -> tuple[DataFrame, int]:
+        vocabulary = materialize(tfidf.fit_vocabulary(counts, self.train, cap))
+        return materialize(pack(tfidf.transform(counts, vocabulary).select("item_id", "index", "weight"))), vocabulary.count()
 
+    @cached_property
+    def words(self) -> tuple[DataFrame, int]:
+        return self._block(tfidf.word_counts(self.texts), WORD_CAP)
 
-def _logreg(max_iter: int):
-    def make(n, concurrent_fits):
-        return LogisticRegression(featuresCol="features", labelCol="y", weightCol="class_weight",
-                                  family="multinomial", regParam=1.0 / max(n, 1), maxIter=max_iter,
-                                  standardization=False)
-    return make
+    @cached_property
+    def characters(self) -> tuple[DataFrame, int]:
+        return self._block(tfidf.char_counts(self.texts), CHAR_CAP)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        return materialize(encode_labels(self.records))
 
-def svm_tfidf(split_recs: DataFrame, max_iter: int = 50) -> DataFrame:
-    """Balanced one-vs-rest linear SVM on word TF-IDF, and on word plus char TF-IDF.
 
-    The word block is built once and shared by both experiments; the char
-    block follows it at offset W.
-    """
-    texts, train = _texts(split_recs), _train_ids(split_recs)
-    wc = tfidf.word_counts(texts)
-    wv = tfidf.fit_vocabulary(wc, train, WORD_CAP).cache()
-    w_size = wv.count()
-    word = tfidf.transform(wc, wv).select("item_id", F.col("index").alias("feature_index"),
-                                         F.col("weight").alias("value")).cache()
-    cc = tfidf.char_counts(texts)
-    cv = tfidf.fit_vocabulary(cc, train, CHAR_CAP).cache()
-    c_size = cv.count()
-    char = tfidf.transform(cc, cv).select("item_id", (F.col("index") + w_size).alias("feature_index"),
-                                         F.col("weight").alias("value"))
-    word_only = train_linear_svm(assemble(word, w_size, split_recs), split_recs, WORD_EXPERIMENT, max_iter)
-    both = train_linear_svm(assemble(word.unionByName(char), w_size + c_size, split_recs), split_recs,
-                            WORD_CHAR_EXPERIMENT, max_iter)
-    return word_only.unionByName(both)
-
-
-def svm_embeddings(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50,
-                   stacked: bool = True) -> DataFrame:
+def pack(features: DataFrame) -> DataFrame:
+    """One row per item with its features as arrays ``indices`` and ``values``, from rows of item, index and value."""
+    item, index, value = features.columns
+    return (features.groupBy(item).agg(F.array_sort(F.collect_list(F.struct(F.col(index).cast("int").alias("i"), F.col(value).alias("v"))))
+                                       .alias("f")).select(item, F.col("f.i").alias("indices"), F.col("f.v").alias("values")))
+
+
+def dense_block(vectors: DataFrame, model_name: str) -> tuple[DataFrame, int]:
+    """The usable vectors of an encoder as a block of features."""
+    found = usable_vectors(vectors).where(F.col("model_name") == model_name)
+    size = found.select(F.size("embedding")).first()
+    return found.select("item_id", F.sequence(F.lit(0), F.size("embedding") - 1).alias("indices"),
+                        F.col("embedding").cast("array<double>").alias("values")), size[0] if size else 0
+
+
+def side_by_side(records: DataFrame, blocks: Sequence[tuple[DataFrame, int]], needed: Sequence[int] = ()) -> tuple[DataFrame, int]:
+    """``records`` with the features of all ``blocks``, each behind the one before; those without a ``needed`` block are left out."""
+    offset, indices, values = 0, [], []
+    none = F.array()
+    for i, (block, size) in enumerate(blocks):
+        records = records.join(block.toDF("item_id", f"i{i}", f"v{i}"), "item_id", "inner" if i in needed else "left")
+        indices.append(F.transform(F.coalesce(f"i{i}", none.cast("array<int>")), partial(add, offset)))
+        values.append(F.coalesce(f"v{i}", none.cast("array<double>")))
+        offset += size
+    return records.withColumn("indices", F.concat(*indices)).withColumn("values", F.concat(*values)), offset
+
+
+class LinearClassifier:
+    """A linear classifier fitted on the training records of some feature blocks."""
+
+    def __init__(self, text: TextFeatures, experiment: str, blocks: Sequence[tuple[DataFrame, int]], needed: Sequence[int] = (),
+                 loss: str = linear.HINGE, rows_per_partition: int = 50_000):
+        records, size = side_by_side(text.records.select("item_id", "split", "label"), blocks, needed)
+        self.experiment, self.rows = experiment, materialize(records.select("item_id", "split", "label", "indices", "values"))
+        train = self.rows.where("split = 'train'")
+        # Every pass is a job over these rows: few for small tables, more as they grow.
+        parts = max(min(8, train.sparkSession.sparkContext.defaultParallelism), -(-train.count() // rows_per_partition))
+        train = (train.join(F.broadcast(text.labels), "label").select("class_index", "class_weight", "indices", "values")
+                 .repartition(parts).persist())
+        names = [r.label for r in text.labels.orderBy("class_index").collect()]
+        self.model = linear.LinearModel(linear.fit(train, size, len(names), loss), names)
+        train.unpersist()
+
+    def predict(self, splits: Sequence[str] = ("valid", "test")) -> DataFrame:
+        found = self.model.predict(self.rows.where(F.col("split").isin(*splits)), ["item_id", "split", "label"])
+        return found.select(F.lit(self.experiment).alias("experiment"), "*")
+
+
+PREDICTED = ["experiment", "item_id", "split", "label", "prediction"]
+
+
+def svm_words(text: TextFeatures) -> LinearClassifier:
+    return LinearClassifier(text, WORD_EXPERIMENT, [text.words])
+
+
+def svm_words_and_characters(text: TextFeatures) -> LinearClassifier:
+    return LinearClassifier(text, WORD_CHAR_EXPERIMENT, [text.words, text.characters])
+
+
+def svm_vectors(text: TextFeatures, vectors: DataFrame, model_name: str) -> LinearClassifier:
+    return LinearClassifier(text, f"{model_name}_description_dense__linear_svm", [dense_block(vectors, model_name)], needed=[0])
+
+
+def svm_all(text: TextFeatures, vectors: DataFrame, model_name: str) -> LinearClassifier:
+    return LinearClassifier(text, f"tfidf_plus_{model_name}_description_dense__linear_svm",
+                            [text.words, text.characters, dense_block(vectors, model_name)], needed=[2])
+
+
+def encoder_names(vectors: DataFrame) -> list[str]:
+    return [r.model_name for r in vectors.select("model_name").distinct().orderBy("model_name").collect()]
+
+
+def svm_tfidf(split_recs: DataFrame) -> DataFrame:
+    """Balanced one-vs-rest linear SVM on word TF-IDF, and on word plus char TF-IDF."""
+    text = TextFeatures(split_recs)
+    return svm_words(text).predict().unionByName(svm_words_and_characters(text).predict()).select(*PREDICTED)
+
+
+def svm_embeddings(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The same SVM on each encoder's cached dense vectors."""
-    models = [r.model_name for r in vectors.select("model_name").distinct().orderBy("model_name").collect()]
-    out = None
-    for m in models:
-        vec = usable_vectors(vectors).where(F.col("model_name") == m)
-        data = (split_recs.select("item_id", "split", "label").join(vec, "item_id")
-                .select("item_id", "split", "label",
-                        array_to_vector(F.col("embedding").cast("array<double>")).alias("features")))
-        preds = train_linear_svm(data, split_recs, f"{m}_description_dense__linear_svm", max_iter, stacked)
-        out = preds if out is None else out.unionByName(preds)
-    return out
-
-
-def svm_hybrid(split_recs: DataFrame, vectors: DataFrame, max_iter: int = 50) -> DataFrame:
+    text = TextFeatures(split_recs)
+    return reduce(DataFrame.unionByName, [svm_vectors(text, vectors, m).predict() for m in encoder_names(vectors)]).select(*PREDICTED)
+
+
+def svm_hybrid(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The same SVM on word + char TF-IDF + an encoder's dense vector, per encoder."""
-    models = [r.model_name for r in vectors.select("model_name").distinct().orderBy("model_name").collect()]
-    out = None
-    for m in models:
-        feats, size = combine_features(split_recs, vectors, m)
-        with_vec = usable_vectors(vectors).where(F.col("model_name") == m).select("item_id")
-        data = assemble(feats, size, split_recs.join(with_vec, "item_id"))
-        preds = train_linear_svm(data, split_recs, f"tfidf_plus_{m}_description_dense__linear_svm", max_iter)
-        out = preds if out is None else out.unionByName(preds)
-    return out
-
-
-def logistic_classifier(split_recs: DataFrame, max_iter: int = 100) -> DataFrame:
+    text = TextFeatures(split_recs)
+    return reduce(DataFrame.unionByName, [svm_all(text, vectors, m).predict() for m in encoder_names(vectors)]).select(*PREDICTED)
+
+
+def logistic_classifier(split_recs: DataFrame) -> DataFrame:
     """Balanced multinomial logistic regression on word TF-IDF, with the predicted label's probability."""
-    feats, size = combine_features(split_recs, use_char=False)
-    return _fit_predict(assemble(feats, size, split_recs), split_recs, _logreg(max_iter),
-                        LOGREG_EXPERIMENT, with_probability=True)
+    text = TextFeatures(split_recs)
+    return LinearClassifier(text, LOGREG_EXPERIMENT, [text.words], loss=linear.SOFTMAX).predict()
 
 
 def _recs(spark, tables_dir):

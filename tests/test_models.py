@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.plans import classifiers, mlp
+from storelens.operators import linear
+from storelens.plans import classifiers, experiments, mlp
 from storelens.plans.retrieval import split_records
+from storelens.session import new_work_dir
 from storelens.sources.catalog import read_catalog_table
 from storelens.sources.tables import read_table
 
@@ -60,10 +62,73 @@ def test_word_tfidf_rows_are_unit_length(spark, inputs):
     assert norms and np.allclose([r.n for r in norms], 1.0)
 
 
-def test_embedding_svm_both_fits_beat_majority(spark, inputs):
+def test_embedding_and_hybrid_svm_beat_majority(spark, inputs):
     recs, vectors = inputs
     majority = _majority(recs)
     one_vector = vectors.where(F.col("model_name") == "mini-sent-ko-256")
-    for stacked in (True, False):
-        accs = _test_accuracy(classifiers.svm_embeddings(recs, one_vector, stacked=stacked))
-        assert accs and all(a >= majority + 0.25 for a in accs.values())
+    embedding, hybrid = (_test_accuracy(f(recs, one_vector)) for f in (classifiers.svm_embeddings, classifiers.svm_hybrid))
+    assert embedding and all(a >= majority + 0.25 for a in embedding.values())
+    assert hybrid and all(a >= majority + 0.25 for a in hybrid.values())
+
+
+def test_linear_fit_finds_the_least_loss(spark):
+    """The slope all but vanishes at the fitted weights, and nearby weights are worse."""
+    random = np.random.default_rng(2)
+    points = random.standard_normal((300, 6)) + np.repeat(np.eye(3, 6) * 2, 100, axis=0)
+    rows = spark.createDataFrame([(i // 100, 1.0 + i % 2, [0, 2, 3, 5], x[[0, 2, 3, 5]].tolist()) for i, x in enumerate(points)],
+                                 "class_index int, class_weight double, indices array<int>, values array<double>").repartition(3).cache()
+
+    def objective(w, loss):
+        x = points * np.isin(np.arange(6), [0, 2, 3, 5])
+        y, weight, found = np.repeat(range(3), 100), 1.0 + np.arange(300) % 2, x @ w[:, :-1].T + w[:, -1]
+        if loss == linear.HINGE:
+            sign = np.where(y[:, None] == range(3), 1, -1)
+            return 0.5 * (w**2).sum() + (weight[:, None] * np.maximum(0, 1 - sign * found)**2).sum()
+        log = found - np.log(np.exp(found).sum(axis=1, keepdims=True))
+        return 0.5 * (w[:, :-1]**2).sum() - (weight * log[np.arange(300), y]).sum()
+    for loss in (linear.HINGE, linear.SOFTMAX):
+        w = linear.fit(rows, 6, 3, loss, tolerance=1e-6)
+        least = objective(w, loss)
+        assert all(objective(w + 1e-3 * random.standard_normal(w.shape), loss) > least for _ in range(20))
+    rows.unpersist()
+
+
+def test_experiments_are_reused_until_their_inputs_change(spark, inputs, monkeypatch):
+    recs, vectors = inputs
+    replies = spark.createDataFrame([], "item_id string, model_name string, task string, attempt int, reply string, error string, replied_at timestamp")
+    trained = []
+    # Items without a vector must not make vector experiments run again.
+    some = vectors.where(F.xxhash64("item_id") % 20 != 0)
+
+    def fake(name):
+        def make(text, *args):
+            trained.append(name)
+            predict = lambda splits: recs.where(F.col("split").isin(*splits)).select(
+                F.lit(name).alias("experiment"), "item_id", "split", "label", F.col("label").alias("prediction"))
+            return type("Fitted", (), {"predict": staticmethod(predict)})
+        return make
+    for name in ("svm_words", "svm_words_and_characters", "svm_vectors"):
+        monkeypatch.setattr(classifiers, name, fake(name))
+    folder = new_work_dir(spark, "t")
+
+    def run(recs, vectors):
+        trained.clear()
+        preds, index = experiments.saved_predictions(experiments.Data(recs, vectors, replies), ("tfidf", "embedding"), folder)
+        assert preds.count() == 4 * recs.where("split <> 'train'").count() and all(r.seconds > 0 for r in index.collect())
+        return sorted(trained)
+    assert run(recs, some) == ["svm_vectors"] * 2 + ["svm_words", "svm_words_and_characters"]
+    assert run(recs, some.repartition(3)) == []
+    other = some.withColumn("max_length", F.when(F.col("model_name") == "e5-style-base", 7).otherwise(F.col("max_length")))
+    assert run(recs, other) == ["svm_vectors"]
+    changed = recs.withColumn("title", F.when(F.col("split") == "test", F.concat("title", F.lit("!"))).otherwise(F.col("title")))
+    assert len(run(changed, some)) == 4
+
+
+def test_all_families_are_ranked_and_timed(spark, sf_dir):
+    job = experiments.classify_experiments_job(spark, sf_dir).collect()
+    board = experiments.model_leaderboard_job(spark, sf_dir).collect()
+    assert {r.family for r in board} == set(experiments.FAMILIES) and {r.experiment for r in board} == {r.experiment for r in job}
+    assert [r.rank for r in board] == list(range(1, len(board) + 1)) and all(r.ms_per_sample > 0 for r in board)
+    assert sum(r.is_baseline for r in board) == 1
+    best = experiments.compare_classifiers_job(spark, sf_dir).collect()
+    assert len(best) == 1 and best[0].experiment in (classifiers.WORD_EXPERIMENT, classifiers.WORD_CHAR_EXPERIMENT)
