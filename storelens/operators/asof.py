@@ -21,6 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Places of the filter that tells which keys the left side may have: 2 MB, whatever the input's size.
+FILTER_BITS = 1 << 24
+# Bits in one value of ``bitmap_construct_agg``.
+MAP_BITS = 1 << 15
+
 _SIDE_CARRY, _SIDE_LEFT, _SIDE_RIGHT = -1, 0, 1
 
 
@@ -30,6 +35,22 @@ def time_bucket(ts: Column, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("long")
 
 
+def with_known_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose keys ``others`` lacks.
+
+    A Bloom filter of fixed size is sent to all tasks, so rows stay where they
+    are and a busy key isn't brought together. With very many keys it fills up
+    and lets more rows through.
+    """
+    place = F.pmod(F.xxhash64(*[F.col(k).cast(others.schema[k].dataType) for k in keys]), F.lit(FILTER_BITS))
+    maps = (others.select(place.alias("place")).groupBy(F.floor(F.col("place") / MAP_BITS).alias("__map"))
+            .agg(F.bitmap_construct_agg(F.col("place") % MAP_BITS).alias("__bits")))
+    at = place % MAP_BITS
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(maps), F.floor(place / MAP_BITS) == F.col("__map"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("__map", "__bits"))
+
+
 def latest_earlier_match(left: DataFrame, right: DataFrame, keys: Sequence[str],
                          right_keys: Sequence[str], left_ts: str, right_ts: str,
                          payload: dict[str, Column], match_col: str = "match",
@@ -53,9 +74,9 @@ def latest_earlier_match(left: DataFrame, right: DataFrame, keys: Sequence[str],
               .where(F.lit(True) if not right_keys else
                      _all_not_null([F.col(rk) for rk in right_keys] + [F.col(right_ts)]))
               .select(*rkey_cols, F.col(right_ts).alias("__ts"), match_type.alias("__v"))
-              .withColumn(bucket, time_bucket(F.col("__ts"), bucket_hours))
-              # Right rows whose keys no left row has can't match and need no sorting.
-              .join(left.select(*keys).distinct(), keys, "left_semi"))
+              .withColumn(bucket, time_bucket(F.col("__ts"), bucket_hours)))
+    # Right rows whose keys no left row has can't match and need no sorting.
+    rights = with_known_keys(rights, left, keys)
     lefts = (left
              .select(*[F.col(k) for k in keys], F.col(left_ts).alias("__ts"),
                      F.struct(*[F.col(c) for c in left_cols]).alias("__row"))

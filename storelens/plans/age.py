@@ -16,6 +16,7 @@ from storelens.functions.bands import (TARGET_BANDS, UNCATEGORISED, UNDETERMINED
                                        price_band_order, target_band)
 from storelens.functions.rounding import mean_half_even, pct_half_even
 from storelens.plans.summaries import zero_long
+from storelens.session import materialize
 from storelens.sources.store import save_report
 from storelens.sources.tables import Tables
 
@@ -56,7 +57,10 @@ def age_distribution(spark: SparkSession, users: DataFrame) -> DataFrame:
 
 def age_band_summary(spark: SparkSession, users: DataFrame, events: DataFrame,
                      orders: DataFrame) -> DataFrame:
-    """Eight rows: users, active users, buyers, orders, revenue, buyer rate and order value per band."""
+    """Eight rows: users, active users, buyers, orders, revenue, buyer rate and order value per band.
+
+    ``events`` may be the log or its ``activity``.
+    """
     known = known_age_users(users)
     visitors = known.groupBy("age_band").agg(F.count_distinct("user_id").alias("visitors"))
     active = (events.select("user_id").distinct().join(known, "user_id")
@@ -74,9 +78,22 @@ def age_band_summary(spark: SparkSession, users: DataFrame, events: DataFrame,
             .orderBy("__pos").drop("__pos"))
 
 
-def _band_hour_counts(facts: DataFrame, known: DataFrame) -> DataFrame:
-    per_user_hour = (facts.groupBy("user_id", hour_of_day(F.col("timestamp")).alias("hour"))
-                     .agg(F.count(F.lit(1)).alias("n")))
+def activity(events: DataFrame) -> DataFrame:
+    """Events counted per user, hour of day and goods, with their interest in tenths (NULL if none carries any).
+
+    Every event table of the age analysis follows from it, so the log is read once.
+    """
+    name = F.col("event_name")
+    return (events.groupBy("user_id", hour_of_day(F.col("timestamp")).alias("hour"), F.col("event_goods_id").alias("goods_id"))
+            .agg(F.count("*").alias("n"), F.sum(F.when(is_weighted_event(name), interest_tenths(name))).alias("tenths")))
+
+
+def orders_by_user_hour(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("user_id", hour_of_day(F.col("timestamp")).alias("hour")).agg(F.count("*").alias("n"))
+
+
+def _band_hour_counts(counted: DataFrame, known: DataFrame) -> DataFrame:
+    per_user_hour = counted.groupBy("user_id", "hour").agg(F.sum("n").alias("n"))
     return (per_user_hour.join(known, "user_id").groupBy("age_band", "hour")
             .agg(F.sum("n").alias("n")))
 
@@ -87,19 +104,19 @@ def _band_hour_grid(spark: SparkSession) -> DataFrame:
 
 def age_hour_heatmap(spark: SparkSession, users: DataFrame, orders: DataFrame) -> DataFrame:
     """Order counts on the full 8 x 24 grid of target band and hour of day."""
-    counts = _band_hour_counts(orders, known_age_users(users))
+    counts = _band_hour_counts(orders_by_user_hour(orders), known_age_users(users))
     return (_band_hour_grid(spark).join(counts, ["age_band", "hour"], "left")
             .select("__pos", "age_band", "hour", F.coalesce("n", F.lit(0)).cast("long").alias("orders"))
             .orderBy("__pos", "hour").drop("__pos"))
 
 
-def age_peak_hours(spark: SparkSession, users: DataFrame, events: DataFrame,
+def age_peak_hours(spark: SparkSession, users: DataFrame, active: DataFrame,
                    orders: DataFrame) -> DataFrame:
     """Busiest event hour and order hour per band; ties and empty bands give the earliest hour."""
     known = known_age_users(users)
     grid = _band_hour_grid(spark)
-    ev = _band_hour_counts(events, known).withColumnRenamed("n", "ne")
-    od = _band_hour_counts(orders, known).withColumnRenamed("n", "no")
+    ev = _band_hour_counts(active, known).withColumnRenamed("n", "ne")
+    od = _band_hour_counts(orders_by_user_hour(orders), known).withColumnRenamed("n", "no")
     dense = grid.join(ev, ["age_band", "hour"], "left").join(od, ["age_band", "hour"], "left")
     return (dense.groupBy("__pos", "age_band")
             .agg(_peak_hour("ne").alias("peak_activity_hour"), _peak_hour("no").alias("peak_order_hour"))
@@ -115,13 +132,12 @@ def _display_score(tenths) -> F.Column:
     return F.format_number(tenths / 10.0, 1)
 
 
-def age_top_categories(spark: SparkSession, users: DataFrame, events: DataFrame,
+def age_top_categories(spark: SparkSession, users: DataFrame, active: DataFrame,
                        goods: DataFrame, top: int = 3) -> DataFrame:
     """Top three categories by weighted interest per band, as ``name (1,234.5)`` text."""
     known = known_age_users(users)
-    per_pair = (events.where(is_weighted_event(F.col("event_name")) & F.col("event_goods_id").isNotNull())
-                .groupBy("user_id", F.col("event_goods_id").alias("goods_id"))
-                .agg(F.sum(interest_tenths(F.col("event_name"))).alias("tenths")))
+    per_pair = (active.where("tenths is not null and goods_id is not null")
+                .groupBy("user_id", "goods_id").agg(F.sum("tenths").alias("tenths")))
     scored = (per_pair.join(known, "user_id")
               .join(goods.select("goods_id", "category"), "goods_id", "left")
               .groupBy("age_band", F.coalesce(F.col("category"), F.lit(UNCATEGORISED)).alias("category"))
@@ -180,12 +196,14 @@ def _band_place() -> F.Column:
 
 
 def age_band_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = _summary(spark, tables_dir)
-    wide = summary
-    for details in (age_peak_hours_job, age_top_categories_job, age_top_price_band_job):
-        wide = wide.join(details(spark, tables_dir), "age_band", "left")
-    save_report(age_hour_heatmap_job(spark, tables_dir), "age_hour_heatmap")
-    save_report(age_distribution_job(spark, tables_dir), "age_distribution")
+    t = Tables(spark, tables_dir)
+    users, orders, active = t.user_info, t.order_info, materialize(activity(t.user_event_logs))
+    summary = wide = age_band_summary(spark, users, active, orders)
+    for details in (age_peak_hours(spark, users, active, orders), age_top_categories(spark, users, active, t.goods_info),
+                    age_top_price_band(spark, users, orders)):
+        wide = wide.join(details, "age_band", "left")
+    save_report(age_hour_heatmap(spark, users, orders), "age_hour_heatmap")
+    save_report(age_distribution(spark, users), "age_distribution")
     return save_report(wide, "age_band_summary").select(*summary.columns).orderBy(_band_place())
 
 
@@ -196,12 +214,12 @@ def age_hour_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def age_peak_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return age_peak_hours(spark, t.user_info, t.user_event_logs, t.order_info)
+    return age_peak_hours(spark, t.user_info, activity(t.user_event_logs), t.order_info)
 
 
 def age_top_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return age_top_categories(spark, t.user_info, t.user_event_logs, t.goods_info)
+    return age_top_categories(spark, t.user_info, activity(t.user_event_logs), t.goods_info)
 
 
 def age_top_price_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:

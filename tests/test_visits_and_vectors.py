@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.plans import keywords, retrieval, shops, visits
+from storelens.operators.asof import with_known_keys
+from storelens.plans import keywords, purchases, retrieval, shops, views, visits
 from storelens.session import new_work_dir
 from storelens.sources.action_db import column_counts, read_typed_csv
 from storelens.sources.store import kept_folder
@@ -16,6 +17,7 @@ from tests.conftest import assert_same_rows, duck_for
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 @pytest.mark.parametrize("job, sql", [
     (visits.user_sessions_job, visits.USER_SESSIONS_SQL), (visits.wishlist_conversion_job, visits.WISHLIST_CONVERSION_SQL),
+    (purchases.attribution_delay_job, purchases.ATTRIBUTION_DELAY_SQL), (purchases.buyer_retention_job, purchases.BUYER_RETENTION_SQL),
     (keywords.keyword_daily_trend_job, keywords.KEYWORD_DAILY_TREND_SQL),
     (retrieval.merge_new_vectors_job, retrieval.MERGE_NEW_VECTORS_SQL)])
 def test_equals_reference_sql(spark, request, folder, job, sql):
@@ -23,6 +25,17 @@ def test_equals_reference_sql(spark, request, folder, job, sql):
     assert_same_rows(job(spark, path), duck_for(path), sql)
 
 
+def test_key_filter_keeps_every_match_and_moves_no_views(spark, sf_dir):
+    rows = spark.range(20_000).select(F.col("id").alias("k"), F.lit("x").alias("s"))
+    kept = {r.k for r in with_known_keys(rows, rows.where("k % 100 = 0").select(F.col("k").cast("int"), "s"), ["k", "s"]).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 220
+    t = Tables(spark, sf_dir)
+    plan = views.last_touch(t.order_info, t.user_event_logs)._jdf.queryExecution().executedPlan().toString()
+    # Only one row per key and day may be brought together by key alone.
+    by_key = [x for x in plan.splitlines() if "Exchange hashpartitioning(user_id" in x and "__bucket" not in x]
+    assert len(by_key) == 1, by_key
+
+
 def test_weekly_orders_add_up_to_the_shop_report(spark, sf_dir):
     t = Tables(spark, sf_dir)
     weekly = shops.shop_weekly_trend(t.order_info, t.shop_info, t.user_info).fillna("-", "shop_name").toPandas()
