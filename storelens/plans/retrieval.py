@@ -20,7 +20,7 @@ from storelens.functions.udfs import reply_text
 from storelens.plans.replies import allowed_labels, resolve_label
 from storelens.sources.catalog import read_catalog_table
 from storelens.session import materialize
-from storelens.sources.store import save_report
+from storelens.sources.store import read_current, save_report, write_version
 from storelens.sources.tables import read_table
 
 CONFIG = ["model_name", "normalized", "e5_prefix", "max_length"]
@@ -129,12 +129,20 @@ def complete_models(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def embedding_refresh(records: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Records lacking a usable cached vector, per encoder configuration, with the text to encode."""
+    """Records lacking a usable cached vector, per encoder configuration, with the text to encode.
+
+    Where ``vectors`` come from ``read_vector_store``, a vector of another text
+    than the record's present one counts as missing.
+    """
     configs = vectors.select(*CONFIG).distinct()
-    texts = model_input_text(records, vectors)
+    texts = model_input_text(records, vectors).withColumn("text_hash", F.xxhash64("encoder_text"))
     usable = usable_vectors(vectors, CONFIG).select("item_id", *CONFIG)
+    keys = ["item_id", *CONFIG]
+    if "text_hash" in vectors.columns:
+        same = vectors.join(texts.select("item_id", "model_name", F.col("text_hash").alias("now")), ["item_id", "model_name"])
+        usable = usable.join(same.where("text_hash is null or text_hash = now").select(*keys), keys, "left_semi")
     return (texts.join(configs, "model_name")
-            .join(usable, ["item_id", *CONFIG], "left_anti")
+            .join(usable, keys, "left_anti")
             .select(*CONFIG, "item_id", "encoder_text"))
 
 
@@ -144,15 +152,42 @@ def merge_new_vectors(vectors: DataFrame, new: DataFrame) -> DataFrame:
     Usable are vectors as long as most of the model's stored ones, or of its
     new ones where it has none. At equal times a new vector replaces a stored
     one, and the highest ``vector_id`` counts. Merging again changes nothing.
+    Hashes of the encoded texts stay with their vectors if both tables have them.
     """
+    kept = ["embedding", "encoded_at", *(["text_hash"] if "text_hash" in vectors.columns else [])]
     rows = vectors.withColumn("vector_id", F.lit(None).cast("long")).unionByName(new)
     lengths = (vector_lengths(vectors).withColumnRenamed("dim", "stored")
                .join(vector_lengths(new).withColumnRenamed("dim", "added"), "model_name", "full")
                .select("model_name", F.coalesce("stored", "added").alias("dim")))
     return (rows.join(lengths, "model_name").where(F.size("embedding") == F.col("dim"))
             .groupBy(*CONFIG, "item_id")
-            .agg(F.max_by(F.struct("embedding", "encoded_at"), F.struct("encoded_at", "vector_id", "embedding")).alias("v"))
-            .select(*CONFIG, "item_id", "v.embedding", "v.encoded_at"))
+            .agg(F.max_by(F.struct(*kept), F.struct("encoded_at", "vector_id", "embedding")).alias("v"))
+            .select(*CONFIG, "item_id", *[f"v.{c}" for c in kept]))
+
+
+def read_vector_store(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The vectors last written by ``update_vector_store``, one row per key, for every function that takes vectors."""
+    return read_current(spark, folder)
+
+
+def update_vector_store(folder: str, records: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge ``new`` vectors, encoded from the present texts of ``records``, into the store in ``folder``.
+
+    The store has one row per item and encoder configuration, with the hash of
+    the text that was encoded, so a text that changes later is encoded again.
+    Vectors of items without a record have no hash. A new version becomes
+    current once it is written whole; a store that doesn't exist yet is made.
+    """
+    spark = records.sparkSession
+    hashes = model_input_text(records, new).select("item_id", "model_name", F.xxhash64("encoder_text").alias("text_hash"))
+    if "vector_id" not in new.columns:
+        new = new.withColumn("vector_id", F.lit(None).cast("long"))
+    new = new.join(hashes, ["item_id", "model_name"], "left").select("vector_id", *CONFIG, "item_id", "embedding", "encoded_at", "text_hash")
+    stored = read_vector_store(spark, folder)
+    if stored is None:
+        stored = new.drop("vector_id").limit(0)
+    write_version(merge_new_vectors(stored, new), folder)
+    return read_vector_store(spark, folder)
 
 
 def _split_vectors(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +32,19 @@ def build_session(app_name: str = "storelens", master: str | None = None,
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to all executors, where Python functions of its jobs need it.
+
+    Not needed where it is installed on every machine or passed with ``--py-files``.
+    """
+    folder = tempfile.mkdtemp()  # Spark copies the archive from here to the executors
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.addPyFile(shutil.make_archive(f"{folder}/storelens", "zip", root, "storelens"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -62,6 +62,33 @@ def test_refresh_keeps_configurations_apart(spark):
     assert [(r.item_id, r.max_length) for r in got] == [("b", 256)]
 
 
+def test_vector_store_asks_for_new_and_changed_texts_only(spark):
+    # Made-up items; the encoder returns made-up vectors.
+    def records(**titles):
+        return spark.createDataFrame([(i, t, "d", s, "x") for s, (i, t) in zip(["train", "valid", "test"], titles.items())],
+                                     "item_id string, title string, description string, split string, label string")
+
+    def encode(items, day):
+        rows = [(i, "m", True, False, 128, [float(day), 1.0], dt.datetime(2026, 9, day)) for i in items]
+        return spark.createDataFrame(rows, "item_id string, model_name string, normalized boolean, e5_prefix boolean, "
+                                           "max_length int, embedding array<float>, encoded_at timestamp_ntz")
+
+    def listed(recs):
+        return sorted(r.item_id for r in retrieval.embedding_refresh(recs, retrieval.read_vector_store(spark, folder)).collect())
+    folder, first = new_work_dir(spark, "t"), records(a="one", b="two", c="three")
+    assert retrieval.read_vector_store(spark, folder) is None
+    retrieval.update_vector_store(folder, first, encode("ab", 1))
+    assert listed(first) == ["c"]
+    retrieval.update_vector_store(folder, first, encode("c", 2))
+    assert listed(first) == []
+    later = records(a="one", b="two changed", c="three")
+    assert listed(later) == ["b"]
+    store = retrieval.update_vector_store(folder, later, encode("b", 3))
+    assert listed(later) == [] and store.count() == 3
+    assert retrieval.complete_models(later, store).first().complete
+    assert {r.query_id: r.neighbor_id for r in retrieval.knn_join(later, store).collect()} == {"b": "a", "c": "a"}
+
+
 def test_prompts_hold_examples_but_not_the_answer(spark):
     # Made-up products; the query's own label occurs nowhere else.
     rows = [("q", "valid", "t {q}", "d\\q", "own"), ("a", "train", "ta", "da", "x"), ("b", "train", "tb", "db", "y")]
