@@ -107,6 +107,9 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFrame
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links, for every document.
 
+    ``text_key``, a hash of the text, tells rows without an id apart, and
+    ``root`` their components.
+
     Words are cut at white space with A-Z in lower case; texts of fewer words
     than a shingle are one shingle, null and blank texts have fingerprint 0 and
     are linked like any other. Repeated rows are near duplicates; rows without
@@ -115,28 +118,35 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     @F.arrow_udf(LongType())
     def of(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(x.as_py() or b"", words) for x in texts.cast(pa.binary())], pa.int64())
-    rows = stored(docs.select("doc_id", of("text").alias("fingerprint")))
+    rows = stored(docs.select("doc_id", of("text").alias("fingerprint"), F.xxhash64("text").alias("text_key")))
     # Equal fingerprints are one node, so copies are never compared with each other.
     nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = components(near_links(nodes.select("fingerprint"), max_bits))
     placed = (nodes.join(roots, nodes.fingerprint == roots.node, "left")
               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = stored(placed.join(named, "root").select("fingerprint", "component_id"))
-    return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = stored(placed.join(named, "root").select("fingerprint", "component_id", "root"))
+    return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key", "root")
 
 
 def keep_one(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, in the columns of ``docs``.
 
-    Rows without an id stay where no document with one is near; equal ones of
-    them, and repeated rows, stay once.
+    Of a group without any id, the one with the smallest text hash stays, and of
+    repeated rows one. What goes is settled by ids and hashes alone, and texts
+    are read once more to leave it out.
     """
-    kept = (near_duplicates(docs, words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("of")).distinct())
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    return (rows.join(kept, F.col("id").eqNullSafe(F.col("of")), "left_semi")
-            .dropDuplicates(["id", "text"]).select("doc.*"))
+    rows = stored(near_duplicates(docs, words, max_bits).groupBy("root", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+                  .agg((F.count("*") > 1).alias("repeated")))
+    first = stored(rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")))
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))
+    judged = rows.join(first, "root").withColumn("stays", stays)
+    repeated = stored(judged.where("stays and repeated").select("id", "key"))
+    gone = stored(judged.where("not stays").select("id", "key").unionByName(repeated))
+    texts = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of"), F.xxhash64("text").alias("text_key"))
+    same = F.col("of").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return (texts.join(gone, same, "left_anti")
+            .unionByName(texts.join(repeated, same, "left_semi").dropDuplicates(["of", "text_key"])).select("doc.*"))
 
 
 def near_duplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
