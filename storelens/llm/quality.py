@@ -19,6 +19,8 @@ from storelens.llm.common import SPACE, WORD, read_table, stored
 from storelens.session import materialize
 
 SYMBOLS = "[#*$%&|<>]"
+#: Cutoffs are multiples of 1 / STEPS.
+STEPS = 100
 #: Shares of a text, each from 0 to 1, that are high in junk.
 SHARES = ["symbols", "repeats", "same_lines", "shouts"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -86,12 +88,17 @@ def at_most(k: Column, n: Column, p: float) -> Column:
         (a["sum"] + F.exp(a["term"])).alias("sum")), lambda a: a["sum"])
 
 
-def safe_cutoffs(labelled: DataFrame, false_rejects: float = 0.02, error: float = 0.05, steps: int = 100) -> DataFrame:
-    """Per ``stratum``, the array ``rules`` of measures and the cutoffs above which a document is rejected.
+def step_of(share: Column) -> Column:
+    """The step a share lies on; cutoffs are set and applied by steps, so both round alike."""
+    return F.floor(share * STEPS).cast("int")
+
+
+def safe_cutoffs(labelled: DataFrame, false_rejects: float = 0.02, error: float = 0.05) -> DataFrame:
+    """Per ``stratum``, the array ``rules`` of measures and the steps from which on a document is rejected.
 
     ``labelled`` has the columns of ``measure`` and ``quality``, 1 for good
-    documents. With probability ``1 - error``, no rule rejects more than
-    ``false_rejects`` of a stratum's good documents. Of the safe cutoffs of a
+    documents. With probability ``1 - error``, the rules together reject at most
+    ``false_rejects`` of any stratum's good documents; each has an equal part of that. Of the safe cutoffs of a
     measure, the one that drops the most bad documents beyond good ones is
     taken, the loosest if several do. Too few labels give no rule.
     """
@@ -99,7 +106,7 @@ def safe_cutoffs(labelled: DataFrame, false_rejects: float = 0.02, error: float
                                  for s in SHARES])).alias("x")
     good = F.col("quality") == 1
     counts = (labelled.where("quality is not null and not base_failed").select("stratum", "quality", shares)
-              .groupBy("stratum", "x.measure", F.floor(F.col("x.share") * steps).cast("int").alias("step"))
+              .groupBy("stratum", "x.measure", step_of(F.col("x.share")).alias("step"))
               .agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad")))
     each = Window.partitionBy("stratum", "measure")
     looser = each.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
@@ -107,20 +114,21 @@ def safe_cutoffs(labelled: DataFrame, false_rejects: float = 0.02, error: float
             .withColumn("bad_over", F.coalesce(F.sum("bad").over(looser), F.lit(0)))
             .withColumn("n", F.sum("good").over(each))
             .withColumn("tests", len(SHARES) * F.size(F.collect_set(F.coalesce("stratum", F.lit(""))).over(Window.partitionBy()))))
-    risk = F.when(F.col("good_over") < false_rejects * F.col("n"), at_most(F.col("good_over"), F.col("n"), false_rejects))
+    limit = false_rejects / len(SHARES)
+    risk = F.when(F.col("good_over") < limit * F.col("n"), at_most(F.col("good_over"), F.col("n"), limit))
     passed = F.coalesce(risk <= error / F.col("tests"), F.lit(False))
     gain = F.col("bad_over") - F.col("good_over")
     return (over.withColumn("safe", F.min(passed).over(each.orderBy(F.desc("step"))))
             .where(F.col("safe") & (gain > 0))
             .groupBy("stratum", "measure").agg(F.max(F.struct(gain.alias("gain"), F.col("step"))).alias("best"))
             .groupBy("stratum").agg(F.collect_list(F.struct(
-                "measure", ((F.col("best.step") + 1) / steps).alias("cutoff"))).alias("rules")))
+                "measure", (F.col("best.step") + 1).alias("cutoff"))).alias("rules")))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``measured`` with ``kept``: false if the base rules or a cutoff of the document's stratum reject it."""
     shares = F.create_map(*[x for s in SHARES for x in (F.lit(s), F.col("shares")[s])])
-    over = F.exists("rules", lambda r: F.element_at(shares, r["measure"]) >= r["cutoff"])
+    over = F.exists("rules", lambda r: step_of(F.element_at(shares, r["measure"])) >= r["cutoff"])
     return (measured.join(cutoffs.withColumnRenamed("stratum", "of"), F.col("stratum").eqNullSafe(F.col("of")), "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(over, F.lit(False))).drop("of", "rules"))
 
@@ -133,13 +141,13 @@ def with_labels(measured: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, in the columns of ``docs``.
 
-    Measures of labelled documents set the cutoffs before all are judged, so
-    texts are never stored in between. Null and empty texts have under 50
-    words and go; repeated rows are judged alike.
+    Every text is measured once and stored with its measures. Those of labelled
+    documents set the cutoffs, so no text is shuffled. Null and empty texts have
+    under 50 words and go; repeated rows are judged alike.
     """
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = stored(safe_cutoffs(with_labels(measure(known, ["doc_id"]), labels)))
-    return judge(measure(docs), cutoffs).where("kept").select("doc.*")
+    measured = stored(measure(docs))
+    cutoffs = stored(safe_cutoffs(with_labels(measured, labels)))
+    return judge(measured, cutoffs).where("kept").select("doc.*")
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
