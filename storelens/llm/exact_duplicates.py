@@ -65,9 +65,10 @@ def duplicate_groups(docs: DataFrame, block: int = 16_384, place_bits: int = 12,
                  .agg(pair.alias("value")))
         level = stored(named(stored(pairs), place_bits))
         names = names.unionByName(level.where("left = 1"))
-    groups = (names.groupBy("n", "name")
-              .agg(F.count("*").alias("group_size"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
-              .where("group_size > 1"))
+    # Stored, so that Spark knows its size and leaves large groups where they are if it is small.
+    groups = stored(names.groupBy("n", "name")
+                    .agg(F.count("*").alias("group_size"), F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"))
+                    .where("group_size > 1"))
     members = names.join(groups, ["n", "name"]).select("row", "group_size", "first")
     return (cut.where(first).join(members, "row", "left")
             .select("doc", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
