@@ -229,6 +229,31 @@ def knn_classify(split_recs: DataFrame, vectors: DataFrame, k: int = 10) -> Data
                     F.col("query_id").alias("item_id"), "split", "label", "prediction"))
 
 
+def label_audit(records: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
+    """Records whose label no encoder's neighbours confirm, with the label on which all encoders agree instead.
+
+    The neighbours of a record are the ``k`` other records of highest inner
+    product, whatever their split. A record needs a vote from every encoder.
+    """
+    labels = records.select("item_id", "label")
+    placed = materialize(usable_vectors(vectors).select("item_id", "model_name", "embedding").join(labels.select("item_id"), "item_id"))
+    # A record may be among its own best k + 1; without it, at least k others remain.
+    w = Window.partitionBy("model_name", "query_id").orderBy("rank")
+    near = materialize(exact_top_k(placed, placed, k + 1).where("query_id <> neighbor_id")
+                       .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    no_label = records.sparkSession.range(1).select(F.lit(None).cast("string").alias("fallback"))
+    votes = (vote(near, labels, near.select("model_name", "query_id").distinct(), no_label)
+             .groupBy(F.col("query_id").alias("item_id"))
+             .agg(F.count("*").alias("votes"), F.min("prediction").alias("suggested_label"), F.max("prediction").alias("other")))
+    own = (near.join(labels.select(F.col("item_id").alias("query_id"), "label"), "query_id")
+           .join(labels.select(F.col("item_id").alias("neighbor_id"), F.col("label").alias("theirs")), "neighbor_id")
+           .groupBy(F.col("query_id").alias("item_id")).agg(F.count_if(F.col("label") == F.col("theirs")).cast("int").alias("own_label_neighbors")))
+    encoders = vectors.agg(F.count_distinct("model_name").alias("encoders"))
+    return (votes.crossJoin(F.broadcast(encoders)).where("votes = encoders and suggested_label = other")
+            .join(labels, "item_id").where("label <> suggested_label").join(own, "item_id")
+            .select("item_id", "label", "suggested_label", "own_label_neighbors"))
+
+
 def retrieve_examples(split_recs: DataFrame, vectors: DataFrame, k: int = 3) -> DataFrame:
     """Three train examples per query from its nearest neighbours, padded with blanks."""
     neighbors = knn_join(split_recs, vectors, k)
@@ -340,6 +365,11 @@ def knn_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_report(knn_classify(*_inputs(spark, tables_dir)), "predictions/knn", partition_by=["experiment", "split"])
 
 
+def label_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = materialize(labelled_records(read_catalog_table(spark, tables_dir)))
+    return label_audit(records, read_table(spark, tables_dir, "item_vectors"))
+
+
 def retrieve_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieve_examples(*_inputs(spark, tables_dir))
 

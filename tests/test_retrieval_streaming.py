@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators.knn import exact_top_k
+from storelens.operators.knn import exact_top_k, place
 from storelens.operators.vote import neighbor_vote
+from storelens.plans.retrieval import label_audit
 
 
 def test_exact_top_k_equals_brute_force(spark):
@@ -28,6 +29,60 @@ def test_exact_top_k_equals_brute_force(spark):
         assert [n for _, n in sorted(got[qid])] == [cid for _, cid in scored]
 
 
+def test_search_rules_out_cells_and_stays_exact(spark):
+    """Vectors in far-apart bundles: most cells are never searched, and no neighbour is lost."""
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(12, 8)) * 10
+    points = (np.repeat(middles, 50, axis=0) + rng.normal(size=(600, 8)) * 0.1).round(3)
+    points[7] = points[3] = points[580]  # copies under other ids
+    rows = [("m", f"i{i:03d}", x.tolist()) for i, x in enumerate(points)] + [("few", f"i{i}", [float(i), 1.0]) for i in range(3)]
+    table = spark.createDataFrame(rows, "model_name string, item_id string, embedding array<double>")
+    got = {}
+    for r in exact_top_k(table, table, 5, block_rows=25).orderBy("rank").collect():
+        got.setdefault((r.model_name, r.query_id), []).append(r.neighbor_id)
+    scores = np.einsum("qd,cd->qc", points, points)
+    for i in range(600):
+        assert got["m", f"i{i:03d}"] == [f"i{j:03d}" for j in np.lexsort((np.arange(600), -scores[i]))[:5]]
+    assert got["few", "i2"] == ["i2", "i1", "i0"]
+
+    _, cells = place(table.select(F.col("model_name").alias("group_key"), F.col("item_id").alias("id"), F.col("embedding").alias("vec")), 25)
+    cells = cells["m"]
+    searched = cells.first(points, 5)
+    others = cells.others(points, np.sort(scores, axis=1)[:, -5], searched)
+    assert cells.rows.sum() == 600 and np.mean([len(a) + len(b) for a, b in zip(searched, others)]) < len(cells.rows) / 2
+
+
+def test_label_audit_equals_plain_version(spark):
+    """Made-up records: one encoder's vectors follow the label, some labels are wrong."""
+    rng = np.random.default_rng(6)
+    middles = np.eye(3, 4) * 3
+    right = [i % 3 for i in range(90)]
+    label = {f"r{i:02d}": "ABC"[(c + (i % 10 == 0)) % 3] for i, c in enumerate(right)}
+    vectors = {(m, f"r{i:02d}"): (middles[c] + rng.normal(size=4) * 0.3).round(2).tolist()
+               for m in ("one", "two") for i, c in enumerate(right) if (m, i) != ("two", 20)}
+    records = spark.createDataFrame(list(label.items()), "item_id string, label string")
+    table = spark.createDataFrame([(i, m, True, False, 8, v) for (m, i), v in vectors.items()] * 2,
+                                  "item_id string, model_name string, normalized boolean, e5_prefix boolean, max_length int, embedding array<double>")
+    want = []
+    for item, own in label.items():
+        votes, same = set(), 0
+        for m in ("one", "two"):
+            if (m, item) not in vectors:
+                votes.add(None)
+                continue
+            near = sorted((-float(np.einsum("d,d->", vectors[m, item], v)), j) for (n, j), v in vectors.items() if n == m and j != item)[:10]
+            score = {}
+            for rank, (_, j) in enumerate(near, 1):
+                s, best, hits = score.get(label[j], (0, -rank, 0))
+                score[label[j]] = (s + 1 / (1 + rank), best, hits + 1)
+                same += label[j] == own
+            votes.add(max(score, key=score.get))
+        if len(votes) == 1 and votes != {own}:
+            want.append((item, own, votes.pop(), same))
+    assert len(want) >= 5
+    assert sorted(map(tuple, label_audit(records, table).collect())) == want
+
+
 def test_vote_rules(spark):
     nb = spark.createDataFrame(
         [("m", "q1", "a", 1), ("m", "q1", "b", 2), ("m", "q1", "b2", 3),
