@@ -44,6 +44,43 @@ def test_feed_forward_laws_and_accuracy(spark, inputs):
     assert sorted(map(tuple, preds.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_stopped_training_goes_on(spark, inputs):
+    """Two epochs and then two more, in the same folder, end where four in one go do."""
+    recs, vectors = inputs
+    parts, whole = new_work_dir(spark, "t"), new_work_dir(spark, "t")
+    mlp.train_mlp(recs, vectors, "e5-style-base", max_epochs=2, folder=parts)
+    table, best, last, _ = mlp.train_mlp(recs, vectors, "e5-style-base", max_epochs=4, folder=parts)
+    want_table, want_best, want_last, _ = mlp.train_mlp(recs, vectors, "e5-style-base", max_epochs=4, folder=whole)
+    assert table.orderBy("epoch").collect() == want_table.orderBy("epoch").collect()
+    assert all(np.array_equal(a, b) for a, b in zip(best + last, want_best + want_last, strict=True))
+
+
+def test_sums_over_partitions_equal_plain_sums(spark):
+    random = np.random.default_rng(4)
+    rows = [("train", part, place, 10 + part, 0.5, part, random.random(3 + place).tolist()) for part in range(7) for place in range(2)]
+    n, loss, steps, arrays = mlp._added_up(spark.createDataFrame(rows, mlp.PARTS).repartition(3), 3)["train"]
+    assert (n, loss, steps) == (sum(10 + p for p in range(7)), 3.5, 6)
+    for place in range(2):
+        assert np.allclose(arrays[place], np.sum([r[-1] for r in rows if r[2] == place], axis=0))
+
+
+def test_checkpoints_are_read_back_and_reported(spark, inputs, monkeypatch):
+    recs, vectors = inputs
+    folder = new_work_dir(spark, "t")
+    weights = mlp.saved_weights(recs, vectors, folder, max_epochs=3)
+    report = {(r.model_name, r.checkpoint): r for r in mlp.checkpoint_report(recs, vectors, weights).collect()}
+    assert len(report) == 2 * vectors.select("model_name").distinct().count()
+    for (model, checkpoint), r in report.items():
+        sizes = [32, 256, 256, 128, 128, len(r.label_classes)]
+        assert (r.input_dim, r.hidden_dims) == (32, sizes[1:-1]) and r.label_classes == sorted(r.label_classes)
+        assert r.weight_count == sum(a * b + b for a, b in zip(sizes, sizes[1:]))
+        epochs = {e.epoch: e.valid_macro_f1 for e in spark.read.parquet(f"{folder}/{model}/epochs").collect()}
+        assert len(epochs) == 3 and r.epoch == (3 if checkpoint == "last" else min(e for e in epochs if epochs[e] == max(epochs.values())))
+        assert r.valid_macro_f1 == pytest.approx(epochs[r.epoch])
+    monkeypatch.setattr(mlp, "train_mlp", None)  # nothing is trained again
+    assert mlp.saved_weights(recs, vectors, folder).count() == weights.count()
+
+
 def test_tfidf_svm_and_logistic_beat_majority(spark, inputs):
     recs, _ = inputs
     majority = _majority(recs)
