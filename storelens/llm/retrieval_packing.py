@@ -1,45 +1,81 @@
 """Pack documents into training sequences next to the documents most like them.
 
-Each task reads its part of the table in shards of bounded size. A shard has an
-inverted index with BM25 weights. A seed document asks it for unused neighbours,
-best first, and they fill the seed's window; the document that crosses the
-window's end is cut there and is the seed of the next one. So windows are full,
-and what remains at a shard's end goes into sequences as long as powers of two.
+Terms are weighted by BM25 with counts over the whole corpus. Documents are
+sorted by the terms that weigh most in them, which brings those that share rare
+terms together wherever they lay before, and are read in shards of bounded
+size. A shard has an inverted index. A seed document asks it for unused
+neighbours, best first, and they fill the seed's window; the document that
+crosses the window's end is cut there and is the seed of the next one. So
+windows are full, and what remains at a shard's end goes into sequences as long
+as powers of two.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storelens.llm.common import read_table
-from storelens.llm.tokens import WordBpe, shards, table
+from storelens.llm.common import read_table, stored
+from storelens.llm.tokens import WordBpe, packed, table
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
+#: Columns with the terms that weigh most in a document, most first.
+LEADING = ["term_1", "term_2", "term_3"]
+
+
+@dataclass(frozen=True)
+class Weights:
+    """How rare each term is among all documents, and how long these are on average."""
+
+    rarity: np.ndarray
+    mean_length: float
+    k: float = 1.2
+    b: float = 0.75
+
+    def of(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Terms, documents and BM25 weights, sorted by term and document; terms that tell nothing are left out."""
+        term, doc, times = occurrences(ids)
+        lengths = np.array([len(x) for x in ids])
+        rare = self.rarity[term]
+        weight = rare * times * (self.k + 1) / (times + self.k * (1 - self.b + self.b * lengths[doc] / self.mean_length))
+        return term[rare > 0], doc[rare > 0], weight[rare > 0]
+
+    def leading(self, ids: list[np.ndarray]) -> np.ndarray:
+        """For each document the terms that weigh most, -1 where it has too few."""
+        term, doc, weight = self.of(ids)
+        order = np.lexsort((term, -weight, doc))
+        term, doc = term[order], doc[order]
+        place = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        out = np.full((len(ids), len(LEADING)), -1, np.int32)
+        first = place < len(LEADING)
+        out[doc[first], place[first]] = term[first]
+        return out
+
+
+def occurrences(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term and document that has it, with how often, sorted by term and document."""
+    n = len(ids)
+    pairs, times = np.unique(np.concatenate(ids).astype(np.int64) * n + np.repeat(np.arange(n), [len(x) for x in ids]),
+                             return_counts=True)
+    return *np.divmod(pairs, n), times
 
 
 class Index:
-    """An inverted index of one shard: for each term the documents that have it, with BM25 weights."""
+    """An inverted index of one shard: for each term the documents that have it, with their weights."""
 
-    def __init__(self, ids: list[np.ndarray], k: float = 1.2, b: float = 0.75):
+    def __init__(self, ids: list[np.ndarray], weights: Weights):
         self.n = n = len(ids)
-        lengths = np.array([len(x) for x in ids])
-        pairs, times = np.unique(np.concatenate(ids).astype(np.int64) * n + np.repeat(np.arange(n), lengths),
-                                 return_counts=True)
-        term, doc = np.divmod(pairs, n)
-        found = np.bincount(term)
-        # A term in half of the documents or more tells nothing and weighs 0.
-        rare = np.maximum(np.log((n - found + 0.5) / (found + 0.5)), 0)[term]
-        weight = rare * times * (k + 1) / (times + k * (1 - b + b * lengths[doc] / lengths.mean()))
-        term, self.doc, self.weight = term[rare > 0], doc[rare > 0], weight[rare > 0]
-        self.first = np.searchsorted(term, np.arange(len(found) + 1))
+        term, self.doc, self.weight = weights.of(ids)
+        self.first = np.searchsorted(term, np.arange(len(weights.rarity) + 1))
         self.terms = term[np.argsort(self.doc, kind="stable")]
         self.terms_from = np.searchsorted(np.sort(self.doc), np.arange(n + 1))
 
@@ -53,9 +89,9 @@ class Index:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def arrange(ids: list[np.ndarray], window: int) -> list[int]:
+def arrange(ids: list[np.ndarray], window: int, weights: Weights) -> list[int]:
     """The order in which a shard's documents fill windows."""
-    index, unused, order, filled, next_seed = Index(ids), np.ones(len(ids), bool), [], 0, 0
+    index, unused, order, filled, next_seed = Index(ids, weights), np.ones(len(ids), bool), [], 0, 0
 
     def take(doc: int) -> int:
         unused[doc] = False
@@ -89,20 +125,86 @@ def pieces(ids: list[np.ndarray], order: list[int], window: int) -> dict[str, np
             "sequence_id": sequence, "offset": at - windows[sequence], "sequence_tokens": np.array(sizes)[sequence]}
 
 
+def token_table(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+    """``doc_id``, token ids as bytes with ``end`` behind them, and their number; null texts count as empty."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, close = table(WordBpe, tokenizer).encode, packed([end])
+        for batch in batches:
+            ids = [encode(text.as_py() or b"") + close for text in batch.column("text").cast(pa.binary())]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()), "ids": pa.array(ids, pa.binary()),
+                                              "doc_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())})
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, doc_tokens long")
+
+
+def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), np.uint32) for x in batch.column("ids")]
+
+
+def corpus_weights(tokens: DataFrame) -> Weights:
+    """Weights by the documents of ``tokens`` that have each term; as many numbers as the vocabulary has entries."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                new = np.bincount(occurrences(arrays(batch))[0], minlength=len(found))
+                new[:len(found)] += found
+                found = new
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.int32()), "n": pa.array(found[terms], pa.int64())})
+    n, mean = tokens.agg(F.count("*"), F.mean("doc_tokens")).first()
+    rows = tokens.select("ids").mapInArrow(run, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(max(rows["term"].to_pylist(), default=0) + 1)
+    found[rows["term"].to_numpy()] = rows["n"].to_numpy()
+    # A term in half of the documents or more tells nothing and weighs 0, and so does one that no two share.
+    rarity = np.where(found > 1, np.maximum(np.log((n - found + 0.5) / (found + 0.5)), 0), 0)
+    return Weights(rarity, mean or 1.0)
+
+
+def by_leading_terms(tokens: DataFrame, weights: Weights) -> DataFrame:
+    """``tokens`` sorted by the terms that weigh most; rows with the same ones are split between tasks if they are many."""
+    shared = tokens.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leading = shared.value.leading(arrays(batch))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(x) for x in leading.T]],
+                                                 names=[*batch.schema.names, *LEADING])
+    keyed = tokens.mapInArrow(run, "doc_id long, ids binary, doc_tokens long, " + ", ".join(f"{x} int" for x in LEADING))
+    order = [*LEADING, "doc_id", F.xxhash64("ids")]
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def pack_neighbours(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2,
                     shard_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
     ``docs`` has ``doc_id`` and ``text``. Null and empty texts are packed as the
     closing id alone, repeated rows as documents of their own, and an empty
-    table gives no rows. Sequences are numbered within each partition of the
-    input, so read the documents from files: a task that runs again then finds
-    the same rows. ``tokenizer`` is a path that every executor can open.
+    table gives no rows. Token ids are written to the shared working folder
+    once. ``tokenizer`` is a path that every executor can open.
     """
+    tokens = stored(token_table(docs, tokenizer, end))
+    weights = corpus_weights(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+        names, ids, total = [], [], 0
+        for batch in batches:
+            for name, doc in zip(batch.column("doc_id").to_pylist(), arrays(batch), strict=True):
+                names.append(name)
+                ids.append(doc)
+                total += len(doc)
+                if total >= shard_tokens:
+                    yield names, ids
+                    names, ids, total = [], [], 0
+        if names:
+            yield names, ids
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 32
-        for names, ids in shards(batches, table(WordBpe, tokenizer).encode, end, shard_tokens):
-            out = pieces(ids, arrange(ids, window), window)
+        for names, ids in shards(batches):
+            out = pieces(ids, arrange(ids, window, shared.value), window)
             doc = out.pop("doc")
             crc = [zlib.crc32(ids[d][s:s + n].tobytes()) for d, s, n in zip(doc, out["start"], out["length"], strict=True)]
             out["sequence_id"] += sequences
@@ -110,7 +212,7 @@ def pack_neighbours(docs: DataFrame, tokenizer: str, window: int = 4096, end: in
             columns = {"doc_id": pa.array([names[d] for d in doc], pa.int64()), "ids_crc32": pa.array(crc, pa.int64())}
             columns |= {k: pa.array(v, pa.int64()) for k, v in out.items()}
             yield pa.RecordBatch.from_pydict({k.split()[0]: columns[k.split()[0]] for k in PIECES.split(", ")})
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return by_leading_terms(tokens, weights).select("doc_id", "ids").mapInArrow(run, PIECES)
 
 
 def neighbour_packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
