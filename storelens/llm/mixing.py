@@ -53,6 +53,8 @@ def deal_blocks(shards: DataFrame, blocks: int) -> DataFrame:
     """
     def seats(quotient: float | Column) -> Column:
         return F.floor((F.col("share") / quotient + 1) / 2).cast("long")
+    if not blocks:
+        return shards.withColumn("granted", F.lit(0).cast("long"))
     # ``low`` grants at least all blocks and ``high`` too few; each pass narrows the span to a 32nd.
     low, high = 0.0, 2 * (shards.agg(F.max("share")).first()[0] or 0) + 1.0
     while True:
