@@ -12,6 +12,7 @@ as powers of two.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,8 +29,8 @@ from storelens.llm.tokens import WordBpe, packed, table
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_tokens long")
-#: Columns with the terms that weigh most in a document, most first.
-LEADING = ["term_1", "term_2", "term_3"]
+#: How many of the terms that weigh most in a document decide where it goes.
+LEADING = 3
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,15 @@ class Weights:
         return term[rare > 0], doc[rare > 0], weight[rare > 0]
 
     def leading(self, ids: list[np.ndarray]) -> np.ndarray:
-        """For each document the terms that weigh most, -1 where it has too few."""
+        """For each document one number that sorts by the terms that weigh most, most first; 0 stands for no term."""
         term, doc, weight = self.of(ids)
         order = np.lexsort((term, -weight, doc))
         term, doc = term[order], doc[order]
         place = np.arange(len(doc)) - np.searchsorted(doc, doc)
-        out = np.full((len(ids), len(LEADING)), -1, np.int32)
-        first = place < len(LEADING)
-        out[doc[first], place[first]] = term[first]
-        return out
+        out = np.zeros((len(ids), LEADING), np.int64)
+        first = place < LEADING
+        out[doc[first], place[first]] = term[first] + 1
+        return out @ (len(self.rarity) + 1) ** np.arange(LEADING - 1, -1, -1)
 
 
 def occurrences(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,19 +161,36 @@ def corpus_weights(tokens: DataFrame) -> Weights:
     return Weights(rarity, mean or 1.0)
 
 
-def by_leading_terms(tokens: DataFrame, weights: Weights) -> DataFrame:
-    """``tokens`` sorted by the terms that weigh most; rows with the same ones are split between tasks if they are many."""
+def by_leading_terms(tokens: DataFrame, weights: Weights, part_tokens: int, sample: int = 100_000) -> DataFrame:
+    """``tokens`` sorted by the terms that weigh most, in partitions of about ``part_tokens``.
+
+    About ``sample`` rows decide where partitions end. Documents with the same
+    leading terms are split between partitions if they are many.
+    """
+    n, total = tokens.agg(F.count("*"), F.sum("doc_tokens")).first()
+    parts = max(1, min(math.ceil((total or 0) / part_tokens), sample // 5))
     shared = tokens.sparkSession.sparkContext.broadcast(weights)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leading = shared.value.leading(arrays(batch))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(x) for x in leading.T]],
-                                                 names=[*batch.schema.names, *LEADING])
-    keyed = tokens.mapInArrow(run, "doc_id long, ids binary, doc_tokens long, " + ", ".join(f"{x} int" for x in LEADING))
-    order = [*LEADING, "doc_id", F.xxhash64("ids")]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leading(arrays(batch)))],
+                                                 names=[*batch.schema.names, "leading"])
+    columns = "doc_id long, ids binary, doc_tokens long, leading long"
+    rows = tokens.sample(min(1.0, sample / max(n, 1)), seed=1).mapInArrow(keys, columns).select("leading", "doc_tokens").toArrow().sort_by("leading")
+    filled = np.cumsum(rows["doc_tokens"].to_numpy())
+    at = np.searchsorted(filled, filled[-1:] * np.arange(1, parts) / parts)
+    ends = tokens.sparkSession.sparkContext.broadcast(rows["leading"].to_numpy()[at] if len(filled) else np.zeros(0, np.int64))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in keys(batches):
+            leading = batch.column("leading").to_numpy()
+            first, last = (np.searchsorted(ends.value, leading, side) for side in ("left", "right"))
+            # Several partitions that end with the same terms share the documents that have them.
+            mixed = np.array([zlib.crc32(str(x).encode()) for x in batch.column("doc_id").to_pylist()])
+            yield batch.append_column("part", pa.array(first + mixed % (last - first + 1), pa.int32()))
+    return (tokens.mapInArrow(placed, columns + ", part int").repartitionById(parts, "part")
+            .sortWithinPartitions("leading", "doc_id", F.xxhash64("ids")))
 
 
 def pack_neighbours(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2,
@@ -212,7 +230,7 @@ def pack_neighbours(docs: DataFrame, tokenizer: str, window: int = 4096, end: in
             columns = {"doc_id": pa.array([names[d] for d in doc], pa.int64()), "ids_crc32": pa.array(crc, pa.int64())}
             columns |= {k: pa.array(v, pa.int64()) for k, v in out.items()}
             yield pa.RecordBatch.from_pydict({k.split()[0]: columns[k.split()[0]] for k in PIECES.split(", ")})
-    return by_leading_terms(tokens, weights).select("doc_id", "ids").mapInArrow(run, PIECES)
+    return by_leading_terms(tokens, weights, 4 * shard_tokens).select("doc_id", "ids").mapInArrow(run, PIECES)
 
 
 def neighbour_packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
