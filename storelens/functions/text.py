@@ -61,29 +61,31 @@ def normalize_term(col: Column) -> Column:
     return remove_ws(F.lower(strip(col)))
 
 
-def replace_brackets(col: Column, pattern: str, terms: Column) -> Column:
-    """Keep a bracket's inner text (between spaces) only if it contains a term.
+def bracket_texts(col: Column, pattern: str) -> Column:
+    """The texts inside all brackets that ``pattern`` finds, as an array."""
+    return F.regexp_extract_all(col, F.lit(pattern), 1)
 
-    ``terms`` is an array column of normalised category terms. The text is
-    split around every bracket match and rebuilt with each match replaced.
+
+def replace_brackets(col: Column, pattern: str, kept: Column) -> Column:
+    """Put the text of a bracket between spaces if its place in the array ``kept`` is true, else one space.
+
+    The text is split around every bracket and rebuilt with each one replaced.
     """
-    pieces = F.split(col, pattern, -1)
-    # Each inner text is normalised once, not once for every term.
-    inners = F.transform(F.regexp_extract_all(col, F.lit(pattern), 1),
-                         lambda inner: F.struct(inner.alias("text"), normalize_term(inner).alias("term")))
-    replaced = F.transform(inners, lambda inner: F.when(
-        F.exists(terms, lambda t: F.contains(inner["term"], t)),
-        F.concat(F.lit(" "), inner["text"], F.lit(" "))).otherwise(F.lit(" ")))
-    return F.array_join(F.zip_with(pieces, replaced, lambda p, r: F.concat(
+    replaced = F.zip_with(bracket_texts(col, pattern), kept, lambda text, keep: F.when(
+        keep, F.concat(F.lit(" "), text, F.lit(" "))).otherwise(F.lit(" ")))
+    return F.array_join(F.zip_with(F.split(col, pattern, -1), replaced, lambda p, r: F.concat(
         F.coalesce(p, F.lit("")), F.coalesce(r, F.lit("")))), "")
 
 
-def clean_title(name: Column, terms: Column) -> Column:
-    """Product name cleaned for classification (see module constants for the rules)."""
-    t = strip(name)
-    t = replace_brackets(t, ROUND_BRACKET, terms)
-    t = replace_brackets(t, SQUARE_BRACKET, terms)
-    t = F.lower(t)
+def name_terms(texts: Column, terms: Column) -> Column:
+    """For each text, whether it contains one of the normalised ``terms``."""
+    # Each text is normalised once, not once for every term.
+    return F.transform(F.transform(texts, normalize_term), lambda text: F.exists(terms, lambda t: F.contains(text, t)))
+
+
+def clean_title(name: Column) -> Column:
+    """Product name without brackets cleaned for classification (see module constants for the rules)."""
+    t = F.lower(name)
     t = F.regexp_replace(t, PRODUCT_CODE, " ")
     t = F.regexp_replace(t, TITLE_SEPARATORS, " ")
     return collapse_ws(t)

@@ -2,8 +2,8 @@
 
 All cleaning is column expressions over the whole catalog. The category
 terms used to recognise category words in titles come from the catalog
-itself; they are collected into one array (the taxonomy is small, and its
-size is checked) and attached to every row.
+itself. A few are attached to every row as one array; more than that are
+joined to the parts of the texts in brackets.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.text import clean_description_after_decode, clean_title, normalize_term, strip
+from storelens.functions.text import (ROUND_BRACKET, SQUARE_BRACKET, bracket_texts, clean_description_after_decode,
+                                      clean_title, name_terms, normalize_term, replace_brackets, strip)
 from storelens.functions.udfs import html_unescape
 from storelens.operators.split import exact_split
+from storelens.session import materialize
 from storelens.sources.catalog import read_catalog, read_catalog_table
+from storelens.sources.store import kept_folder, read_current, save_report, write_version
+from storelens.sources.tables import read_table
 
 LEVELS = ["cat_1", "cat_2", "cat_3"]
 RECORD_COLUMNS = ["item_id", "title", "description", "represent", "label"]
 # Longest description (after stripping) that is not worth rewriting.
 MIN_REWRITE_LENGTH = 10
-# Upper bound on distinct category terms attached to every row.
-MAX_CATEGORY_TERMS = 100_000
+# Up to this many distinct category terms are attached to every row.
+ATTACHED_TERMS = 2_000
 
 
 def collapse_hierarchy(catalog: DataFrame) -> DataFrame:
@@ -47,20 +51,50 @@ def category_terms(collapsed: DataFrame) -> DataFrame:
             .where(F.col("term") != "").distinct())
 
 
-def _terms_array(collapsed: DataFrame) -> DataFrame:
-    """One row holding the term array; fails if the taxonomy is unexpectedly large."""
-    agg = category_terms(collapsed).agg(F.collect_list("term").alias("__terms"))
-    return agg.select(F.when(F.size("__terms") > MAX_CATEGORY_TERMS,
-                             F.raise_error(F.lit("too many category terms to attach to rows")))
-                      .otherwise(F.col("__terms")).alias("__terms"))
+def keep_category_brackets(rows: DataFrame, pattern: str, terms: DataFrame, lengths: list[int]) -> DataFrame:
+    """``rows`` with brackets in ``title`` opened where they contain one of any number of terms, and blanked elsewhere.
 
-
-def clean_titles(catalog: DataFrame, collapsed: DataFrame | None = None) -> DataFrame:
-    """Names without non-category brackets, product codes and separators."""
-    collapsed = collapse_hierarchy(catalog) if collapsed is None else collapsed
-    terms = _terms_array(collapsed)
-    return (catalog.select("item_id", "name").crossJoin(F.broadcast(terms))
-            .select("item_id", clean_title(F.col("name"), F.col("__terms")).alias("title")))
+    Every part of a bracket's text that is as long as some term is looked up
+    among the terms, so the work doesn't grow with their number.
+    """
+    texts = (rows.select("item_id", F.posexplode(bracket_texts(F.col("title"), pattern)).alias("place", "text"))
+             .withColumn("text", normalize_term(F.col("text"))))
+    starts = F.explode(F.sequence(F.lit(1), F.length("text") - F.col("size") + 1))
+    parts = (texts.select("text").distinct().withColumn("size", F.explode(F.array(*map(F.lit, lengths))))
+             .where(F.length("text") >= F.col("size")).select("text", "size", starts.alias("start"))
+             .select("text", F.substring("text", F.col("start"), F.col("size")).alias("term")))
+    named = parts.join(terms, "term", "left_semi").select("text", F.lit(True).alias("keep")).distinct()
+    opened = (texts.join(named, "text", "left").groupBy("item_id")
+              .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("keep", F.lit(False)).alias("keep")))).alias("opened")))
+    flags = F.coalesce("opened.keep", F.array().cast("array<boolean>"))
+    return (rows.join(opened, "item_id", "left")
+            .withColumn("title", replace_brackets(F.col("title"), pattern, flags)).drop("opened"))
+
+
+def add_titles(rows: DataFrame, catalog: DataFrame, attached_terms: int = ATTACHED_TERMS) -> DataFrame:
+    """``rows`` of the ``catalog`` with ``title``: the name without non-category brackets, product codes and separators.
+
+    The category terms are those of the whole catalog. Up to ``attached_terms``
+    of them go with every row; more are joined to what the brackets hold.
+    """
+    terms = materialize(category_terms(collapse_hierarchy(catalog)))
+    lengths = {r.size: r.n for r in terms.groupBy(F.length("term").alias("size")).agg(F.count("*").alias("n")).collect()}
+    rows = rows.withColumn("title", strip(F.col("name")))
+    if sum(lengths.values()) > attached_terms:
+        for pattern in (ROUND_BRACKET, SQUARE_BRACKET):
+            rows = keep_category_brackets(rows, pattern, terms, sorted(lengths))
+    else:
+        rows = rows.crossJoin(F.broadcast(terms.agg(F.collect_list("term").alias("terms"))))
+        for pattern in (ROUND_BRACKET, SQUARE_BRACKET):
+            opened = name_terms(bracket_texts(F.col("title"), pattern), F.col("terms"))
+            rows = rows.withColumn("title", replace_brackets(F.col("title"), pattern, opened))
+        rows = rows.drop("terms")
+    return rows.withColumn("title", clean_title(F.col("title")))
+
+
+def clean_titles(catalog: DataFrame, attached_terms: int = ATTACHED_TERMS) -> DataFrame:
+    """Cleaned name of every catalog item."""
+    return add_titles(catalog, catalog, attached_terms).select("item_id", "title")
 
 
 def clean_description(col) -> F.Column:
@@ -85,16 +119,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df if current >= cores else df.repartition(cores, "item_id")
 
 
-def labelled_records(catalog: DataFrame) -> DataFrame:
-    """Records with cleaned title and description, empty rewrite text and the top category."""
-    collapsed = collapse_hierarchy(catalog)
-    terms = _terms_array(collapsed)
-    return (spread(catalog.where(strip(F.col("cat_1")) != "")).crossJoin(F.broadcast(terms))
-            .select("item_id", clean_title(F.col("name"), F.col("__terms")).alias("title"),
-                    clean_description(F.col("description")).alias("description"),
+def cleaned_records(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``rows`` of the ``catalog`` as records: cleaned title and description, empty rewrite text and the top category."""
+    return (add_titles(spread(rows), catalog)
+            .select("item_id", "title", clean_description(F.col("description")).alias("description"),
                     F.lit("").alias("represent"), strip(F.col("cat_1")).alias("label")))
 
 
+def labelled_records(catalog: DataFrame) -> DataFrame:
+    """Records of the items with a top category."""
+    return cleaned_records(catalog.where(strip(F.col("cat_1")) != ""), catalog)
+
+
 def blank_label_records(catalog: DataFrame) -> DataFrame:
     """Quarantined catalog rows: a non-blank id with a blank top category."""
     return catalog.where(strip(F.col("cat_1")) == "")
@@ -120,6 +156,14 @@ def rewrite_candidates(catalog: DataFrame) -> DataFrame:
             .select("item_id", "name", "description"))
 
 
+def saved_taxonomy(catalog: DataFrame, folder: str) -> DataFrame:
+    """The taxonomy saved in ``folder``; that of the ``catalog`` is saved there first if there is none."""
+    spark = catalog.sparkSession
+    if read_current(spark, folder) is None:
+        write_version(taxonomy(collapse_hierarchy(catalog)), folder)
+    return read_current(spark, folder).orderBy("level", "rank")
+
+
 def prepare_catalog(spark: SparkSession, raw_catalog: DataFrame, output_dir: str,
                     seed: int = 42, overwrite: bool = False) -> DataFrame:
     """Whole preparation job: read, collapse, taxonomy, clean, split and write.
@@ -130,15 +174,11 @@ def prepare_catalog(spark: SparkSession, raw_catalog: DataFrame, output_dir: str
     after a stop reads the same records and splits. With ``overwrite`` a new
     version is written next to the old one and becomes current.
     """
-    from storelens.sources.store import read_current, write_version
-
     catalog = read_catalog(raw_catalog)
     existing = None if overwrite else read_current(spark, f"{output_dir}/records")
     if existing is not None:
         return existing
-    collapsed = collapse_hierarchy(catalog)
-    if read_current(spark, f"{output_dir}/taxonomy") is None:
-        write_version(taxonomy(collapsed), f"{output_dir}/taxonomy")
+    saved_taxonomy(catalog, f"{output_dir}/taxonomy")
     write_version(blank_label_records(catalog), f"{output_dir}/quarantine")
     records = labelled_records(catalog)
     out = records.join(split_dataset(records, seed), "item_id").select(*RECORD_COLUMNS, "split")
@@ -159,7 +199,8 @@ def collapse_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxonomy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return taxonomy(collapse_hierarchy(_catalog(spark, tables_dir)))
+    raw = read_table(spark, tables_dir, "goods_catalog")
+    return saved_taxonomy(read_catalog(raw), kept_folder("taxonomy", raw))
 
 
 def category_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +216,10 @@ def clean_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled_records(_catalog(spark, tables_dir))
+    """Labelled records; rows without a label are set aside as the report ``quarantine``."""
+    catalog = _catalog(spark, tables_dir)
+    save_report(blank_label_records(catalog), "quarantine")
+    return labelled_records(catalog)
 
 
 def split_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +236,6 @@ def rewrite_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from storelens.sources.store import kept_folder
-    from storelens.sources.tables import read_table
     raw = read_table(spark, tables_dir, "goods_catalog")
     return prepare_catalog(spark, raw, kept_folder("prepare_catalog", raw))
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import storelens
 from storelens.functions.text import WS_CLASS, remove_ws, strip
 from storelens.functions.udfs import reply_text
 from storelens.plans.catalog_prep import clean_description, labelled_records, rewrite_candidates
+from storelens.session import checkpoint_root, materialize
 from storelens.sources.catalog import read_catalog_table
 from storelens.sources.tables import read_table
 
@@ -75,27 +77,51 @@ def latest_reply(replies: DataFrame, task: str) -> DataFrame:
             .select("item_id", "model_name", "r.attempt", "r.reply", "r.error"))
 
 
-def rewrite_descriptions(catalog: DataFrame, replies: DataFrame) -> DataFrame:
-    """Rewritten descriptions: model text if the latest attempt succeeded, else the cleaned text.
+def rewrite_sources(catalog: DataFrame, replies: DataFrame) -> DataFrame:
+    """What each item's rewrite is made from: ``description``, NULL unless it is worth rewriting, and the model's ``reply``.
 
-    Items that are not rewrite candidates get ``''`` and source ``none``.
     The highest attempt of an item counts, whichever model made it; of several
     models in that attempt, the greatest name among those that succeeded.
     """
     fine = F.col("reply").isNotNull() & F.col("error").isNull()
     latest = (replies.where(F.col("task") == "rewrite").groupBy("item_id")
               .agg(F.max_by(F.when(fine, F.col("reply")), F.struct("attempt", fine, "model_name", "reply")).alias("reply")))
-    ok = (latest.where(F.col("reply").isNotNull())
-          .select("item_id", reply_text(F.col("reply"), F.lit("rewrite")).alias("model_text")))
-    cands = rewrite_candidates(catalog).select("item_id", F.lit(True).alias("__cand"))
-    joined = catalog.join(cands, "item_id", "left").join(ok, "item_id", "left")
-    is_cand = F.col("__cand").isNotNull()
-    return joined.select(
-        "item_id",
-        F.when(is_cand & F.col("model_text").isNotNull(), F.col("model_text"))
-        .when(is_cand, clean_description(F.col("description"))).otherwise(F.lit("")).alias("represent"),
-        F.when(is_cand & F.col("model_text").isNotNull(), F.lit("model"))
-        .when(is_cand, F.lit("fallback")).otherwise(F.lit("none")).alias("source"))
+    candidates = rewrite_candidates(catalog).select("item_id", "description").join(latest, "item_id", "left")
+    return catalog.select("item_id").join(candidates, "item_id", "left")
+
+
+def rewrite(sources: DataFrame) -> DataFrame:
+    """The model's text where it succeeded, else the cleaned description; ``''`` and source ``none`` for other items."""
+    text = reply_text(F.col("reply"), F.lit("rewrite"))
+    no_need, no_reply = F.col("description").isNull(), F.col("text").isNull()
+    return (sources.withColumn("text", F.when(F.col("reply").isNotNull(), text))
+            .withColumn("represent", F.when(no_need, F.lit("")).when(no_reply, clean_description(F.col("description"))).otherwise(F.col("text")))
+            .withColumn("source", F.when(no_need, F.lit("none")).when(no_reply, F.lit("fallback")).otherwise(F.lit("model")))
+            .drop("text"))
+
+
+def rewrite_descriptions(catalog: DataFrame, replies: DataFrame) -> DataFrame:
+    """Rewritten description of every item and where it comes from."""
+    return rewrite(rewrite_sources(catalog, replies)).select("item_id", "represent", "source")
+
+
+def save_rewrites(catalog: DataFrame, replies: DataFrame, folder: str, steps: int = 4) -> DataFrame:
+    """The rewrite table in ``folder``, brought up to date in ``steps`` parts of the items.
+
+    A row is kept with a hash of the description and reply it was made from.
+    After a stop, and on later runs, only items without a row for their present
+    sources are rewritten.
+    """
+    spark = catalog.sparkSession
+    schema = "item_id string, represent string, source string, made_from long"
+    sources = materialize(rewrite_sources(catalog, replies).withColumn("made_from", F.xxhash64("description", "reply")))
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    for step in range(steps):
+        done = spark.read.schema(schema).parquet(folder).select("item_id", "made_from")
+        left = sources.where(F.pmod(F.xxhash64("item_id"), F.lit(steps)) == step).join(done, ["item_id", "made_from"], "left_anti")
+        rewrite(left).select("item_id", "represent", "source", "made_from").write.mode("append").parquet(folder)
+    return (spark.read.schema(schema).parquet(folder).join(sources.select("item_id", "made_from"), ["item_id", "made_from"], "left_semi")
+            .select("item_id", "represent", "source"))
 
 
 def attach_rewrites(records: DataFrame, rewrites: DataFrame) -> DataFrame:
@@ -120,13 +146,11 @@ def resolve_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rewrite_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rewrite_descriptions(read_catalog_table(spark, tables_dir),
-                                read_table(spark, tables_dir, "model_replies"))
+    return save_rewrites(read_catalog_table(spark, tables_dir), read_table(spark, tables_dir, "model_replies"),
+                         f"{checkpoint_root(spark)}/storelens/rewrites/{storelens.__version__}")
 
 
 def attach_rewrites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = read_catalog_table(spark, tables_dir)
     return attach_rewrites(labelled_records(catalog),
                            rewrite_descriptions(catalog, read_table(spark, tables_dir, "model_replies")))
-
-

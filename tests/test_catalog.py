@@ -54,6 +54,37 @@ def test_hand_worked_cleaning(spark):
     assert descs["2"] == "hi& bye"
 
 
+def test_titles_are_the_same_however_terms_are_matched(spark, catalog):
+    """Terms joined to the parts of bracket texts give what terms attached to every row give."""
+    # Made-up names: nested, repeated, unclosed and empty brackets.
+    names = ["(a [dress] b) c", "[x (Dress) y] [x]", "(dr ess) (no) (DRESS) (", "[] () dress", "[co (a) at] (coats)", ""]
+    made_up = spark.createDataFrame([(str(i), n, "", "Dress", "Coat", "") for i, n in enumerate(names)], catalog.schema)
+    for rows in (made_up, catalog):
+        attached, joined = (sorted(map(tuple, cp.clean_titles(rows, n).collect())) for n in (10**6, 0))
+        assert attached == joined
+    assert dict(map(tuple, cp.clean_titles(made_up, 0).collect()))["2"] == "dr ess dress ("
+
+
+def test_rewrites_go_on_where_they_stopped(spark, tmp_path):
+    from storelens.plans.replies import rewrite_descriptions, save_rewrites
+    # Made-up catalog rows and model replies for the test.
+    catalog = spark.createDataFrame([(str(i), "n", f"description number {i}" if i % 4 else "short", "", "", "") for i in range(40)],
+                                    "item_id string, name string, description string, cat_1 string, cat_2 string, cat_3 string")
+    schema = "item_id string, model_name string, task string, attempt int, reply string, error string"
+    replies = spark.createDataFrame([(str(i), "m", "rewrite", 1, f"text {i}", None) for i in range(0, 40, 3)], schema)
+    folder = f"{tmp_path}/rewrites"
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+    save_rewrites(catalog.where("int(item_id) < 15"), replies, folder)
+    assert spark.read.parquet(folder).count() == 15
+    assert rows(save_rewrites(catalog, replies, folder)) == rows(rewrite_descriptions(catalog, replies))
+    assert spark.read.parquet(folder).count() == 40
+    newer = replies.unionByName(spark.createDataFrame([("3", "m", "rewrite", 2, "better text", None)], schema))
+    assert ("3", "better text", "model") in rows(save_rewrites(catalog, newer, folder))
+    assert spark.read.parquet(folder).count() == 41
+
+
 def test_collapse_hierarchy_cases(spark):
     df = spark.createDataFrame([("1", "A", "A", "A"), ("2", "A", "A", "B"), ("3", "A", "B", "B"),
                                 ("4", "A", "B", "A"), ("5", " A ", "A", " ")],
