@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from storelens.functions.rounding import pct_half_up
 from storelens.plans.views import last_touch
+from storelens.session import materialize
 from storelens.sources.tables import Tables
 
+# Buyers of more goods than this are compared by groups of goods, not by pairs.
+LARGE_BASKET = 200
+
 
 def attribution_delay(orders: DataFrame, events: DataFrame, goods: DataFrame) -> DataFrame:
     """Time from the credited product view to the order per goods category: mean, median and 90th percentile in seconds.
@@ -50,6 +54,69 @@ def buyer_retention(orders: DataFrame) -> DataFrame:
                     pct_half_up(F.col("buyers"), F.col("cohort_size"), zero=0.0).alias("retention_pct"), "revenue"))
 
 
+def pairs_of(rows: DataFrame, item: str, count: str) -> DataFrame:
+    """How many users each two different items of ``rows`` share, one row per pair with the smaller as ``a``."""
+    a, b = (rows.select("user_id", F.col(item).alias(side)) for side in "ab")
+    return a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count("*").alias(count))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """The pairs, each also with its two items swapped."""
+    a, b, count = pairs.columns
+    return pairs.union(pairs.select(b, a, count))
+
+
+def also_bought(orders: DataFrame, goods: DataFrame, k: int = 10, large_basket: int = LARGE_BASKET) -> DataFrame:
+    """For each goods the ``k`` others that most of its buyers also bought, from two common buyers on.
+
+    A user with a large basket would alone make pairs of everything in it. Goods
+    with exactly the same large-basket buyers form a group, and pairs of groups
+    are counted instead. Between two goods without another common buyer, the
+    groups alone decide, so only the best k + 1 goods near each group can reach
+    the top; all other pairs share a buyer with a small basket. The result is
+    that of comparing every pair of goods.
+    """
+    bought = materialize(orders.select("user_id", "goods_id").where("user_id is not null").distinct()
+                         .join(goods.select("goods_id").distinct(), "goods_id"))
+    large = bought.groupBy("user_id").count().where(F.col("count") > large_basket).select("user_id")
+    small_pairs = both_ways(pairs_of(bought.join(large, "user_id", "left_anti"), "goods_id", "small"))
+
+    by_large = materialize(bought.join(large, "user_id", "left_semi"))
+    # Two independent sums of hashes and the count tell sets of buyers apart.
+    same_buyers = [F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(i), "user_id").cast("decimal(38,0)")).alias(f"h{i}") for i in (1, 2)]]
+    sets = by_large.groupBy("goods_id").agg(*same_buyers)
+    groups = materialize(sets.withColumn("group", F.min("goods_id").over(Window.partitionBy("n", "h1", "h2"))).select("goods_id", "group", "n"))
+    # A group is named by one of its goods, whose buyers are those of all.
+    between = both_ways(pairs_of(by_large.withColumnRenamed("goods_id", "group").join(groups.select("group").distinct(), "group", "left_semi"),
+                                 "group", "large"))
+    within = groups.groupBy("group").agg(F.max("n").alias("large")).select(F.col("group").alias("a"), F.col("group").alias("b"), "large")
+    near = materialize(between.unionByName(within))
+
+    def first(rows: DataFrame, by: str, order: list, n: int) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= n)
+    leaders = first(groups, "group", ["goods_id"], k + 1).select(F.col("group").alias("b"), F.col("goods_id").alias("also_goods_id"))
+    best = first(near.join(leaders, "b"), "a", [F.desc("large"), "also_goods_id"], k + 1)
+    group_pairs = (groups.join(best.select(F.col("a").alias("group"), "also_goods_id", "large"), "group")
+                   .where("goods_id <> also_goods_id").select("goods_id", "also_goods_id", F.col("large").alias("common_buyers")))
+
+    def group_of(side: str, name: str) -> DataFrame:
+        return groups.select(F.col("goods_id").alias(side), F.col("group").alias(name))
+    known = (small_pairs.join(group_of("a", "ga"), "a", "left").join(group_of("b", "gb"), "b", "left")
+             .join(near.select(F.col("a").alias("ga"), F.col("b").alias("gb"), "large"), ["ga", "gb"], "left")
+             .select(F.col("a").alias("goods_id"), F.col("b").alias("also_goods_id"),
+                     (F.col("small") + F.coalesce("large", F.lit(0))).alias("common_buyers")))
+    # A pair that both ways found has its whole count in ``known``, which is the higher one.
+    pairs = known.unionByName(group_pairs).groupBy("goods_id", "also_goods_id").agg(F.max("common_buyers").alias("common_buyers"))
+    top = first(pairs.where("common_buyers >= 2"), "goods_id", [F.desc("common_buyers"), "also_goods_id"], k)
+    return (top.join(bought.groupBy("goods_id").agg(F.count("*").alias("buyers")), "goods_id")
+            .select("goods_id", "rank", "also_goods_id", "common_buyers", "buyers"))
+
+
+def also_bought_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return also_bought(t.order_info, t.goods_info)
+
+
 def attribution_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return attribution_delay(t.order_info, t.user_event_logs, t.goods_info)
@@ -59,7 +126,17 @@ def buyer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buyer_retention(Tables(spark, tables_dir).order_info)
 
 
-# Reference SQL (DuckDB): every order looks for its latest view, and percentiles are taken from sorted delays.
+# Reference SQL (DuckDB): every two goods of every user are compared.
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT user_id, goods_id FROM order_info JOIN (SELECT DISTINCT goods_id FROM goods_info) USING (goods_id)
+           WHERE user_id IS NOT NULL),
+p AS (SELECT x.goods_id, y.goods_id AS also_goods_id, count(*) AS common_buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.goods_id <> y.goods_id GROUP BY 1, 2 HAVING count(*) >= 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY goods_id ORDER BY common_buyers DESC, also_goods_id) AS INT) AS rank FROM p)
+SELECT goods_id, rank, also_goods_id, common_buyers, (SELECT count(*) FROM b WHERE b.goods_id = r.goods_id) AS buyers
+FROM r WHERE rank <= 10
+"""
+# Every order looks for its latest view, and percentiles are taken from sorted delays.
 ATTRIBUTION_DELAY_SQL = """
 WITH d AS (
   SELECT g.category, epoch_us(o.timestamp) - epoch_us((

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,13 +21,29 @@ from tests.conftest import assert_same_rows, duck_for
 @pytest.mark.parametrize("job, sql", [
     (visits.user_sessions_job, visits.USER_SESSIONS_SQL), (visits.wishlist_conversion_job, visits.WISHLIST_CONVERSION_SQL),
     (purchases.attribution_delay_job, purchases.ATTRIBUTION_DELAY_SQL), (purchases.buyer_retention_job, purchases.BUYER_RETENTION_SQL),
-    (keywords.keyword_daily_trend_job, keywords.KEYWORD_DAILY_TREND_SQL),
+    (purchases.also_bought_job, purchases.ALSO_BOUGHT_SQL), (keywords.keyword_daily_trend_job, keywords.KEYWORD_DAILY_TREND_SQL),
     (retrieval.merge_new_vectors_job, retrieval.MERGE_NEW_VECTORS_SQL)])
 def test_equals_reference_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(job(spark, path), duck_for(path), sql)
 
 
+@pytest.mark.parametrize("large_basket", [0, 6, 1000])
+def test_large_baskets_count_in_full(spark, large_basket):
+    """Comparing goods by groups, by pairs or by both gives what comparing all pairs gives."""
+    random = np.random.default_rng(4)
+    # Made-up orders: many small baskets, two users who bought nearly everything, and one order without a user.
+    pairs = [(u, int(g)) for u in range(60) for g in random.integers(0, 50, 5)]
+    pairs += [(u, g) for u, left_out in ((100, 7), (101, 3)) for g in range(60) if g % left_out] + [(None, 1), (None, 2)]
+    orders = pd.DataFrame(pairs, columns=["user_id", "goods_id"]).astype("Int64")
+    goods = pd.DataFrame({"goods_id": range(1, 55)})
+    con = duckdb.connect()
+    con.register("order_info", orders)
+    con.register("goods_info", goods)
+    rows = spark.createDataFrame([(u, g) for u, g in pairs], "user_id long, goods_id long")
+    assert_same_rows(purchases.also_bought(rows, spark.createDataFrame(goods), large_basket=large_basket), con, purchases.ALSO_BOUGHT_SQL)
+
+
 def test_key_filter_keeps_every_match_and_moves_no_views(spark, sf_dir):
     rows = spark.range(20_000).select(F.col("id").alias("k"), F.lit("x").alias("s"))
     kept = {r.k for r in with_known_keys(rows, rows.where("k % 100 = 0").select(F.col("k").cast("int"), "s"), ["k", "s"]).collect()}
