@@ -197,12 +197,12 @@ def _split_vectors(split_recs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def knn_join(split_recs: DataFrame, vectors: DataFrame, k: int = 10,
              model_name: str | None = None) -> DataFrame:
-    """Exact top-k train neighbours by inner product for every valid and test record."""
+    """Exact top-k train neighbours by inner product for every other record."""
     sv = _split_vectors(split_recs, vectors)
     if model_name is not None:
         sv = sv.where(F.col("model_name") == model_name)
     corpus = sv.where(F.col("split") == "train")
-    queries = sv.where(F.col("split").isin("valid", "test"))
+    queries = sv.where(F.col("split") != "train")
     return materialize(exact_top_k(queries, corpus, k))
 
 
@@ -215,7 +215,7 @@ def fallback_label(split_recs: DataFrame) -> DataFrame:
 def neighbor_vote(split_recs: DataFrame, vectors: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Rank-weighted vote of train labels over each query's neighbours."""
     train = split_recs.where(F.col("split") == "train").select("item_id", "label")
-    queries = (_split_vectors(split_recs, vectors).where(F.col("split").isin("valid", "test"))
+    queries = (_split_vectors(split_recs, vectors).where(F.col("split") != "train")
                .select("model_name", F.col("item_id").alias("query_id")))
     return vote(neighbors, train, queries, fallback_label(split_recs))
 
@@ -262,7 +262,7 @@ def retrieve_examples(split_recs: DataFrame, vectors: DataFrame, k: int = 3) ->
     known = neighbors.join(train, "neighbor_id")
     w = Window.partitionBy("model_name", "query_id").orderBy("rank")
     slotted = known.withColumn("slot", F.row_number().over(w).cast("int")).where(F.col("slot") <= k)
-    queries = (_split_vectors(split_recs, vectors).where(F.col("split").isin("valid", "test"))
+    queries = (_split_vectors(split_recs, vectors).where(F.col("split") != "train")
                .select("model_name", F.col("item_id").alias("query_id"))
                .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(k)))))
     return (queries.join(slotted, ["model_name", "query_id", "slot"], "left")

@@ -169,3 +169,25 @@ def test_all_families_are_ranked_and_timed(spark, sf_dir):
     assert sum(r.is_baseline for r in board) == 1
     best = experiments.compare_classifiers_job(spark, sf_dir).collect()
     assert len(best) == 1 and best[0].experiment in (classifiers.WORD_EXPERIMENT, classifiers.WORD_CHAR_EXPERIMENT)
+
+
+def test_every_item_gets_a_category(spark, sf_dir, inputs):
+    """Items outside the train split and those without a label are predicted, with texts where a vector is missing."""
+    recs, vectors = inputs
+    replies = read_table(spark, sf_dir, "model_replies")
+    # Some labelled items lose their label, and every fourth item its vectors.
+    bare = recs.where("split = 'test' and crc32(item_id) % 2 = 0").drop("split")
+    known = recs.join(bare.select("item_id"), "item_id", "left_anti")
+    some = vectors.where("crc32(item_id) % 4 <> 1")
+    folder = new_work_dir(spark, "test")
+    found = experiments.categorize_catalog(known, bare, some, replies, ("tfidf", "search"), folder).collect()
+    assert sorted(r.item_id for r in found) == sorted(r.item_id for r in recs.where("split <> 'train'").collect())
+    train = {r.label for r in known.where("split = 'train'").collect()}
+    truth = {r.item_id: r.label for r in bare.collect()}
+    new = [r for r in found if r.split == "unlabelled"]
+    assert {r.item_id for r in new} == set(truth) and all(r.label == "" for r in new)
+    assert all(r.prediction in train for r in found)
+    assert sum(r.prediction == truth[r.item_id] for r in new) > 0.6 * len(new)
+    # The same rows again, now all from saved predictions.
+    again = experiments.categorize_catalog(known, bare, some, replies, ("tfidf", "search"), folder)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found))
