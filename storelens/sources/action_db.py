@@ -11,7 +11,7 @@ from storelens.functions.text import strip
 from storelens.plans.summaries import constraint_violations
 from storelens.plans.views import event_enriched, order_enriched
 from storelens.sources.schemas import BEHAVIOUR_TABLES, SCHEMAS
-from storelens.sources.store import read_current, write_version
+from storelens.sources.store import read_together, write_together
 from storelens.sources.tables import read_table
 
 
@@ -37,20 +37,19 @@ def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def load_action_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Validate, write every table as a new committed version, register the enriched views.
+    """Validate, write all tables as one new version, register the enriched views.
 
     Fails, naming table, column and count, before anything becomes visible if
-    a rule is broken. Readers only see committed versions, so a run stopped
-    midway leaves the previous tables in place and a rerun replaces them.
+    a rule is broken. The tables become visible together, so a run stopped
+    midway leaves all previous ones in place and a rerun replaces them.
     Returns (table_name, row_count) of the written tables.
     """
     bad = [r for r in constraint_violations(tables).where(F.col("violations") > 0).collect()]
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in bad)
         raise ConstraintViolation(detail)
-    for name in BEHAVIOUR_TABLES:
-        write_version(tables[name], f"{output_dir}/{name}")
-    loaded = {name: read_current(spark, f"{output_dir}/{name}") for name in BEHAVIOUR_TABLES}
+    write_together({name: tables[name] for name in BEHAVIOUR_TABLES}, output_dir)
+    loaded = read_together(spark, output_dir, BEHAVIOUR_TABLES)
     event_enriched(loaded["user_event_logs"], loaded["user_info"], loaded["goods_info"],
                    loaded["shop_info"]).createOrReplaceTempView("event_enriched")
     order_enriched(loaded["order_info"], loaded["user_info"], loaded["goods_info"],
@@ -83,7 +82,7 @@ def load_csv_exports(spark: SparkSession, exports_dir: str, output_dir: str) ->
     The tables are checked and written as :func:`load_action_tables` does.
     """
     load_action_tables(spark, {n: read_typed_csv(spark, f"{exports_dir}/{n}.csv", n) for n in BEHAVIOUR_TABLES}, output_dir)
-    return column_counts({n: read_current(spark, f"{output_dir}/{n}") for n in BEHAVIOUR_TABLES})
+    return column_counts(read_together(spark, output_dir, BEHAVIOUR_TABLES))
 
 
 def load_action_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ import storelens
 from storelens.session import checkpoint_root
 
 
+def _commit(spark: SparkSession, table_dir: str, version: str, fmt: str) -> None:
+    (spark.createDataFrame([(version, fmt)], "version string, format string").coalesce(1)
+     .write.mode("append").parquet(f"{table_dir}/_commits"))
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of ``table_dir`` and commit it."""
@@ -29,12 +34,24 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{table_dir}/v={version}")
-    spark = df.sparkSession
-    (spark.createDataFrame([(version, fmt)], "version string, format string")
-     .write.mode("append").parquet(f"{table_dir}/_commits"))
+    _commit(df.sparkSession, table_dir, version, fmt)
     return version
 
 
+def write_together(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write all ``tables`` as one new version of ``folder``, visible all at once."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{folder}/v={version}/{name}")
+    _commit(next(iter(tables.values())).sparkSession, folder, version, "parquet")
+
+
+def read_together(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame] | None:
+    """The tables last written together to ``folder``, or None."""
+    found = current_version(spark, folder)
+    return None if found is None else {name: spark.read.parquet(f"{folder}/v={found[0]}/{name}") for name in names}
+
+
 def save_report(report: DataFrame, name: str, order: Sequence[Column] = (), partition_by: list[str] | None = None) -> DataFrame:
     """Write ``report`` as a new version of the shared report table ``name`` and return it as written, in ``order``."""
     folder = f"{checkpoint_root(report.sparkSession)}/storelens/reports/{name}"

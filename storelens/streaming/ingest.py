@@ -8,7 +8,7 @@ no row is lost or written twice. Readers take only logged batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -54,12 +54,13 @@ def append_batch(batch: DataFrame, batch_id: int, table_dir: str, query_name: st
     return True
 
 
-def read_appended(spark: SparkSession, table_dir: str, table: str | None = None) -> DataFrame:
-    """All committed batches of an appended table.
+def read_appended(spark: SparkSession, table_dir: str, table: str | None = None, where: Column | None = None) -> DataFrame:
+    """All committed batches of an appended table, or those of their rows that meet ``where``.
 
     With ``table`` the rows are returned with that table's fixed schema
     (empty if nothing is committed yet); otherwise with the stored columns
-    plus ``query`` and ``batch``.
+    plus ``query`` and ``batch``. ``where`` may use all stored columns; on those
+    the table is partitioned by, it leaves other folders unread.
     """
     log = committed_batches(spark, table_dir)
     if log is None:
@@ -67,8 +68,10 @@ def read_appended(spark: SparkSession, table_dir: str, table: str | None = None)
             raise ValueError(f"nothing committed in {table_dir}")
         return spark.createDataFrame([], SCHEMAS[table])
     stored = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/query=*")
+    if where is not None:
+        stored = stored.where(where)
     done = log.select("query", F.col("batch_id").alias("batch")).distinct()
-    rows = stored.join(F.broadcast(done), ["query", "batch"], "left_semi")
+    rows = stored.join(done, ["query", "batch"], "left_semi")
     if table is None:
         return rows
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])

@@ -61,26 +61,22 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, orders
 
 
-def _stored(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
-    return read_appended(spark, f"{work_dir}/{table}", table)
-
-
 def _touched_keys(events: DataFrame, orders: DataFrame) -> DataFrame:
     views = (events.where((F.col("event_name") == PRODUCT_VIEW) & F.col("event_goods_id").isNotNull()
                           & F.col("event_shop_id").isNotNull())
              .select("user_id", F.col("event_goods_id").alias("goods_id"),
                      F.col("event_shop_id").alias("shop_id")))
-    return views.union(orders.select(*ORDER_KEYS)).distinct().withColumn("__b", _bucket())
+    return views.union(orders.select(*ORDER_KEYS)).distinct()
 
 
-def _history_of(keys: DataFrame, stored_events: DataFrame, stored_orders: DataFrame):
-    """Stored events (views only) and orders of the touched keys."""
-    k = keys.select(*ORDER_KEYS, "__b")
-    ev = (stored_events.withColumn("__b", _bucket())
-          .join(k.withColumnRenamed("goods_id", "event_goods_id").withColumnRenamed("shop_id", "event_shop_id"),
-                ["__b", "user_id", "event_goods_id", "event_shop_id"], "left_semi").drop("__b"))
-    od = stored_orders.withColumn("__b", _bucket()).join(k, ["__b", *ORDER_KEYS], "left_semi").drop("__b")
-    return ev, od
+def _history_of(keys: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored events (views only) and orders of the touched keys, read from the buckets of these keys alone."""
+    spark = keys.sparkSession
+    buckets = [r.bucket for r in keys.select(_bucket().alias("bucket")).distinct().collect()]  # KEY_BUCKETS at most
+    events, orders = (read_appended(spark, f"{work_dir}/{table}", table, F.col("key_bucket").isin(buckets))
+                      for table in ("user_event_logs", "order_info"))
+    views = keys.withColumnsRenamed({"goods_id": "event_goods_id", "shop_id": "event_shop_id"})
+    return events.join(views, views.columns, "left_semi"), orders.join(keys, ORDER_KEYS, "left_semi")
 
 
 def _append_history(events: DataFrame, orders: DataFrame, batch_id: int, work_dir: str) -> None:
@@ -104,9 +100,7 @@ def hourly_update(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     applied = -1 if state is None else state.agg(F.max("batch_id")).collect()[0][0]
     events, orders = _split(batch)
     if batch_id > applied:
-        stored_ev, stored_od = _stored(spark, work_dir, "user_event_logs"), _stored(spark, work_dir, "order_info")
-        keys = _touched_keys(events, orders)
-        old_ev, old_od = _history_of(keys, stored_ev, stored_od)
+        old_ev, old_od = _history_of(_touched_keys(events, orders), work_dir)
         old = _conversions_by_hour(last_touch(old_od, old_ev)).withColumn("sign", F.lit(-1))
         new = _conversions_by_hour(last_touch(old_od.unionByName(orders), old_ev.unionByName(events))) \
             .withColumn("sign", F.lit(1))
@@ -135,11 +129,8 @@ def hourly_update(batch: DataFrame, batch_id: int, work_dir: str) -> None:
 
 def last_touch_update(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     """Re-attribute the orders of the keys this batch touches (idempotent per batch id)."""
-    spark = batch.sparkSession
     events, orders = _split(batch)
-    stored_ev, stored_od = _stored(spark, work_dir, "user_event_logs"), _stored(spark, work_dir, "order_info")
-    keys = _touched_keys(events, orders)
-    old_ev, old_od = _history_of(keys, stored_ev, stored_od)
+    old_ev, old_od = _history_of(_touched_keys(events, orders), work_dir)
     fresh = last_touch(old_od.unionByName(orders), old_ev.unionByName(events))
     append_batch(fresh.withColumn("key_bucket", _bucket()), batch_id, f"{work_dir}/attributions", "stream",
                  partition_by=["key_bucket"])

@@ -191,3 +191,19 @@ def test_every_item_gets_a_category(spark, sf_dir, inputs):
     # The same rows again, now all from saved predictions.
     again = experiments.categorize_catalog(known, bare, some, replies, ("tfidf", "search"), folder)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, found))
+
+
+def test_character_grams_count_every_occurrence(spark):
+    from collections import Counter
+
+    from storelens.operators.tfidf import char_counts
+    texts = {"1": "Dress dress  ab", "2": "", "3": "coat aaaa aaaa x"}
+    want = set()
+    for item, text in texts.items():
+        grams = Counter()
+        for word in text.lower().split():
+            padded = f" {word} "
+            for size in (3, 4, 5):
+                grams.update([padded[i:i + size] for i in range(len(padded) - size + 1)] or [padded])
+        want |= {(item, gram, n) for gram, n in grams.items()}
+    assert {tuple(r) for r in char_counts(spark.createDataFrame(list(texts.items()), "item_id string, text string")).collect()} == want
