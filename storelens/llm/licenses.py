@@ -45,6 +45,22 @@ SENTENCES = {
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
+    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                 "or (at your option) any later version.",
+    "lgpl2-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                  "License, or (at your option) any later version.",
+    "lgpl3-free": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                  "License, or (at your option) any later version.",
+    "agpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version.",
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "by-nc-short": "Licensed under CC BY-NC 4.0.",
     "by-short": "Licensed under CC BY 4.0.",
     "by-sa-short": "Licensed under CC BY-SA 4.0.",
@@ -56,9 +72,22 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-short"]), ("GPL-3.0-or-later", ["gpl-free"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]), ("LGPL-2.1-or-later", ["lgpl2-free"]), ("LGPL-3.0-or-later", ["lgpl3-free"]),
+    ("AGPL-3.0-or-later", ["agpl-free"]), ("MPL-2.0", ["mpl-form"]), ("ISC", ["isc-grant"]), ("Unlicense", ["unlicense"]),
     ("CC-BY-NC-4.0", ["by-nc-short"]), ("CC-BY-4.0", ["by-short"]), ("CC-BY-SA-4.0", ["by-sa-short"]),
     ("proprietary", ["rights"]),
 ]
+#: What a text without any licence is under; beside a licence it says nothing.
+RESERVED = "proprietary"
+# Every licence may also be stated by its short identifier, as may these.
+for _licence in sorted({x for x, _ in RULES} - {RESERVED} | {"AGPL-3.0-only", "GPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only"}):
+    SENTENCES[f"spdx {_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES.append((_licence, [f"spdx {_licence}"]))
+#: Free places in sentences, such as those for names, and the form that ``SENTENCES`` has.
+VARIANTS = [
+    ("neither the names? of (?:[a-z0-9]+ ){1,30}?nor the names of (?:(?:its|their|other|the|any) )*contributors",
+     "neither the name of the copyright holder nor the names of its contributors"),
+]
 #: What turns a text into lines that start and end where sentences may: patterns and what replaces them, in turn.
 CUTS = [
     (r"\r\n?", "\n"),
@@ -79,17 +108,19 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     """``doc_id`` with ``sentences``, the identifiers found in order, and ``licences``, sorted, for every document.
 
     A rule whose identifiers all lie in a longer one that is found doesn't
-    count. Line breaks, indentation and comment marks within a licence sentence
+    count, nor do reserved rights beside a licence. Line breaks, indentation and comment marks within a licence sentence
     don't matter. Null and empty texts have none; repeated rows are scanned each.
     """
     # Most texts have none of the sentences' longest words, and aren't cut at all.
-    marks = sorted({max(plain(s).split(), key=len) for s in sentences.values()})
+    marks = sorted({min(plain(s).split(), key=lambda word: (-len(word), word)) for s in sentences.values()})
     lower = F.lower(F.col("text"))
     known_text = F.when(reduce(Column.__or__, [F.contains(lower, F.lit(m)) for m in marks]), F.col("text"))
     text = F.coalesce(known_text, F.lit(""))
     for pattern, by in CUTS:
         text = F.regexp_replace(text, pattern, by)
     text = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    for pattern, by in VARIANTS:
+        text = F.regexp_replace(text, pattern.replace(" ", r"[ \n]"), by)
     # A sentence starts and ends at a cut, perhaps behind its number in a list; cuts within it don't matter.
     by_length = sorted(map(plain, sentences.values()), key=len, reverse=True)
     pattern = r"(?<![^\n])(?:[0-9] )?(" + "|".join(s.replace(" ", r"[ \n]") for s in by_length) + r")(?= ?(?:\n|\z))"
@@ -107,9 +138,10 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
         for x in longer:
             alone &= ~x
         licences.append(F.when(alone, F.lit(licence)))
-    return (docs.select("doc_id", F.array_compact(names).alias("sentences"))
-            .select("doc_id", "sentences", F.when(F.size("sentences") > 0, F.sort_array(F.array_distinct(F.array_compact(
-                F.array(*licences))))).otherwise(F.array().cast("array<string>")).alias("licences")))
+    none = F.array().cast("array<string>")
+    every = F.when(F.size("sentences") > 0, F.sort_array(F.array_distinct(F.array_compact(F.array(*licences))))).otherwise(none)
+    return (docs.select("doc_id", F.array_compact(names).alias("sentences")).select("doc_id", "sentences", every.alias("every"))
+            .select("doc_id", "sentences", F.when(F.size("every") > 1, F.array_remove("every", RESERVED)).otherwise(F.col("every")).alias("licences")))
 
 
 def licence_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
