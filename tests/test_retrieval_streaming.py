@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storelens.operators.knn import exact_top_k, place
 from storelens.operators.vote import neighbor_vote
 from storelens.plans.retrieval import label_audit
+from storelens.session import new_work_dir
 
 
 def test_exact_top_k_equals_brute_force(spark):
@@ -213,3 +214,19 @@ def test_complete_models_reports_missing_split(spark, sf_dir):
     got = {r.model_name: (r.complete, r.missing_splits) for r in complete_models(recs, without_valid).collect()}
     assert got["e5-style-base"] == (False, ["valid"])
     assert got["mini-sent-ko-256"] == (True, [])
+
+
+def test_search_keeps_one_copy_of_each_query(spark):
+    """Vectors without any order: every cell must be searched, but what is kept on disk doesn't grow with the cells."""
+    x = np.random.default_rng(8).normal(size=(3000, 16)).astype(np.float32)
+    table = spark.createDataFrame([("m", f"i{i:04d}", v.tolist()) for i, v in enumerate(x)],
+                                  "model_name string, item_id string, embedding array<float>")
+    spark.sparkContext.setCheckpointDir(new_work_dir(spark, "t"))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    got = {}
+    for r in exact_top_k(table, table, 4, block_rows=50).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.neighbor_id)
+    scores = np.einsum("qd,cd->qc", x.astype(float), x.astype(float))
+    assert all(got[f"i{i:04d}"] == [f"i{j:04d}" for j in np.argsort(-scores[i])[:4]] for i in range(3000))
+    kept = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    assert kept < 12 * x.nbytes
