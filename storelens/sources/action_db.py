@@ -24,10 +24,14 @@ def read_typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Values are stripped of any white space, blanks become NULL and integer or
     timestamp columns are cast strictly, so a bad value fails the read, as a
-    missing column does. Quoted values may hold line breaks.
+    missing column does. Quoted values may hold line breaks. Files without any
+    such value are read in pieces by several tasks.
     """
+    # A value that goes on in the next line leaves its first line with an odd number of quotes.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    line_breaks = bool(spark.read.text(path).agg(F.bool_or(quotes % 2 == 1)).first()[0])
     raw = (spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
-           .option("multiLine", True).csv(path))
+           .option("multiLine", line_breaks).csv(path))
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     cols = []
     for field in SCHEMAS[table].fields:

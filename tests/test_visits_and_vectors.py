@@ -136,3 +136,18 @@ def test_csv_values_keep_commas_quotes_and_line_breaks(spark):
 def test_folder_follows_the_rows(spark):
     rows = spark.range(10).select("id", F.lit(dt.date(2024, 1, 1)).alias("day"))
     assert kept_folder("t", rows) == kept_folder("t", rows.orderBy(F.desc("id"))) != kept_folder("t", rows.limit(9))
+
+
+def test_large_csv_files_are_read_in_pieces(spark):
+    # A made-up export in one file.
+    path = new_work_dir(spark, "t")
+    lines = ["shop_id,name,category,age,style"] + [f'{i},"shop ""{i}"", new",c,20,s' for i in range(2000)]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        table = read_typed_csv(spark, path, "shop_info")
+        assert table.rdd.getNumPartitions() > 4
+        assert {r.shop_id: r.name for r in table.collect()} == {i: f'shop "{i}", new' for i in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
