@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators.asof import with_known_keys
-from storelens.plans import keywords, purchases, retrieval, shops, views, visits
+from storelens.plans import keywords, mlp, purchases, retrieval, shops, views, visits
 from storelens.session import new_work_dir
 from storelens.sources.action_db import column_counts, read_typed_csv
 from storelens.sources.store import kept_folder
@@ -151,3 +151,14 @@ def test_large_csv_files_are_read_in_pieces(spark):
         assert {r.shop_id: r.name for r in table.collect()} == {i: f'shop "{i}", new' for i in range(2000)}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+
+
+def test_one_sum_of_all_partitions_reaches_the_driver(spark, monkeypatch):
+    parts = spark.createDataFrame([(role, part, place, 2, 0.5, part, [float(part), 1.0]) for role in ("train", "valid")
+                                   for part in range(30) for place in range(3 if role == "train" else 1)], mlp.PARTS)
+    received, collect = [], type(parts).toArrow
+    monkeypatch.setattr(type(parts), "toArrow", lambda df: received.append(collect(df)) or received[-1])
+    sums = mlp._added_up(parts, 6)
+    assert [len(t) for t in received] == [4]
+    assert sums["train"][:3] == (60, 15.0, 29) and [a.tolist() for a in sums["train"][3]] == [[435.0, 30.0]] * 3
+    assert [a.tolist() for a in sums["valid"][3]] == [[435.0, 30.0]]
