@@ -162,3 +162,13 @@ def test_one_sum_of_all_partitions_reaches_the_driver(spark, monkeypatch):
     assert [len(t) for t in received] == [4]
     assert sums["train"][:3] == (60, 15.0, 29) and [a.tolist() for a in sums["train"][3]] == [[435.0, 30.0]] * 3
     assert [a.tolist() for a in sums["valid"][3]] == [[435.0, 30.0]]
+
+
+def test_vectors_of_a_model_are_merged_by_several_tasks(spark):
+    # Made-up vectors of one model.
+    schema = ("item_id string, model_name string, normalized boolean, e5_prefix boolean, max_length int, "
+              "embedding array<float>, encoded_at timestamp_ntz")
+    stored = spark.createDataFrame([(str(i), "m", True, False, 8, [1.0, float(i)], None) for i in range(50)], schema)
+    merged = retrieval.merge_new_vectors(stored, stored.limit(5).withColumn("vector_id", F.lit(1).cast("long")))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan and merged.count() == 50
