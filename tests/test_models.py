@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import linear
+from storelens.operators import linear, tfidf
 from storelens.plans import classifiers, experiments, mlp
 from storelens.plans.retrieval import split_records
 from storelens.session import new_work_dir
@@ -207,3 +207,26 @@ def test_character_grams_count_every_occurrence(spark):
                 grams.update([padded[i:i + size] for i in range(len(padded) - size + 1)] or [padded])
         want |= {(item, gram, n) for gram, n in grams.items()}
     assert {tuple(r) for r in char_counts(spark.createDataFrame(list(texts.items()), "item_id string, text string")).collect()} == want
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_texts_are_shuffled_for_their_terms(spark):
+    """Terms take many times the space of their texts, so none is moved to be counted, weighed or packed."""
+    recs = spark.createDataFrame([(str(i), "빨간 니트", "부드러운 니트 원피스", "train") for i in range(20)],
+                                 "item_id string, title string, description string, split string")
+    vocabulary = spark.createDataFrame([("니트", 1.0, 0)], "term string, idf double, index long")
+    for count in (tfidf.word_counts, tfidf.char_counts):
+        weights = tfidf.transform(count(classifiers._texts(recs)), vocabulary).select("item_id", "index", "weight")
+        assert _plan(classifiers.pack(weights)).replace("BroadcastExchange", "").count("Exchange") == 1
+
+
+def test_more_text_is_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "TASK_CHARACTERS", 50)
+    recs = spark.createDataFrame([(str(i), "니트", "원피스", "train") for i in range(200)],
+                                 "item_id string, title string, description string, split string")
+    texts = classifiers._texts(recs)
+    assert texts.rdd.getNumPartitions() == 200 * len("니트 원피스") // 50
+    assert {r.item_id for r in texts.collect()} == {str(i) for i in range(200)}
