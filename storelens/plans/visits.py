@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from storelens.sources.tables import Tables
 
 WISH, UNWISH = "add_my_goods", "remove_my_goods"
 MEASURES = ["events", "product_views", "wishlist_adds", "orders", "revenue"]
+# About the most events and orders whose visits one task works out.
+TASK_ACTIVITY = 500_000
 
 
 def user_sessions(events: DataFrame, orders: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -18,7 +22,8 @@ def user_sessions(events: DataFrame, orders: DataFrame, gap_minutes: int = 30) -
 
     Activity within one time slot as long as the gap always belongs together,
     so it is summed up per user and slot first. Only these sums are put in
-    order, a bounded number a day for each user, however active.
+    order, a bounded number a day for each user, however active. The more
+    activity there is, the more tasks share the users.
     """
     def ones(condition):
         return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("long")
@@ -29,6 +34,7 @@ def user_sessions(events: DataFrame, orders: DataFrame, gap_minutes: int = 30) -
                 .toDF("user_id", "timestamp", *MEASURES))
     slots = (activity.groupBy("user_id", F.window("timestamp", f"{gap_minutes} minutes").alias("slot"))
              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), *[F.sum(m).alias(m) for m in MEASURES]))
+    slots = slots.repartition(max(1, math.ceil((events.count() + orders.count()) / TASK_ACTIVITY)), "user_id")
     in_order = Window.partitionBy("user_id").orderBy("first")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True))

@@ -172,3 +172,16 @@ def test_vectors_of_a_model_are_merged_by_several_tasks(spark):
     merged = retrieval.merge_new_vectors(stored, stored.limit(5).withColumn("vector_id", F.lit(1).cast("long")))
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan and merged.count() == 50
+
+
+def test_more_activity_makes_more_tasks_for_visits(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_ACTIVITY", 10)
+    # Made-up users who all do the same: three events, and two more after a break.
+    times = [dt.datetime(2026, 9, 1, 10) + dt.timedelta(minutes=m) for m in (0, 20, 40, 120, 140)]
+    events = spark.createDataFrame([(t, f"U{u}", "enter_browser", 1, 1) for u in range(40) for t in times],
+                                   "timestamp timestamp_ntz, user_id string, event_name string, event_goods_id long, event_shop_id long")
+    orders = spark.createDataFrame([], "timestamp timestamp_ntz, user_id string, price long")
+    got = visits.user_sessions(events, orders)
+    assert got.rdd.getNumPartitions() == 40 * len(times) // 10
+    assert {(r.user_id, r.session_start, r.events) for r in got.collect()} == {
+        (f"U{u}", start, n) for u in range(40) for start, n in ((times[0], 3), (times[3], 2))}
