@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,15 +142,23 @@ def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), np.uint32) for x in batch.column("ids")]
 
 
+def slices(batches: Iterable[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``most`` tokens, since counting terms takes many times the room of the ids."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy(), dtype=np.int64) // (4 * most)
+        ends = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        for a, b in zip(ends, ends[1:], strict=False):
+            yield batch.slice(a, b - a)
+
+
 def corpus_weights(tokens: DataFrame) -> Weights:
     """Weights by the documents of ``tokens`` that have each term; as many numbers as the vocabulary has entries."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(0, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                new = np.bincount(occurrences(arrays(batch))[0], minlength=len(found))
-                new[:len(found)] += found
-                found = new
+        for batch in slices(batches):
+            new = np.bincount(occurrences(arrays(batch))[0], minlength=len(found))
+            new[:len(found)] += found
+            found = new
         terms = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.int32()), "n": pa.array(found[terms], pa.int64())})
     n, mean = tokens.agg(F.count("*"), F.mean("doc_tokens")).first()
@@ -172,10 +181,9 @@ def by_leading_terms(tokens: DataFrame, weights: Weights, part_tokens: int, samp
     shared = tokens.sparkSession.sparkContext.broadcast(weights)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leading(arrays(batch)))],
-                                                 names=[*batch.schema.names, "leading"])
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leading(arrays(batch)))],
+                                             names=[*batch.schema.names, "leading"])
     columns = "doc_id long, ids binary, doc_tokens long, leading long"
     rows = tokens.sample(min(1.0, sample / max(n, 1)), seed=1).mapInArrow(keys, columns).select("leading", "doc_tokens").toArrow().sort_by("leading")
     filled = np.cumsum(rows["doc_tokens"].to_numpy())
