@@ -131,11 +131,18 @@ def merged(sent: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
     """Contexts and their customers; for each pair its context's place, prior and count; and the place of each pair sent."""
     contexts, first, place = np.unique(np.concatenate([x[0] for x in sent]), return_index=True, return_inverse=True)
     customers = np.concatenate([x[1] for x in sent])[first]
-    restaurant = np.repeat(place, np.concatenate([x[2] for x in sent]))
-    behind = np.concatenate([x[3] for x in sent])
-    _, first, place = np.unique(restaurant * (behind.max() + 1) + behind, return_index=True, return_inverse=True)
-    prior = np.concatenate([x[4][x[5]] for x in sent])[first].astype(float)
-    return contexts, customers, restaurant[first], prior, np.bincount(place, np.concatenate([x[6] for x in sent])).astype(np.int64), place
+    words, first, word = np.unique(np.concatenate([x[3] for x in sent]), return_index=True, return_inverse=True)
+    prior = np.concatenate([x[4] for x in sent])[first].astype(float)
+    # A part has millions of pairs, so each array of them takes much of a task's memory.
+    pairs = np.repeat(place, np.concatenate([x[2] for x in sent]))
+    pairs *= len(words)
+    at, words_before = 0, 0
+    for x in sent:
+        pairs[at:at + len(x[5])] += word[words_before + np.cumsum(x[5])]
+        at, words_before = at + len(x[5]), words_before + len(x[3])
+    pairs, place = np.unique(pairs, return_inverse=True)
+    restaurant, behind = np.divmod(pairs, len(words))
+    return contexts, customers, restaurant, prior[behind], np.bincount(place, np.concatenate([x[6] for x in sent])).astype(np.int64), place
 
 
 def spread_totals(pairs: DataFrame, seed: int) -> dict[int, list[float]]:
@@ -241,7 +248,13 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5, h
         """
         lengths, (place, tokens) = np.array(row["lengths"]), unpack(row["tokens"])
         known = [unpack(x["data"]) for x in sorted(row["known"], key=lambda x: x["part"])]
-        counts, seats, numbers = (np.concatenate(x)[place] for x in zip(*known, strict=True))
+        counts, seats, numbers = (np.concatenate(x) for x in zip(*known, strict=True))
+        # In order of their numbers, the words behind a context are told by small steps.
+        order = np.argsort(numbers)
+        counts, seats, numbers = counts[order], seats[order], numbers[order]
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        tokens = rank[place][tokens]
         prior = (counts - DISCOUNT * seats + (STRENGTH + DISCOUNT * tables) / (types + 1)) / (STRENGTH + n)
         text = np.repeat(np.arange(len(lengths)), lengths)
         base = np.log10((counts + 0.5) / (n + 0.5 * (types + 1)))[tokens]
@@ -260,12 +273,13 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5, h
             new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
             pair = np.flatnonzero(new)
             begins = np.flatnonzero(np.concatenate([[True], a[pair][1:] != a[pair][:-1]]))
-            priors, prior_of = np.unique(prior[b[pair]].astype(np.float32), return_inverse=True)
+            behind, word = np.unique(b[pair], return_inverse=True)
             pairs = [
                 numbers[a[pair][begins]], counts[a[pair][begins]], np.diff(np.append(begins, len(pair))),
-                numbers[b[pair]], priors, prior_of, np.add.reduceat(train[at].astype(np.int64), pair)]
+                numbers[behind], prior[behind].astype(np.float32), np.diff(word, prepend=0).astype(np.int32),
+                np.add.reduceat(train[at].astype(np.int32), pair)]
             if not only_spread:
-                pairs += [np.diff(np.append(pair, len(at))), text[at], np.array([len(lengths)])]
+                pairs += [np.diff(np.append(pair, len(at))).astype(np.int32), text[at].astype(np.int32), np.array([len(lengths)])]
             yield p, row["chunk"], pack(*pairs)
 
     def answer(group: pa.Table) -> pa.Table:
@@ -289,8 +303,8 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5, h
                          / (STRENGTH + customers[restaurant]))
         sums, at = [], 0
         for x in sent:
-            mine = score[place[at:at + len(x[3])]]
-            at += len(x[3])
+            mine = score[place[at:at + len(x[6])]]
+            at += len(x[6])
             sums.append(pack(np.bincount(x[8], np.repeat(mine, x[7]), x[9][0]).astype(np.float32)))
         return pa.table({"chunk": group.column("chunk"), "data": pa.array(sums, pa.binary()), "is_base": [False] * len(sums)})
 
@@ -307,8 +321,10 @@ def score_texts(docs: DataFrame, chunk_tokens: int = 1_000_000, seed: int = 5, h
                          "train_tokens": np.full(len(ids), n, np.int64), "base_score": base, "score": score})
     known = words.groupBy("chunk").agg(F.collect_list(F.struct("part", "data")).alias("known"))
     told = chunks.drop("hashes").join(known, "chunk")
-    totals = {} if most < hot else spread_totals(
-        told.mapInArrow(lambda batches: rows_of(batches, lambda row: send(row, only_spread=True)), PART), seed)
+    totals = {}
+    if most >= hot:
+        told = stored(told)  # read twice
+        totals = spread_totals(told.mapInArrow(lambda batches: rows_of(batches, lambda row: send(row, only_spread=True)), PART), seed)
     sums = (told.mapInArrow(lambda batches: rows_of(batches, send), PART)
             .groupBy("part").applyInArrow(answer, "chunk long, data binary, is_base boolean"))
     return (chunks.select("chunk", "doc_ids", "lengths").groupBy("chunk").cogroup(sums.groupBy("chunk"))
