@@ -66,6 +66,19 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.union(pairs.select(b, a, count))
 
 
+def with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the groups of ``a`` and ``b`` as ``ga`` and ``gb`` and with ``grouped``, which tells whether both have one.
+
+    Otherwise the goods stand for their groups. Such pairs are many, and with
+    nothing there, they would be a single key when joined by groups.
+    """
+    def group_of(side: str) -> DataFrame:
+        return groups.select(F.col("goods_id").alias(side), F.col("group").alias(f"g{side}"))
+    grouped = F.col("ga").isNotNull() & F.col("gb").isNotNull()
+    return (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").withColumn("grouped", grouped)
+            .withColumns({f"g{side}": F.when(F.col("grouped"), F.col(f"g{side}")).otherwise(F.col(side)) for side in "ab"}))
+
+
 def also_bought(orders: DataFrame, goods: DataFrame, k: int = 10, large_basket: int = LARGE_BASKET) -> DataFrame:
     """For each goods the ``k`` others that most of its buyers also bought, from two common buyers on.
 
@@ -99,10 +112,8 @@ def also_bought(orders: DataFrame, goods: DataFrame, k: int = 10, large_basket:
     group_pairs = (groups.join(best.select(F.col("a").alias("group"), "also_goods_id", "large"), "group")
                    .where("goods_id <> also_goods_id").select("goods_id", "also_goods_id", F.col("large").alias("common_buyers")))
 
-    def group_of(side: str, name: str) -> DataFrame:
-        return groups.select(F.col("goods_id").alias(side), F.col("group").alias(name))
-    known = (small_pairs.join(group_of("a", "ga"), "a", "left").join(group_of("b", "gb"), "b", "left")
-             .join(near.select(F.col("a").alias("ga"), F.col("b").alias("gb"), "large"), ["ga", "gb"], "left")
+    known = (with_groups(small_pairs, groups)
+             .join(near.select(F.col("a").alias("ga"), F.col("b").alias("gb"), F.lit(True).alias("grouped"), "large"), ["ga", "gb", "grouped"], "left")
              .select(F.col("a").alias("goods_id"), F.col("b").alias("also_goods_id"),
                      (F.col("small") + F.coalesce("large", F.lit(0))).alias("common_buyers")))
     # A pair that both ways found has its whole count in ``known``, which is the higher one.

@@ -44,6 +44,15 @@ def test_large_baskets_count_in_full(spark, large_basket):
     assert_same_rows(purchases.also_bought(rows, spark.createDataFrame(goods), large_basket=large_basket), con, purchases.ALSO_BOUGHT_SQL)
 
 
+def test_pairs_outside_groups_are_no_common_key(spark):
+    pairs = spark.createDataFrame([(a, b, 1) for a in range(20) for b in range(a + 1, 20)], "a long, b long, small long")
+    groups = spark.createDataFrame([(0, 0, 2), (1, 0, 2), (2, 2, 3)], "goods_id long, `group` long, n long")
+    got = {(r.a, r.b): (r.ga, r.gb, r.grouped) for r in purchases.with_groups(pairs, groups).collect()}
+    assert len(got) == 190 and got[0, 1] == (0, 0, True) and got[1, 2] == (0, 2, True) and got[1, 5] == (1, 5, False)
+    outside = [keys for keys in got.values() if not keys[2]]
+    assert len(set(outside)) == len(outside) == 187
+
+
 def test_key_filter_keeps_every_match_and_moves_no_views(spark, sf_dir):
     rows = spark.range(20_000).select(F.col("id").alias("k"), F.lit("x").alias("s"))
     kept = {r.k for r in with_known_keys(rows, rows.where("k % 100 = 0").select(F.col("k").cast("int"), "s"), ["k", "s"]).collect()}
