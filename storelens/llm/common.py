@@ -33,4 +33,5 @@ def stored(table: DataFrame) -> DataFrame:
 @F.arrow_udf(LongType())
 def n_words(texts: pa.Array) -> pa.Array:
     """The number of words of each text; 0 for null."""
-    return pa.array([len(x.split()) if x else 0 for x in texts.cast(pa.binary()).to_pylist()], pa.int64())
+    # One text at a time: a list of all would take the room of the batch again.
+    return pa.array([len((x.as_py() or b"").split()) for x in texts.cast(pa.binary())], pa.int64())

@@ -54,7 +54,7 @@ class Weights:
     def leading(self, ids: list[np.ndarray]) -> np.ndarray:
         """For each document one number that sorts by the terms that weigh most, most first; 0 stands for no term."""
         term, doc, weight = self.of(ids)
-        order = np.lexsort((term, -weight, doc))
+        order = np.lexsort((-weight, doc))  # stable, so equal weights stay sorted by term
         term, doc = term[order], doc[order]
         place = np.arange(len(doc)) - np.searchsorted(doc, doc)
         out = np.zeros((len(ids), LEADING), np.int64)

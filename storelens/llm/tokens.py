@@ -11,11 +11,17 @@ from unicodedata import is_normalized
 import numpy as np
 import pyarrow as pa
 
-#: A word table is emptied when it has more words, which bounds its memory.
+#: A byte-level word table is emptied when it has more words, which bounds its memory.
 MOST_KNOWN = 1_000_000
+#: A table of ``WordBpe`` stops growing at this size: frequent words come early, and the
+#: table stays in memory between the tasks of a Python worker.
+MOST_KEPT = 400_000
 #: How the byte-level vocabulary cuts a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: How the other vocabulary cuts a word of ASCII characters in lower case.
+ASCII_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
 
 def packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
@@ -25,8 +31,9 @@ class WordBpe(dict):
     """Ids of words by a vocabulary that drops white space, so a text's ids are those of its words in turn.
 
     Most words are letters, perhaps with a stop behind them. They are a single
-    piece for the tokenizer, and merging its bytes by rank gives its ids; other
-    words go through the tokenizer itself.
+    piece for the tokenizer, and merging its bytes by rank gives its ids. Other
+    ASCII words are cut into such pieces; the rest, and words that hold a
+    special token, go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
@@ -39,25 +46,34 @@ class WordBpe(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
         special = {x.content for x in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = [x.lower().encode() for x in special]
         # 255 is in no UTF-8 text and stands for the end of a word.
         ranks = {bytes(byte[c] for c in re.sub("(?<=.)</w>$", "", token)) + b"\xff" * bool(re.search(".</w>$", token)): rank
                  for token, rank in vocabulary.items() if token not in special}
         self.merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
-        self.stops = {stop: self.slow(stop) for stop in (".", ",")}
+        self.stops = {stop.encode(): packed(self.slow(stop)) for stop in (".", ",")}
 
     def slow(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def piece(self, letters: bytes) -> bytes:
+        return packed(self.merge(letters + b"\xff"))
+
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        stop = self.stops.get(text[-1], [])
-        low = (text[:-1] if stop else text).lower()
-        # The final form of sigma depends on its place for Python only.
-        simple = low.isalpha() and is_normalized("NFC", low) and "\u03c2" not in low
-        ids = packed(self.merge(low.encode() + b"\xff") + stop if simple else self.slow(text))
-        if len(self) > MOST_KNOWN:
-            self.clear()
-        self[word] = ids
+        low = word.lower()  # ASCII only
+        stop = self.stops.get(low[-1:], b"")
+        letters = low[:-1] if stop else low
+        if letters.isalpha():
+            ids = self.piece(letters) + stop
+        elif word.isascii() and not any(x in low for x in self.special):
+            ids = b"".join(map(self.piece, ASCII_PIECES.findall(low)))
+        else:
+            text = letters.decode().lower()
+            # The final form of sigma depends on its place for Python only.
+            simple = text.isalpha() and is_normalized("NFC", text) and "\u03c2" not in text
+            ids = self.piece(text.encode()) + stop if simple else packed(self.slow(word.decode()))
+        if len(self) < MOST_KEPT:
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
